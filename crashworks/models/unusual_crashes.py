@@ -1,10 +1,12 @@
 """Crash reports scored by how unusual they are, to pick some for manual review.
 
-Each crash is described by a few banded traits. A trait's surprise is the negative logarithm of its
-frequency among comparable crashes: a death is rare, but far rarer where no vehicle was damaged. The
-score is the sum of the surprises, which is the crash's improbability under a small Bayesian network.
+Each crash is described by a few banded traits. A trait's surprise tells, in bits, how much rarer its
+band is than the usual one among comparable crashes: a death is rare, but far rarer where no vehicle
+was damaged. The score is the root of the summed squares, so that one implausible trait outweighs
+several that are merely uncommon.
 """
 
+import json
 import math
 from collections import Counter
 
@@ -46,7 +48,8 @@ def unusual_crash_reports(spark: SparkSession, source: Source, *, review_share:
 
     surprises = {trait: table[_cell(trait)] for trait, table in _surprise_tables(banded).items()}
     reason = F.greatest(*[F.struct(bits.alias("bits"), F.lit(name).alias("trait")) for name, bits in surprises.items()])
-    scored = banded.select(*crashes.columns, sum(surprises.values()).alias("score"), reason["trait"].alias("reason"))
+    score = F.sqrt(sum(bits * bits for bits in surprises.values()))
+    scored = banded.select(*crashes.columns, score.alias("score"), reason["trait"].alias("reason"))
     # Bands allow a limited number of different scores, so the exact percentile stays small.
     threshold = scored.agg(F.percentile("score", 1 - review_share)).first()[0]
     return scored.withColumn("review", F.col("score") > F.lit(threshold).cast("double"))
@@ -81,16 +84,13 @@ def _surprise_tables(crashes: DataFrame) -> dict[str, Column]:
     """For each trait, an array of the surprise in every cell. A trait has at most 729 cells."""
     cells = crashes.select(F.posexplode(F.array(*map(_cell, COMPARED_WITHIN))).alias("trait", "cell"))
     seen = Counter({(row.trait, row.cell): row.n for row in count_by(cells, "trait", "cell").collect()})
-    comparable: Counter[tuple[int, int]] = Counter()
-    for (trait, cell), crashes_in_cell in seen.items():
-        comparable[trait, cell // _BANDS] += crashes_in_cell
+
+    def surprises(trait: int, comparison: int) -> list[float]:
+        counts = [seen[trait, comparison * _BANDS + band] + 1 for band in range(_BANDS)]
+        return [math.log2(max(counts) / count) for count in counts]
 
     tables = {}
     for index, (trait, within) in enumerate(COMPARED_WITHIN.items()):
-        # Half a crash is added to every band, so being the only one of a kind does not look ordinary.
-        bits = [
-            math.log2((comparable[index, cell // _BANDS] + _BANDS / 2) / (seen[index, cell] + 0.5))
-            for cell in range(_BANDS ** (len(within) + 1))
-        ]
-        tables[trait] = F.from_json(F.lit(str(bits)), "array<double>")
+        bits = [value for comparison in range(_BANDS ** len(within)) for value in surprises(index, comparison)]
+        tables[trait] = F.from_json(F.lit(json.dumps(bits)), "array<double>")
     return tables

@@ -43,7 +43,10 @@ def approx_frequent_charges(spark: SparkSession, source: Source, *, min_share: f
         .groupBy("group")
         .agg(_top_k("accumulate", F.col("wording"), tracked).alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(_top_k("combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("total_rows"))
+    # Spark cannot combine zero sketches, which an ungrouped aggregate would ask of an empty partition.
+    merged = partial.groupBy(F.lit("all")).agg(
+        _top_k("combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("total_rows")
+    )
     leaders = merged.select(F.inline(_top_k("estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))), "total_rows")
     frequent = leaders.where(F.col("count") >= cut * F.col("total_rows"))
     return frequent.select(F.col("item").alias("wording"), F.col("count").alias("n"), "total_rows")

@@ -1,16 +1,20 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crashworks.schemas import SCHEMAS
+from crashworks.storage.loads import Load
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -87,6 +91,13 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopped_before_commit():
+    """Make the load inside the block fail at the worst moment: with its data written but not committed."""
+    with mock.patch.object(Load, "commit", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def _columns(table):
     return [(field.name, "time" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
