@@ -59,8 +59,15 @@ def insured() -> Column:
 
 def damage_level(column: str) -> Column:
     """0 for "NO DAMAGE", n for "DAMAGED n ...", otherwise null. A double, so no run of digits overflows it."""
-    digits = F.regexp_extract(column, r"\ADAMAGED ([0-9]+)", 1)
-    return F.when(F.col(column) == "NO DAMAGE", 0.0).when(digits != "", digits.cast("double"))
+    label = F.col(column)
+    numbered = (label >= "DAMAGED 0") & (label < "DAMAGED :")
+    # Nearly all levels have one digit, which is read several times faster without a regular expression.
+    one_digit = ~F.substring(label, 10, 1).between("0", "9")
+    return (
+        F.when(numbered & one_digit, F.substring(label, 9, 1).cast("int"))
+        .when(numbered, F.regexp_extract(label, "[0-9]+", 0).cast("double"))
+        .when(label == "NO DAMAGE", 0)
+    )
 
 
 def severe_as_text(level: int = 4) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_NEXT_FIELD_CONTENT = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 
 
 def is_well_formed(line: Column) -> Column:
@@ -18,12 +19,11 @@ def is_well_formed(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """The fields of a well-formed line, without their outer quotes but with inner ones still doubled."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD_CONTENT), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def field_value(raw: Column) -> Column:
-    """The text of a raw field. An empty field, quoted or not, is null."""
-    unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+    """The text of a raw field. An empty field is null."""
+    return F.when(raw != "", F.replace(raw, F.lit('""'), F.lit('"')))

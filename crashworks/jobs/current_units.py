@@ -9,6 +9,7 @@ from crashworks.functions.labels import all_present
 from crashworks.jobs.backfill import DEFAULT_CUTOFFS, arrival_periods
 from crashworks.operators.aggregates import stack
 from crashworks.operators.ranking import latest_per_key
+from crashworks.operators.repeats import split_repeats
 from crashworks.schemas import SCHEMAS, UNIT_KEY
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.loads import LoadedTables
@@ -37,7 +38,8 @@ class CurrentUnits:
         load.write("quarantine", arrived.where(~all_present(UNIT_KEY)))
         if self._rewrite_is_due(keyed):
             everything = stack(self._tables.read_latest("snapshot"), self._patches(), keyed)
-            load.write("snapshot", latest_per_key(everything, UNIT_KEY))
+            settled, contested = split_repeats(everything, UNIT_KEY)
+            load.write("snapshot", stack(settled, latest_per_key(contested, UNIT_KEY)))
         else:
             load.write("patch", latest_per_key(keyed, UNIT_KEY))
         load.commit()

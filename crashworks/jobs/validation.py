@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crashworks.functions.conditions import OLDEST_AGE
 from crashworks.functions.labels import all_present, is_known, names_where
+from crashworks.operators.aggregates import stack
 from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
@@ -13,15 +14,18 @@ from crashworks.storage.scratch import ScratchTable, new_folder
 
 def check_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Every person row with ``reasons``: the rules that it breaks, or empty text if it breaks none."""
-    known_units = units.select(*UNIT_KEY).distinct().withColumn("has_unit", F.lit(True))
+    # The few keys without a unit are found from the key columns, so whole rows only meet that short list.
+    keys = stack(persons.select(*UNIT_KEY), units.select(*UNIT_KEY, F.lit(True).alias("unit")))
+    judged = keys.where(all_present(UNIT_KEY)).groupBy(*UNIT_KEY).agg((F.count("unit") == 0).alias("orphan"))
+    orphans = ScratchTable(judged.where("orphan"), "orphan-keys").frame
     broken = {
         "missing_key": ~all_present(UNIT_KEY),
-        "no_unit": all_present(UNIT_KEY) & F.col("has_unit").isNull(),
+        "no_unit": F.col("orphan"),
         "bad_count": (F.col("death_cnt") < 0) | (F.col("tot_injry_cnt") < 0),
         "bad_age": ~F.col("prsn_age").between(0, OLDEST_AGE),
         "bad_zip": is_known("drvr_zip") & ~F.col("drvr_zip").rlike(r"\A[0-9]{5}(-[0-9]{4})?\z"),
     }
-    return lookup(persons, known_units, UNIT_KEY, "left").select(*persons.columns, names_where(broken).alias("reasons"))
+    return lookup(persons, orphans, UNIT_KEY, "left").select(*persons.columns, names_where(broken).alias("reasons"))
 
 
 def validate_persons(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -29,8 +33,7 @@ def validate_persons(spark: SparkSession, source: Source, *, output: str | None
     folder = output or new_folder(spark, "output")
     checked = check_persons(*read_tables(spark, source, "primary_person", "units"))
     clean = F.col("reasons") == ""
-    with ScratchTable(checked, "checked-persons") as stored:
-        stored.frame.where(clean).drop("reasons").write.mode("overwrite").parquet(f"{folder}/persons_accepted")
-        stored.frame.where(~clean).write.mode("overwrite").parquet(f"{folder}/persons_quarantined")
+    checked.where(clean).drop("reasons").write.mode("overwrite").parquet(f"{folder}/persons_accepted")
+    checked.where(~clean).write.mode("overwrite").parquet(f"{folder}/persons_quarantined")
     quarantine = spark.read.schema(checked.schema).parquet(f"{folder}/persons_quarantined")
     return quarantine.select(*UNIT_KEY, "drvr_zip", "received_ts", "reasons")

@@ -47,13 +47,15 @@ def damage_level_model(spark: SparkSession, source: Source, *, split: datetime =
         only_answer = HIGHEST_LEVEL / 2 if lowest is None else float(lowest)
         return stored.frame.select(*result, F.lit(only_answer).alias("estimate"))
 
-    with stored:
-        in_context = ScratchTable(_with_other_units(stored.frame), "damage-context").frame
-    examples = in_context.select(*result, "others_level", tags([*_OWN_CATEGORIES, "others"]))
-    learner = LinearRegression(labelCol="level", solver="normal", regParam=0.01)
-    model = linear_pipeline(["others_level"], learner).fit(examples.where(training))
+    examples = _with_other_units(stored.frame)
+    categories = [*_OWN_CATEGORIES, "others"]
+    # Least squares gives the same fit when equal examples are merged into their mean with a weight.
+    alike = examples.where(training).groupBy(*categories, "others_level")
+    with ScratchTable(alike.agg(F.avg(level).alias("label"), F.count("*").alias("weight")), "damage-training") as merged:
+        learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
+        model = linear_pipeline(["others_level"], learner).fit(merged.frame.select("*", tags(categories)))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(HIGHEST_LEVEL)))
-    return model.transform(examples).select(*result, estimate.alias("estimate"))
+    return model.transform(examples.select("*", tags(categories))).select(*result, estimate.alias("estimate"))
 
 
 def _with_other_units(examples: DataFrame) -> DataFrame:

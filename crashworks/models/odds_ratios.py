@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashworks.functions import conditions
 from crashworks.functions.labels import holds
 from crashworks.operators.aggregates import total_by
-from crashworks.operators.weighted_joins import weighted_join
+from crashworks.operators.weighted_joins import unit_pairs
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
 
@@ -38,7 +38,7 @@ def casualty_odds_ratios(spark: SparkSession, source: Source) -> DataFrame:
         holds(conditions.casualty()).alias("casualty"),
     )
     terms = ["alcohol", "speed", "two_wheeler", "senior", "male"]
-    cells = sorted(total_by(weighted_join(UNIT_KEY, vehicles, drivers), *terms, "casualty").collect())
+    cells = sorted(total_by(unit_pairs(vehicles, drivers), *terms, "casualty").collect())
 
     design = np.array([[1, *[cell[term] for term in terms]] for cell in cells], np.int64).reshape(-1, len(terms) + 1)
     counts = np.array([cell.n for cell in cells], np.int64)

@@ -84,9 +84,14 @@ def _surprise_tables(crashes: DataFrame) -> dict[str, Column]:
     """For each trait, an array of the surprise in every cell. A trait has at most 729 cells."""
     cells = crashes.select(F.posexplode(F.array(*map(_cell, COMPARED_WITHIN))).alias("trait", "cell"))
     seen = Counter({(row.trait, row.cell): row.n for row in count_by(cells, "trait", "cell").collect()})
+    overall = [[1] * _BANDS for _ in COMPARED_WITHIN]
+    for (trait, cell), count in seen.items():
+        overall[trait][cell % _BANDS] += count
 
     def surprises(trait: int, comparison: int) -> list[float]:
-        counts = [seen[trait, comparison * _BANDS + band] + 1 for band in range(_BANDS)]
+        # One more crash, spread as over all crashes, keeps rare bands rare where little is comparable.
+        prior = [count / sum(overall[trait]) for count in overall[trait]]
+        counts = [seen[trait, comparison * _BANDS + band] + prior[band] for band in range(_BANDS)]
         return [math.log2(max(counts) / count) for count in counts]
 
     tables = {}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
 from crashworks.functions.names import plain
-from crashworks.operators.aggregates import count_by
+from crashworks.operators.aggregates import sum_where
+from crashworks.operators.weighted_joins import unit_pairs
 from crashworks.schemas import UNIT_KEY
 from crashworks.session import run_concurrently
 from crashworks.sources.tables import Source, read_tables
@@ -24,15 +25,10 @@ RATES = {
 
 def zip_risk_rates(units: DataFrame, persons: DataFrame, min_pairs: int) -> DataFrame:
     """Per five-digit ZIP code with enough pairs of a driver and their unit: the share of each kind of risk."""
-    vehicles = units.groupBy(*UNIT_KEY).agg(
-        F.count("*").alias("units"), *[F.count_if(condition()).alias(name) for name, condition in RATES.items()]
-    )
-    located = persons.where(F.col("drvr_zip").rlike(r"\A[0-9]{5}\z"))
-    joined = count_by(located, *UNIT_KEY, plain("zip"), name="persons").join(vehicles, UNIT_KEY)
-    pairs = F.sum(F.col("units") * F.col("persons"))
-    zips = joined.groupBy("zip").agg(
-        pairs.alias("n"), *[(F.sum(F.col(name) * F.col("persons")) / pairs).alias(name) for name in RATES]
-    )
+    vehicles = units.select(*UNIT_KEY, *[condition().alias(name) for name, condition in RATES.items()])
+    drivers = persons.select(*UNIT_KEY, plain("zip")).where(F.col("zip").rlike(r"\A[0-9]{5}\z"))
+    shares = [(sum_where(name) / F.sum("n")).alias(name) for name in RATES]
+    zips = unit_pairs(vehicles, drivers).groupBy("zip").agg(F.sum("n").alias("n"), *shares)
     return zips.where(F.col("n") >= min_pairs)
 
 

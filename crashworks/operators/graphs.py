@@ -7,7 +7,8 @@ one step at most. Nodes of very high degree are salted in every join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashworks.operators.salted_joins import HOT_KEY_ROWS, hot_keys, lookup
+from crashworks.operators.key_probes import HOT_KEY_ROWS, hot_keys
+from crashworks.operators.salted_joins import lookup
 from crashworks.storage.scratch import ScratchTable
 
 

@@ -1,41 +1,22 @@
 """Joins that keep every row and still spread a hot key over many tasks.
 
-A short job over the key columns first finds the hot keys. Their rows get a salt that divides them
-among the tasks, and their partners are repeated for every salt. The result is that of the plain
-join whichever keys are chosen; the choice only decides the balance. The inputs that are probed
-are read twice, so pass stored tables or filters of them.
+A probe of the key columns first finds the hot keys. Their rows get a salt that divides them among
+the tasks, and their partners are repeated for every salt. The result is that of the plain join
+whichever keys are chosen; the choice only decides the balance.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashworks.operators.aggregates import count_by
+from crashworks.operators.key_probes import hot_keys, is_hot
 from crashworks.session import shuffle_partitions
 
-HOT_KEY_ROWS = 2_000
-# Any further key holds under a thousandth of the rows and is joined without a salt.
-HOT_KEYS_TRACKED = 1_000
-
-_PROBE_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys, null keys included, with an estimate of their rows."""
-    probe = rows.select(*keys).sample(fraction=_PROBE_SHARE, seed=0)
-    frequent = count_by(probe, F.xxhash64(*keys).alias("key")).where(F.col("n") >= HOT_KEY_ROWS * _PROBE_SHARE)
-    hottest = frequent.orderBy(F.desc("n"), "key").limit(HOT_KEYS_TRACKED).collect()
-    return {row.key: int(row.n / _PROBE_SHARE) for row in hottest}
-
-
-def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
-    """The row's key is one of those that ``hot_keys`` found."""
-    return F.xxhash64(*keys).isin(*hot) if hot else F.lit(False)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Collection[int] | None = None
 ) -> DataFrame:

@@ -13,7 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashworks.operators.aggregates import count_by
+from crashworks.functions.labels import all_present
+from crashworks.operators.aggregates import count_by, stack
+from crashworks.operators.key_probes import nearly_unique
+from crashworks.schemas import UNIT_KEY
 
 
 def collapse(rows: DataFrame, name: str = "n") -> DataFrame:
@@ -31,6 +34,18 @@ def weighted_join(keys: Sequence[str], *sides: DataFrame, name: str = "n") -> Da
     return joined.withColumn(name, reduce(operator.mul, map(F.col, weights))).drop(*weights)
 
 
+def unit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The inner join on the unit key, as rows whose weights ``n`` add up to the plain join's rows.
+
+    Unit keys seldom repeat, and then reducing the sides first costs a shuffle each and saves
+    nothing. A probe checks that this holds for the tables at hand.
+    """
+    keys = stack(left.select(*UNIT_KEY), right.select(*UNIT_KEY)).where(all_present(UNIT_KEY))
+    if nearly_unique(keys, UNIT_KEY):
+        return left.join(right, UNIT_KEY).withColumn("n", F.lit(1).cast("long"))
+    return weighted_join(UNIT_KEY, left, right)
+
+
 def with_partner(keys: Sequence[str], rows: DataFrame, partners: DataFrame, name: str = "n") -> DataFrame:
     """The distinct ``rows`` whose key occurs in ``partners``, with the number of their copies."""
     return collapse(rows, name).join(partners.select(*keys).distinct(), list(keys), "left_semi")

@@ -1,17 +1,15 @@
 """Counts and rankings for drilling into the analyses."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
-from crashworks.functions.labels import all_present
+from crashworks.functions.labels import all_of, all_present
 from crashworks.functions.names import license_state, plain, plate_state
 from crashworks.operators.aggregates import count_by, distinct_count, stack, sum_measures, total_by
 from crashworks.operators.ranking import most_frequent, rank_all, rank_range, top_per_group
 from crashworks.operators.salted_joins import lookup
-from crashworks.operators.weighted_joins import weighted_join
+from crashworks.operators.weighted_joins import unit_pairs, weighted_join
 from crashworks.plans.documented import known_per_unit
 from crashworks.schemas import CRASH_KEY, UNIT_KEY
 from crashworks.sources.tables import Source, read_table, read_tables
@@ -52,7 +50,7 @@ def runner_up_makes(spark: SparkSession, source: Source, *, first: int = 6, last
 def top_make_per_zip(spark: SparkSession, source: Source) -> DataFrame:
     """For every driver ZIP code, the make that its drivers most often crash in, with that make's share."""
     units, persons = read_tables(spark, source, "units", "primary_person")
-    pairs = weighted_join(UNIT_KEY, known_per_unit(units, "make"), known_per_unit(persons, "zip"))
+    pairs = unit_pairs(known_per_unit(units, "make"), known_per_unit(persons, "zip"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("zip"))
     return top_per_group(total_by(pairs, "zip", "make").withColumn("share", share), "zip", "n", "make")
 
@@ -61,9 +59,10 @@ def make_casualty_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all makes by casualties in their crashes and by those of their own drivers, and show the shift."""
     units, persons = read_tables(spark, source, "units", "primary_person")
     vehicles = known_per_unit(units, "make").where(all_present(CRASH_KEY))
-    harm = F.sum(conditions.casualty_count())
-    in_crash = lookup(vehicles, persons.groupBy(*CRASH_KEY).agg(harm.alias("crash_casualties")), CRASH_KEY)
-    in_unit = lookup(vehicles, persons.groupBy(*UNIT_KEY).agg(harm.alias("own_casualties")), UNIT_KEY)
+    harm = persons.select(*UNIT_KEY, conditions.casualty_count().alias("casualties"))
+    in_crash = lookup(vehicles, harm.groupBy(*CRASH_KEY).agg(F.sum("casualties").alias("crash_casualties")), CRASH_KEY)
+    own_pairs = unit_pairs(vehicles, harm.where(F.col("casualties") != 0))
+    in_unit = own_pairs.withColumn("own_casualties", F.col("casualties") * F.col("n"))
     totals = total_by(stack(in_crash, in_unit), "make", measures=["crash_casualties", "own_casualties"]).fillna(0)
     ranked = rank_all(totals, {"crash_rank": "crash_casualties", "own_rank": "own_casualties"}, "make")
     return ranked.withColumn("rank_shift", F.col("crash_rank") - F.col("own_rank"))
@@ -89,26 +88,32 @@ def speeding_triples(spark: SparkSession, source: Source) -> DataFrame:
 def casualty_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Units, crashes and deaths by make, body style and plate state, with every subtotal.
 
-    ``rolled_up`` tells a subtotal from a real null: 4 stands for make, 2 for body style and 1 for
-    state. Distinct crashes cannot be added up from finer cells, so each crash's distinct cells are
-    brought together first and the eight groupings are formed there, without an eightfold shuffle.
+    ``rolled_up`` tells a subtotal from a real null: 4 stands for make, 2 for body style and 1 for state.
+
+    Distinct crashes cannot be added up from finer cells, and counting them per grouping would shuffle
+    every row eight times. Instead each crash marks, for every grouping, the first of its cells in each
+    group. The marks can be added up, and three sort orders cover all eight groupings.
     """
-    dimensions = ("make", "body_style", "state")
+    dimensions = ["make", "body_style", "state"]
     cells = (
         read_table(spark, source, "units")
         .groupBy(*CRASH_KEY, plain("make"), plain("body_style"), plate_state())
         .agg(F.count("*").alias("unit_rows"), F.sum(F.zeroifnull("death_cnt")).alias("deaths"))
-        .repartition(*CRASH_KEY)
     )
-    groupings = [
-        F.struct(
-            F.lit(rolled_up).alias("rolled_up"),
-            *[F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(dimensions, choice)],
-        )
-        for rolled_up, choice in enumerate(product((True, False), repeat=len(dimensions)))
-    ]
-    expanded = cells.select(*CRASH_KEY, F.inline(F.array(*groupings)), "unit_rows", "deaths")
-    per_crash = total_by(expanded, *CRASH_KEY, "rolled_up", *dimensions, measures=["unit_rows", "deaths"])
-    return per_crash.groupBy("rolled_up", *dimensions).agg(
-        F.sum("unit_rows").alias("unit_rows"), F.count("crash_id").alias("crashes"), F.sum("deaths").alias("deaths")
+    marks = {}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        in_crash = Window.partitionBy(*CRASH_KEY).orderBy(*order)
+        for size in range(len(order) + 1):
+            rolled_up = sum(4 >> dimensions.index(name) for name in order[size:])
+            continues = all_of(F.lag(name).over(in_crash).eqNullSafe(F.col(name)) for name in CRASH_KEY + order[:size])
+            marks.setdefault(f"opens_{rolled_up}", (all_present(CRASH_KEY) & ~continues).cast("int"))
+
+    finest = total_by(cells.withColumns(marks), *dimensions, measures=["unit_rows", "deaths", *marks])
+    cube = finest.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("unit_rows").alias("unit_rows"),
+        F.array(*[F.sum(mark) for mark in sorted(marks)])[F.grouping_id()].alias("crashes"),
+        F.sum("deaths").alias("deaths"),
     )
+    return cube.select("rolled_up", *dimensions, "unit_rows", "crashes", "deaths")

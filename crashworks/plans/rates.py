@@ -8,7 +8,8 @@ from crashworks.functions.labels import all_present, any_contains, any_of, holds
 from crashworks.functions.names import plain, plate_state
 from crashworks.operators.aggregates import stack, sum_where
 from crashworks.operators.ranking import ranking_order
-from crashworks.operators.weighted_joins import collapse, weighted_join
+from crashworks.operators.salted_joins import lookup
+from crashworks.operators.weighted_joins import unit_pairs
 from crashworks.plans.documented import known_per_unit
 from crashworks.schemas import CRASH_KEY, UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
@@ -17,20 +18,17 @@ from crashworks.sources.tables import Source, read_tables
 def airbag_fatality_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Drivers' deaths with and without a deployed airbag per make, and the ratio of the two rates."""
     units, persons = read_tables(spark, source, "units", "primary_person")
-    deployed, undeployed = conditions.airbag_deployed(), conditions.airbag_undeployed()
-    kinds = {
-        "deployed_n": deployed,
-        "undeployed_n": undeployed,
-        "deployed_deaths": deployed & conditions.fatal(),
-        "undeployed_deaths": undeployed & conditions.fatal(),
-    }
-    drivers = (
-        persons.where(deployed | undeployed)
-        .groupBy(*UNIT_KEY)
-        .agg(*[F.count_if(condition).alias(name) for name, condition in kinds.items()])
+    drivers = persons.where(conditions.airbag_deployed() | conditions.airbag_undeployed()).select(
+        *UNIT_KEY, conditions.airbag_deployed().alias("deployed"), conditions.fatal().alias("killed")
+    )
+    deployed, killed = F.col("deployed"), F.col("killed")
+    makes = unit_pairs(known_per_unit(units, "make"), drivers).groupBy("make")
+    totals = makes.agg(
+        sum_where(deployed).alias("deployed_n"),
+        sum_where(~deployed).alias("undeployed_n"),
+        sum_where(deployed & killed).alias("deployed_deaths"),
+        sum_where(~deployed & killed).alias("undeployed_deaths"),
     )
-    driven = collapse(known_per_unit(units, "make")).join(drivers, UNIT_KEY)
-    totals = driven.groupBy("make").agg(*[F.sum(F.col(name) * F.col("n")).alias(name) for name in kinds])
     ratio = F.try_divide(
         F.try_divide("undeployed_deaths", "undeployed_n"), F.try_divide("deployed_deaths", "deployed_n")
     )
@@ -47,7 +45,7 @@ def driver_profile_by_body_style(spark: SparkSession, source: Source) -> DataFra
         conditions.female().alias("female"),
         conditions.plausible_age().alias("age"),
     )
-    pairs = weighted_join(UNIT_KEY, known_per_unit(units, "body_style"), drivers.where(is_known("ethnicity")))
+    pairs = unit_pairs(known_per_unit(units, "body_style"), drivers.where(is_known("ethnicity")))
     profile = pairs.groupBy("body_style", "ethnicity").agg(
         F.sum("n").alias("n"),
         sum_where("male").alias("males"),
@@ -67,9 +65,10 @@ def zip_alcohol_hotspots(spark: SparkSession, source: Source, *, prior_crashes:
     """
     units, persons = read_tables(spark, source, "units", "primary_person")
     located = persons.where(all_present(UNIT_KEY) & F.col("drvr_zip").rlike(r"\A[0-9]{5}"))
-    drivers = located.select(*UNIT_KEY, F.substring("drvr_zip", 1, 5).alias("zip")).distinct()
+    drivers = located.select(*UNIT_KEY, F.substring("drvr_zip", 1, 5).alias("zip"))
     impaired = _flags_per_unit(units, alcohol=conditions.alcohol_factor())
-    crashes = drivers.join(impaired, UNIT_KEY, "left").groupBy("zip", *CRASH_KEY).agg(F.max("alcohol").alias("alcohol"))
+    flagged = lookup(drivers, impaired, UNIT_KEY, "left")
+    crashes = flagged.groupBy("zip", *CRASH_KEY).agg(F.max("alcohol").alias("alcohol"))
     zips = crashes.groupBy("zip").agg(F.count("*").alias("crashes"), F.count_if("alcohol").alias("alcohol_crashes"))
 
     # Five digits allow at most 100,000 rows, so the windows below may span them all.
@@ -89,14 +88,14 @@ def hit_and_run_by_license_and_cover(spark: SparkSession, source: Source) -> Dat
     units, persons = read_tables(spark, source, "units", "primary_person")
     status = F.when(F.bool_or(conditions.validly_licensed()), "valid").otherwise("other")
     drivers = persons.groupBy(*UNIT_KEY).agg(status.alias("license_status"))
-    vehicles = units.groupBy(*UNIT_KEY, plate_state(), holds(conditions.insured()).alias("insured")).agg(
-        F.count("*").alias("unit_rows"), F.count_if(conditions.hit_and_run()).alias("hit_and_runs")
+    vehicles = units.select(
+        *UNIT_KEY, plate_state(), holds(conditions.insured()).alias("insured"), conditions.hit_and_run().alias("fled")
     )
     return (
-        vehicles.join(drivers, UNIT_KEY, "left")
+        lookup(vehicles, drivers, UNIT_KEY, "left")
         .fillna({"license_status": "no_person"})
         .groupBy("state", "license_status", "insured")
-        .agg(F.sum("unit_rows").alias("unit_rows"), F.sum("hit_and_runs").alias("hit_and_runs"))
+        .agg(F.count("*").alias("unit_rows"), F.count_if("fled").alias("hit_and_runs"))
         .withColumn("rate", F.col("hit_and_runs") / F.col("unit_rows"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashworks.functions import conditions
 from crashworks.functions.labels import all_present, is_known
 from crashworks.functions.times import MICROS_PER_DAY, floor_divide, micros_between, utc_month, whole_seconds
-from crashworks.operators.salted_joins import hot_keys, is_hot
+from crashworks.operators.key_probes import hot_keys, is_hot
 from crashworks.schemas import CRASH_KEY
 from crashworks.sources.tables import Source, read_table
 

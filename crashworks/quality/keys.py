@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crashworks.functions import conditions
 from crashworks.functions.labels import all_present, names_where
 from crashworks.operators.aggregates import count_by, stack, total_by
+from crashworks.operators.repeats import split_repeats
 from crashworks.operators.salted_joins import lookup
 from crashworks.operators.weighted_joins import collapse
 from crashworks.schemas import CRASH_KEY, UNIT_KEY
@@ -87,18 +88,17 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame) -> DataFrame:
-    """Few keys repeat, so they are found from the key columns before any whole rows are compared."""
-    keyed = rows.where(all_present(UNIT_KEY))
     values = sorted(name for name in rows.columns if name not in (*UNIT_KEY, "received_ts"))
-    repeated = count_by(keyed, *UNIT_KEY).where(F.col("n") > 1)
-    deliveries = collapse(lookup(keyed, repeated, UNIT_KEY, "left_semi"))
+    _, candidates = split_repeats(rows.where(all_present(UNIT_KEY)), UNIT_KEY)
+    deliveries = collapse(candidates)
     versions = deliveries.groupBy(*UNIT_KEY, *values).agg(F.sum("n").alias("n"), F.count("*").alias("deliveries"))
-    return versions.groupBy(*UNIT_KEY).agg(
+    audited = versions.groupBy(*UNIT_KEY).agg(
         F.sum("n").alias("row_count"),
         F.sum("deliveries").alias("distinct_rows"),
         F.count("*").alias("versions"),
         names_where({name: _varies(name) for name in values}).alias("changed_columns"),
     )
+    return audited.where(F.col("row_count") > 1)
 
 
 def _varies(column: str) -> Column:

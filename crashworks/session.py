@@ -14,6 +14,9 @@ T = TypeVar("T")
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sizes estimated from well-compressed Parquet are far too low, so mostly broadcast on measured ones.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Join by hashing instead of sorting when every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per make or per state and month; the default sorts beyond 128 groups.

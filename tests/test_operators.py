@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashworks.operators.aggregates import count_by, distinct_count, sum_measures
+from crashworks.operators.key_probes import hot_keys
 from crashworks.operators.ranking import keep_most_frequent, latest_per_key, rank_all, rank_range, top_k, top_per_group
-from crashworks.operators.salted_joins import hot_keys, lookup, salted_join
+from crashworks.operators.salted_joins import lookup, salted_join
 from crashworks.operators.spelling import usual_spellings
 from crashworks.operators.weighted_joins import collapse, weighted_join
 from crashworks.session import temporary_settings
