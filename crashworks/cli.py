@@ -18,6 +18,8 @@ from crashworks.session import create_session
 from crashworks.sources.csv_tables import InputError
 from crashworks.sources.tables import read_table, read_tables
 from crashworks.sources.text_lines import read_lines
+from crashworks.storage.outputs import OutputError, claim_output
+from crashworks.storage.scratch import scratch_scope
 from crashworks.streaming.feeds import Feed
 from crashworks.streaming.running_totals import SpeedingMakes
 
@@ -25,14 +27,15 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 2 for unusable settings or input."""
+    """Run one command and return the exit status, which is 2 for unusable settings, input or output."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crashworks").setLevel(logging.INFO)
     shared_session = SparkSession.getActiveSession()
     try:
-        args.command(args)
-    except (ConfigError, InputError) as error:
+        with scratch_scope():
+            args.command(args)
+    except (ConfigError, InputError, OutputError) as error:
         logger.error("%s", error)
         return 2
     finally:
@@ -64,9 +67,10 @@ def _query(args: argparse.Namespace) -> None:
         raise ConfigError(f"{args.name} has no option {unknown[0]!r}. It takes: {', '.join(accepted) or 'none'}")
     if "output" in accepted:
         options.setdefault("output", args.output)
-    result = query(create_session(f"crashworks {args.name}"), args.tables, **options)
-    result.write.mode("overwrite").parquet(f"{args.output}/{args.name}.parquet")
-    logger.info("Wrote %s/%s.parquet", args.output, args.name)
+    spark = create_session(f"crashworks {args.name}")
+    path = claim_output(spark, args.output, f"{args.name}.parquet")
+    query(spark, args.tables, **options).write.mode("overwrite").parquet(path)
+    logger.info("Wrote %s", path)
 
 
 def _ingest(args: argparse.Namespace) -> None:

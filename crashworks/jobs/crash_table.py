@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from crashworks.functions.times import utc_date
 from crashworks.plans.summaries import crash_records
 from crashworks.sources.tables import Source
-from crashworks.storage.scratch import new_folder
+from crashworks.storage.outputs import claim_output
 
 
 def crash_summary(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Replace ``<output>/crash_summary`` by one row per crash, partitioned by UTC month, and return it."""
-    path = f"{output or new_folder(spark, 'output')}/crash_summary"
+    path = claim_output(spark, output, "crash_summary")
     month = F.coalesce(F.date_format(utc_date("first_crash_ts"), "yyyy-MM"), F.lit("undated"))
     crashes = crash_records(spark, source).withColumn("crash_month", month)
     # Rebalancing gives each month few large files, and still splits a month that is too big for one task.

@@ -17,10 +17,12 @@ from crashworks.sinks.text_reports import read_reports
 from crashworks.sources.csv_tables import load_tables
 from crashworks.storage.files import file_sizes, publish_json, read_bytes, read_json, version_stamp
 from crashworks.storage.ledger import Ledger
+from crashworks.storage.outputs import claim_output
 from crashworks.storage.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
+_FOLDER = "analytics_{}"
 _RECEIPT = "_FINISHED.json"
 _LOGGED_BYTES = 16 * 1024
 
@@ -56,6 +58,8 @@ class ReportJob:
             logger.info("All reports are finished already.")
             return []
 
+        for number in pending:
+            claim_output(self._spark, self._config.output_path, _FOLDER.format(number))
         self._starts.record(attempt, first_attempt=first_attempt, basis=basis)
         logger.info("Start %d writes the reports %s.", attempt, pending)
         with ExitStack() as cleanup:
@@ -124,4 +128,4 @@ class ReportJob:
         return self._config.titles.get(number, self._reports[number].title)
 
     def _path(self, number: int) -> str:
-        return f"{self._config.output_path}/analytics_{number}"
+        return f"{self._config.output_path}/{_FOLDER.format(number)}"

@@ -9,7 +9,8 @@ from crashworks.operators.aggregates import stack
 from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
-from crashworks.storage.scratch import ScratchTable, new_folder
+from crashworks.storage.outputs import claim_output
+from crashworks.storage.scratch import ScratchTable
 
 
 def check_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -30,10 +31,10 @@ def check_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 def validate_persons(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Replace ``<output>/persons_accepted`` and ``<output>/persons_quarantined``, and list the quarantine."""
-    folder = output or new_folder(spark, "output")
+    accepted, quarantined = (claim_output(spark, output, name) for name in ("persons_accepted", "persons_quarantined"))
     checked = check_persons(*read_tables(spark, source, "primary_person", "units"))
     clean = F.col("reasons") == ""
-    checked.where(clean).drop("reasons").write.mode("overwrite").parquet(f"{folder}/persons_accepted")
-    checked.where(~clean).write.mode("overwrite").parquet(f"{folder}/persons_quarantined")
-    quarantine = spark.read.schema(checked.schema).parquet(f"{folder}/persons_quarantined")
+    checked.where(clean).drop("reasons").write.mode("overwrite").parquet(accepted)
+    checked.where(~clean).write.mode("overwrite").parquet(quarantined)
+    quarantine = spark.read.schema(checked.schema).parquet(quarantined)
     return quarantine.select(*UNIT_KEY, "drvr_zip", "received_ts", "reasons")

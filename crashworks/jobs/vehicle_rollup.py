@@ -8,7 +8,7 @@ from crashworks.functions.names import plate_state
 from crashworks.functions.sketches import distinct_estimate, distinct_sketch
 from crashworks.functions.times import utc_month
 from crashworks.sources.tables import Source, read_table
-from crashworks.storage.scratch import new_folder
+from crashworks.storage.outputs import claim_output
 
 
 def monthly_vehicle_summaries(units: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def roll_up(summaries: DataFrame) -> DataFrame:
 
 def approx_vehicle_rollup(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Replace the summaries in ``<output>/monthly_vehicles`` and answer every period from them alone."""
-    path = f"{output or new_folder(spark, 'output')}/monthly_vehicles"
+    path = claim_output(spark, output, "monthly_vehicles")
     summaries = monthly_vehicle_summaries(read_table(spark, source, "units"))
     summaries.write.mode("overwrite").parquet(path)
     return roll_up(spark.read.schema(summaries.schema).parquet(path))

@@ -9,12 +9,12 @@ from crashworks.operators.ranking import ranking_order
 from crashworks.schemas import CRASH_KEY
 from crashworks.sinks.text_reports import read_report_set, write_report_set
 from crashworks.sources.tables import Source, read_table
-from crashworks.storage.scratch import new_folder
+from crashworks.storage.outputs import claim_output
 
 
 def state_zip_reports(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Replace the reports in ``<output>/zip_reports`` and return their lines as stored."""
-    path = f"{output or new_folder(spark, 'output')}/zip_reports"
+    path = claim_output(spark, output, "zip_reports")
     persons = read_table(spark, source, "primary_person").select(*CRASH_KEY, license_state(), plain("zip"))
     located = persons.where(all_present(CRASH_KEY) & (F.col("state") != ""))
     write_report_set(

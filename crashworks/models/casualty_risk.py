@@ -12,7 +12,8 @@ from crashworks.models.features import DEFAULT_SPLIT, linear_pipeline, person_fe
 from crashworks.operators.aggregates import count_by, stack
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
-from crashworks.storage.scratch import ScratchTable, new_folder
+from crashworks.storage.outputs import claim_output
+from crashworks.storage.scratch import ScratchTable
 
 # No count of deaths or injuries is among them: those are what is predicted.
 CATEGORIES = ("level", "kind", "body_style", "alcohol", "speed", "decade", "male", "airbag")
@@ -51,7 +52,7 @@ def casualty_risk_model(
     spark: SparkSession, source: Source, *, output: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Train on units received before ``split``, store the model, and score the later units with the stored model."""
-    path = f"{output or new_folder(spark, 'output')}/casualty_risk_model"
+    path = claim_output(spark, output, "casualty_risk_model")
     examples = ScratchTable(risk_examples(*read_tables(spark, source, "units", "primary_person")), "risk-examples").frame
     earlier = F.col("first_received_ts") < split
     fit_risk_model(examples.where(earlier)).write().overwrite().save(path)

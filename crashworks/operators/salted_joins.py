@@ -6,6 +6,7 @@ whichever keys are chosen; the choice only decides the balance.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,55 +14,68 @@ from pyspark.sql import functions as F
 from crashworks.operators.key_probes import hot_keys, is_hot
 from crashworks.session import shuffle_partitions
 
+SALT = "_salt"
+
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class Salting:
+    """The hashes of the keys that are divided on the left and on the right of a join, and into how many parts."""
+
+    left: list[int]
+    right: list[int]
+    salts: int
+
+    @classmethod
+    def for_inner_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Probe both sides, and divide each hot key on the side where it has more rows."""
+        left_rows, right_rows = hot_keys(left, keys), hot_keys(right, keys)
+        on_left = {key for key, rows in left_rows.items() if rows >= right_rows.get(key, 0)}
+        return cls(sorted(on_left), sorted(right_rows.keys() - on_left), _salt_count(left))
+
+    def apply(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Both sides with the column ``SALT``, to be joined on ``keys`` and on it."""
+        return self._salted(left, keys, self.left, self.right), self._salted(right, keys, self.right, self.left)
+
+    def _salted(self, rows: DataFrame, keys: Sequence[str], divided: list[int], repeated: list[int]) -> DataFrame:
+        # The partition number separates exact copies. Unlike a random number or a row's position, it is
+        # the same when a lost task runs again, so no row is lost or doubled.
+        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.salts))
+        salted = rows.withColumn(SALT, F.when(is_hot(keys, divided), spread).otherwise(0))
+        if not repeated:
+            return salted
+        every = F.sequence(F.lit(0), F.lit(self.salts - 1))
+        return salted.withColumn(SALT, F.explode(F.when(is_hot(keys, repeated), every).otherwise(F.array(SALT))))
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Collection[int] | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` of any size that has one row, or a few, per key.
+    """Join ``rows`` to a ``table`` of any size that has one row per key, or a bounded number.
 
-    Loops that join the same rows repeatedly can pass ``hot`` from a single call of ``hot_keys``.
+    ``hot`` saves the probe where the result of ``hot_keys`` is at hand already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched rows of the table, as a {how} join does.")
-    return _join(rows, table, keys, how, hot_keys(rows, keys) if hot is None else hot, ())
+    divided = sorted(hot_keys(rows, keys) if hot is None else hot)
+    return _join(rows, table, keys, how, Salting(divided, [], _salt_count(rows)))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of two tables that both repeat their keys. Each hot key is divided on its larger side."""
-    left_rows, right_rows = hot_keys(left, keys), hot_keys(right, keys)
-    split_left = {key for key, rows in left_rows.items() if rows >= right_rows.get(key, 0)}
-    return _join(left, right, keys, "inner", split_left, right_rows.keys() - split_left)
-
-
-def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    split_left: Collection[int],
-    split_right: Collection[int],
-) -> DataFrame:
+    """Inner join of two tables that may both have hot keys."""
+    return _join(left, right, keys, "inner", Salting.for_inner_join(left, right, keys))
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, salting: Salting) -> DataFrame:
     # Equal values of different types hash differently, so the sides would disagree on what is hot.
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"The key columns {list(keys)} must have the same types on both sides.")
-    if not split_left and not split_right:
+    if not salting.left and not salting.right:
         return left.join(right, list(keys), how)
-    salted_left = _with_salt(left, keys, divided=split_left, repeated=split_right)
-    salted_right = _with_salt(right, keys, divided=split_right, repeated=split_left)
-    return salted_left.join(salted_right, [*keys, _SALT], how).drop(_SALT)
-
-
-def _with_salt(rows: DataFrame, keys: Sequence[str], divided: Collection[int], repeated: Collection[int]) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # The partition number separates exact copies. Unlike a random number or a row's position, it is
-    # the same when a lost task runs again, so no row is lost or doubled.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    own = F.when(is_hot(keys, divided), spread).otherwise(0)
-    if not repeated:
-        return rows.withColumn(_SALT, own)
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    choices = F.when(is_hot(keys, repeated), every).otherwise(F.array(_SALT))
-    return rows.withColumn(_SALT, own).withColumn(_SALT, F.explode(choices))
+    salted_left, salted_right = salting.apply(left, right, keys)
+    return salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from crashworks.functions.labels import all_present
 from crashworks.operators.aggregates import count_by, stack
-from crashworks.operators.key_probes import nearly_unique
+from crashworks.operators.key_probes import hot_keys, nearly_unique
+from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 
 
@@ -38,12 +39,14 @@ def unit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The inner join on the unit key, as rows whose weights ``n`` add up to the plain join's rows.
 
     Unit keys seldom repeat, and then reducing the sides first costs a shuffle each and saves
-    nothing. A probe checks that this holds for the tables at hand.
+    nothing. A probe checks that this holds; if it does not, the sides are reduced and salted.
     """
     keys = stack(left.select(*UNIT_KEY), right.select(*UNIT_KEY)).where(all_present(UNIT_KEY))
     if nearly_unique(keys, UNIT_KEY):
         return left.join(right, UNIT_KEY).withColumn("n", F.lit(1).cast("long"))
-    return weighted_join(UNIT_KEY, left, right)
+    # A key that is hot on both sides still pairs every label of one with every label of the other.
+    pairs = lookup(collapse(left), collapse(right, "_copies"), UNIT_KEY, hot=hot_keys(keys, UNIT_KEY))
+    return pairs.withColumn("n", F.col("n") * F.col("_copies")).drop("_copies")
 
 
 def with_partner(keys: Sequence[str], rows: DataFrame, partners: DataFrame, name: str = "n") -> DataFrame:

@@ -91,7 +91,10 @@ def delivered_persons(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _read_headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    first_lines = lines.groupBy("file_name").agg(
+    # The line numbers alone show how far down a header can be, so nearly all text is skipped unsorted.
+    deepest = lines.groupBy("file_name").agg(F.min("line_nbr").alias("first")).agg(F.max("first")).scalar()
+    leading = lines.where(F.col("line_nbr") <= deepest)
+    first_lines = leading.groupBy("file_name").agg(
         F.min("line_nbr").alias("header_nbr"), F.min_by("line_text", "line_nbr").alias("header_text")
     )
     text, names = F.lower("header_text"), F.col("names")

@@ -5,13 +5,16 @@ A written table cuts lineage, outlives any executor and gives the optimizer true
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashworks.storage.files import locate
 from crashworks.storage.parquet import write_measured
 
+_open_scopes: list[ExitStack] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one; it gets a temporary folder."""
@@ -30,6 +33,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/crashworks-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at the end of a block, the scratch tables that this process makes during it.
+
+    Results are lazy and may read scratch tables, so store or collect them inside the block.
+    """
+    with ExitStack() as scope:
+        _open_scopes.append(scope)
+        scope.callback(_open_scopes.remove, scope)
+        yield
+
+
 class ScratchTable:
     """Rows computed once and written to a new folder.
 
@@ -40,6 +55,8 @@ class ScratchTable:
     def __init__(self, content: DataFrame, label: str, **metrics: Column):
         self._spark = content.sparkSession
         self._path = new_folder(self._spark, label)
+        if _open_scopes:
+            _open_scopes[-1].callback(self.discard)
         self.metrics = write_measured(content, self._path, **metrics)
         self.rows: int = self.metrics["rows"]
         self.frame = self._spark.read.schema(content.schema).parquet(self._path)

@@ -27,6 +27,10 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.landing}/{table}")
 
+    def backlog(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of one table that lie in the landing folder now, as a batch."""
+        return spark.read.schema(SCHEMAS[table]).parquet(f"{self.landing}/{table}")
+
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a query whose checkpoint lies with its output, so that the two are kept or lost together."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

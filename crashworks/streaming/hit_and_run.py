@@ -1,14 +1,19 @@
 """Hit-and-run units matched with their licensed drivers, whose records come in a separate stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashworks.functions import conditions
 from crashworks.functions.labels import all_of, all_present
 from crashworks.functions.names import plain
+from crashworks.operators.salted_joins import SALT, Salting
 from crashworks.schemas import UNIT_KEY
 from crashworks.session import temporary_settings
+from crashworks.storage.files import exists, publish_json, read_json
 from crashworks.streaming.feeds import Feed
 
 _MATCHES = (
@@ -42,7 +47,7 @@ class HitAndRunMatches:
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``units`` and ``primary_person``."""
         with temporary_settings(self._spark, _SETTINGS):
-            matches = self._match(feed.read(self._spark, "units"), feed.read(self._spark, "primary_person"))
+            matches = self._match(*self._salting(feed).apply(*self._sides(feed.read), UNIT_KEY))
             writer = matches.writeStream.format("parquet").option("path", f"{self._output}/matches")
             return feed.start(writer, self._output)
 
@@ -50,16 +55,29 @@ class HitAndRunMatches:
         """All matches so far."""
         return self._spark.read.schema(_MATCHES).parquet(f"{self._output}/matches")
 
-    def _match(self, units: DataFrame, persons: DataFrame) -> DataFrame:
-        fled = self._timed(units.where(conditions.hit_and_run()), "make", "unit_received_ts")
-        drivers = self._timed(persons.where(conditions.validly_licensed()), "zip", "person_received_ts")
+    def _match(self, fled: DataFrame, drivers: DataFrame) -> DataFrame:
+        fled = fled.withWatermark("unit_received_ts", self._disorder)
+        drivers = drivers.withWatermark("person_received_ts", self._disorder)
         reach = F.expr(f"INTERVAL {self._within_hours} HOURS")
-        same_unit = all_of(fled[key] == drivers[key] for key in UNIT_KEY)
+        same_unit = all_of(fled[key] == drivers[key] for key in (*UNIT_KEY, SALT))
         close = drivers.person_received_ts.between(fled.unit_received_ts - reach, fled.unit_received_ts + reach)
         return fled.join(drivers, same_unit & close).select(
             *[fled[key] for key in UNIT_KEY], "make", "zip", "unit_received_ts", "person_received_ts"
         )
 
-    def _timed(self, rows: DataFrame, label: str, time: str) -> DataFrame:
-        narrow = rows.where(all_present(UNIT_KEY)).select(*UNIT_KEY, plain(label), F.col("received_ts").alias(time))
-        return narrow.withWatermark(time, self._disorder)
+    def _sides(self, read: Callable[[SparkSession, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        def narrowed(table: str, condition: Column, label: str, time: str) -> DataFrame:
+            rows = read(self._spark, table).where(all_present(UNIT_KEY) & condition)
+            return rows.select(*UNIT_KEY, plain(label), F.col("received_ts").alias(time))
+
+        return (
+            narrowed("units", conditions.hit_and_run(), "make", "unit_received_ts"),
+            narrowed("primary_person", conditions.validly_licensed(), "zip", "person_received_ts"),
+        )
+
+    def _salting(self, feed: Feed) -> Salting:
+        """Hot keys are taken from the backlog at the first start. The join's state depends on them, so they stay."""
+        path = f"{self._output}/_salting.json"
+        if not exists(self._spark, path):
+            publish_json(self._spark, path, asdict(Salting.for_inner_join(*self._sides(feed.backlog), UNIT_KEY)))
+        return Salting(**read_json(self._spark, path))

@@ -7,12 +7,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from crashworks.operators.aggregates import count_by, distinct_count, sum_measures
-from crashworks.operators.key_probes import hot_keys
+from crashworks.operators.aggregates import count_by, distinct_count, sum_measures, total_by
+from crashworks.operators.key_probes import hot_keys, nearly_unique
 from crashworks.operators.ranking import keep_most_frequent, latest_per_key, rank_all, rank_range, top_k, top_per_group
+from crashworks.operators.repeats import split_repeats
 from crashworks.operators.salted_joins import lookup, salted_join
 from crashworks.operators.spelling import usual_spellings
-from crashworks.operators.weighted_joins import collapse, weighted_join
+from crashworks.operators.weighted_joins import collapse, unit_pairs, weighted_join
 from crashworks.session import temporary_settings
 from tests.support import at, executed_plan, frame, ordered, rows
 
@@ -107,6 +108,32 @@ def test_salting_refuses_joins_that_it_would_get_wrong(spark):
         lookup(longs, longs, ["id"], "full")
 
 
+def test_probe_tells_nearly_unique_keys_from_hot_or_widely_repeated_ones(spark):
+    numbers = spark.range(1_000_000)
+    assert nearly_unique(numbers.select((F.col("id") % 500_000).alias("key")), ["key"])
+    assert not nearly_unique(numbers.select((F.col("id") % 10_000).alias("key")), ["key"])
+    assert not nearly_unique(numbers.select(F.greatest("id", F.lit(5_000)).alias("key")), ["key"])
+
+
+@pytest.mark.parametrize("copies", [2, 300_000], ids=["nearly unique", "hot on both sides"])
+def test_unit_pairs_add_up_to_the_plain_join(spark, copies):
+    def side(label):
+        crash = F.greatest(F.col("id") - copies + 1, F.lit(0))
+        return spark.range(copies + 1_000).select(
+            crash.alias("crash_id"), F.lit(1).alias("unit_nbr"), (F.col("id") % 2).alias(label)
+        )
+
+    mixed = (copies // 2) ** 2
+    totals = total_by(unit_pairs(side("a"), side("b")), "a", "b")
+    assert rows(totals) == [(0, 0, mixed + 500), (0, 1, mixed), (1, 0, mixed), (1, 1, mixed + 500)]
+
+
+def test_repeats_are_split_off_unless_there_are_too_many_to_broadcast(spark):
+    data = frame(spark, "key int, value string", [(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e")])
+    assert [rows(part) for part in split_repeats(data, ["key"])] == [rows(data)[:1], rows(data)[1:]]
+    assert [rows(part) for part in split_repeats(data, ["key"], limit=1)] == [[], rows(data)]
+
+
 def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1

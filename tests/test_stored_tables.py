@@ -15,7 +15,8 @@ from crashworks.jobs.validation import validate_persons
 from crashworks.plans.summaries import crash_records
 from crashworks.sources.tables import read_table
 from crashworks.storage.ledger import Ledger
-from crashworks.storage.scratch import ScratchTable, shared_root
+from crashworks.storage.outputs import OutputError
+from crashworks.storage.scratch import ScratchTable, scratch_scope, shared_root
 from tests.support import assert_same, at, read_records, rows, run_sql, stopped_before_commit, table_frame, write_tables
 
 
@@ -27,6 +28,15 @@ def test_crash_table_is_divided_by_utc_month_and_replaced(spark, awkward, tmp_pa
     assert months == ["crash_month=2024-01", "crash_month=undated"]
 
 
+def test_a_job_never_replaces_a_folder_that_it_did_not_write(spark, empty, tmp_path):
+    notes = tmp_path / "crash_summary" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(OutputError):
+        crash_summary(spark, empty, output=str(tmp_path))
+    assert notes.read_text() == "keep"
+
+
 def test_accepted_and_quarantined_persons_are_exactly_the_input(spark, awkward, sample_tables, tmp_path):
     for tables in (sample_tables, awkward):
         validate_persons(spark, tables, output=str(tmp_path))
@@ -94,11 +104,14 @@ def test_a_ledger_entry_is_never_replaced(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_discarded(spark):
-    with ScratchTable(spark.range(5), "numbers") as numbers:
+    earlier = ScratchTable(spark.range(3), "earlier")
+    with scratch_scope():
+        numbers = ScratchTable(spark.range(5), "numbers")
         file = Path(numbers.frame.inputFiles()[0].removeprefix("file://"))
         assert numbers.rows == 5
         assert file.is_file() and file.is_relative_to(shared_root(spark).removeprefix("file:"))
     assert not file.parent.exists()
+    assert earlier.frame.count() == 3
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

@@ -1,5 +1,6 @@
 """The streams match their SQL wherever batches are cut, across restarts and failures."""
 
+import json
 import os
 import time
 from itertools import count, pairwise
@@ -16,7 +17,16 @@ from crashworks.streaming.fatality_alerts import MaleFatalityAlerts
 from crashworks.streaming.feeds import Feed
 from crashworks.streaming.hit_and_run import HitAndRunMatches
 from crashworks.streaming.running_totals import DailyUnits, SpeedingMakes
-from tests.support import arrow_table, assert_same, at, read_records, rows, run_sql, stopped_before_commit
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    read_records,
+    rows,
+    run_sql,
+    stopped_before_commit,
+    write_tables,
+)
 
 _SECONDS = count(int(time.time()) - 3_600)
 
@@ -130,3 +140,25 @@ def test_matches_reach_exactly_a_week_and_older_rows_are_let_go(spark, feed, tmp
     query.awaitTermination()
     assert rows(job.read().select("crash_id")) == [(1,), (3,)]
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 10
+
+
+def test_hot_keys_of_either_stream_are_salted_without_changing_the_matches(spark, feed, tmp_path):
+    def records(size, hot_crash, **columns):
+        crashes = [hot_crash if minute % 2_000 else 3 - hot_crash for minute in range(size)]
+        return [
+            {"crash_id": crash, "unit_nbr": 1, "received_ts": at(minutes=3 * minute), **columns}
+            for minute, crash in enumerate(crashes)
+        ]
+
+    folder = write_tables(
+        tmp_path / "tables",
+        units=records(6_000, 1, veh_hnr_fl="Y"),
+        primary_person=records(6_000, 2, drvr_lic_type_id="DRIVER LICENSE", drvr_lic_cls_id="CLASS C"),
+    )
+    job = HitAndRunMatches(spark, str(tmp_path / "out"))
+    for cuts in ((0, 0.4, 0.8), (0.8, 1)):
+        deliver_share(feed, folder, *cuts)
+        job.start(feed).awaitTermination()
+    salting = json.loads((tmp_path / "out" / "_salting.json").read_text())
+    assert len(salting["left"]) == len(salting["right"]) == 1
+    assert_same(job.read(), run_sql(folder, defining_sql(HitAndRunMatches, "hit_and_run_matches")))
