@@ -19,7 +19,7 @@ from crashworks.sources.csv_tables import InputError
 from crashworks.sources.tables import read_table, read_tables
 from crashworks.sources.text_lines import read_lines
 from crashworks.storage.outputs import OutputError, claim_output
-from crashworks.storage.scratch import scratch_scope
+from crashworks.storage.scratch import ScratchTable, scratch_scope
 from crashworks.streaming.feeds import Feed
 from crashworks.streaming.running_totals import SpeedingMakes
 
@@ -77,7 +77,8 @@ def _ingest(args: argparse.Namespace) -> None:
     """Load the new CSV files below a folder into typed tables, and quarantine broken lines."""
     spark = create_session("crashworks ingest")
     lines = read_lines(spark, [args.deliveries], recursiveFileLookup="true", pathGlobFilter="*.csv")
-    logger.info("Loaded %d new files.", ExtractWarehouse(spark, args.output).ingest(lines))
+    with ScratchTable(lines, "lines") as numbered:
+        logger.info("Loaded %d new files.", ExtractWarehouse(spark, args.output).ingest(numbered.frame))
 
 
 def _upsert_units(args: argparse.Namespace) -> None:

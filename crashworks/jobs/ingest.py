@@ -14,7 +14,7 @@ from crashworks.session import run_concurrently
 from crashworks.sources.deliveries import Delivery
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.loads import LoadedTables
-from crashworks.storage.scratch import new_folder
+from crashworks.storage.scratch import ScratchTable, new_folder
 
 _ORIGIN = [SCHEMAS["extract_lines"]["file_name"], SCHEMAS["extract_lines"]["line_nbr"]]
 _SCHEMAS = {
@@ -37,7 +37,7 @@ class ExtractWarehouse:
     def ingest(self, lines: DataFrame) -> int:
         """Load the files in ``lines`` and return how many there were. A file name seen before is skipped."""
         if self._tables.sizes("files"):
-            lines = lookup(lines, self.read("files"), ["file_name"], "left_anti")
+            lines = ScratchTable(lookup(lines, self.read("files"), ["file_name"], "left_anti"), "new-lines").frame
         delivery = Delivery(lines)
         if not delivery.file_count:
             return 0

@@ -5,10 +5,9 @@ from dataclasses import MISSING, dataclass, field, fields
 
 import yaml
 
+from crashworks.jobs.report_layouts import REPORTS
 from crashworks.schemas import MAIN_TABLES
 
-SEMANTICS = ("published", "documented")
-
 
 class ConfigError(ValueError):
     """The configuration cannot be used."""
@@ -34,8 +33,8 @@ class ReportConfig:
             raise ConfigError(f"files has no entry for: {', '.join(unnamed)}")
         if not self.input_path or not self.output_path:
             raise ConfigError("input_path and output_path must not be empty")
-        if self.semantics not in SEMANTICS:
-            raise ConfigError(f"semantics must be one of {', '.join(SEMANTICS)}, not {self.semantics!r}")
+        if self.semantics not in REPORTS:
+            raise ConfigError(f"semantics must be one of {', '.join(REPORTS)}, not {self.semantics!r}")
         if strange := [number for number in self.titles if number not in range(1, 11)]:
             raise ConfigError(f"titles are given by report number, 1 to 10, not by {strange[0]!r}")
         if not isinstance(self.parallel_reports, int) or self.parallel_reports < 1:

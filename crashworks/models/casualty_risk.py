@@ -3,8 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +37,14 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
     weighted = stack(count_by(examples, "casualty", *CATEGORIES, name="weight"), prior)
     with ScratchTable(weighted, "risk-training") as stored:
         training = stored.frame.select(tags(CATEGORIES), F.col("casualty").cast("double").alias("label"), "weight")
-        learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-3)
         return linear_pipeline([], learner).fit(training)
 
 
 def score_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each example's key, its outcome and the ``risk`` that the model gives it."""
     scored = model.transform(examples.select(*UNIT_KEY, "casualty", tags(CATEGORIES)))
-    return scored.select(*UNIT_KEY, "casualty", vector_to_array("probability")[1].alias("risk"))
+    return scored.select(*UNIT_KEY, "casualty", F.col("prediction").alias("risk"))
 
 
 def casualty_risk_model(
@@ -53,7 +52,8 @@ def casualty_risk_model(
 ) -> DataFrame:
     """Train on units received before ``split``, store the model, and score the later units with the stored model."""
     path = claim_output(spark, output, "casualty_risk_model")
-    examples = ScratchTable(risk_examples(*read_tables(spark, source, "units", "primary_person")), "risk-examples").frame
+    units, persons = read_tables(spark, source, "units", "primary_person")
+    examples = ScratchTable(risk_examples(units, persons), "risk-examples").frame
     earlier = F.col("first_received_ts") < split
     fit_risk_model(examples.where(earlier)).write().overwrite().save(path)
     return score_risk(PipelineModel.load(path), examples.where(~earlier))

@@ -108,8 +108,7 @@ def _mergers(members: DataFrame, total: int) -> DataFrame:
         .withColumn("everywhere", F.sum("n").over(by_term))
     )
     share = F.col("n") / F.col("size")
-    telling = uses.where(
-        (F.col("n") >= _TELLING_ROWS) & (share >= _TELLING_SHARE) & (share * total >= _TELLING_LIFT * F.col("everywhere"))
-    )
+    lift = share * total / F.col("everywhere")
+    telling = uses.where((F.col("n") >= _TELLING_ROWS) & (share >= _TELLING_SHARE) & (lift >= _TELLING_LIFT))
     led = telling.withColumn("leader", F.max(F.struct("size", "core_name", "core")).over(by_term))
     return led.groupBy("core_name").agg(F.max("leader").alias("leader"))

@@ -51,7 +51,8 @@ def damage_level_model(spark: SparkSession, source: Source, *, split: datetime =
     categories = [*_OWN_CATEGORIES, "others"]
     # Least squares gives the same fit when equal examples are merged into their mean with a weight.
     alike = examples.where(training).groupBy(*categories, "others_level")
-    with ScratchTable(alike.agg(F.avg(level).alias("label"), F.count("*").alias("weight")), "damage-training") as merged:
+    weighted = alike.agg(F.avg(level).alias("label"), F.count("*").alias("weight"))
+    with ScratchTable(weighted, "damage-training") as merged:
         learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
         model = linear_pipeline(["others_level"], learner).fit(merged.frame.select("*", tags(categories)))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(HIGHEST_LEVEL)))

@@ -46,9 +46,8 @@ def casualty_odds_ratios(spark: SparkSession, source: Source) -> DataFrame:
     ratios = np.full(len(examples), np.nan)
     seen = examples > 0
     ratios[seen] = np.exp(_fit_logistic(design[:, seen], np.array([cell.casualty for cell in cells], float), counts))
-    return spark.createDataFrame(
-        pa.table({"term": ["intercept", *terms], "examples": examples, "odds_ratio": pa.array(ratios, from_pandas=True)})
-    )
+    result = {"term": ["intercept", *terms], "examples": examples, "odds_ratio": pa.array(ratios, from_pandas=True)}
+    return spark.createDataFrame(pa.table(result))
 
 
 def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:

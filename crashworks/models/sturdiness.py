@@ -27,7 +27,8 @@ def contest_counts(units: DataFrame) -> DataFrame:
         )
     )
     won = (F.col("own.make") != F.col("other.make")) & (F.col("own.level") < F.col("other.level"))
-    return count_by(opponents(per_unit).where(won), F.col("own.make").alias("winner"), F.col("other.make").alias("loser"))
+    contests = opponents(per_unit).where(won)
+    return count_by(contests, F.col("own.make").alias("winner"), F.col("other.make").alias("loser"))
 
 
 def make_sturdiness_ratings(spark: SparkSession, source: Source, *, in_memory: int = IN_MEMORY_PAIRINGS) -> DataFrame:

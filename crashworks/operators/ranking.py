@@ -9,7 +9,7 @@ from crashworks.functions.labels import is_missing
 from crashworks.operators.aggregates import count_by
 from crashworks.storage.scratch import ScratchTable
 
-# The most rows that ``rank_all`` sorts in a single task.
+# The most rows that are left to a single task to sort.
 ONE_TASK_ROWS = 200_000
 
 
@@ -20,9 +20,12 @@ def ranking_order(measure: str, tiebreak: str) -> list[Column]:
 
 def top_k(rows: DataFrame, measure: str, k: int, tiebreak: str) -> DataFrame:
     """The first ``k`` rows, led by their ``rank``. Each task keeps ``k`` rows, so nothing is fully sorted."""
-    order = ranking_order(measure, tiebreak)
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(k).select(rank.alias("rank"), *rows.columns)
+    leaders = rows.orderBy(*ranking_order(measure, tiebreak)).limit(k)
+    # The same order as an ascending sort key, to number the k rows within an array.
+    key = F.struct(F.col(measure).isNull(), -F.col(measure), F.col(tiebreak).isNull(), tiebreak)
+    podium = leaders.agg(F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("row")))).alias("podium"))
+    numbered = podium.select(F.posexplode("podium").alias("position", "entry"))
+    return numbered.select((F.col("position") + 1).cast("long").alias("rank"), "entry.row.*")
 
 
 def rank_range(rows: DataFrame, measure: str, first: int, last: int, tiebreak: str) -> DataFrame:

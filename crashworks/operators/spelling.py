@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 def usual_spellings(forms: DataFrame, ratio: float) -> DataFrame:
     """Map each ``form`` to the heaviest form one edit away that has at least ``ratio`` times its ``weight``.
 
-    An edit inserts, deletes or replaces one code point. Forms must be distinct. The result has
-    ``form`` and ``usual``, which is the form itself where nothing qualifies; ties go to the first
-    by code point.
+    An edit inserts, deletes or replaces one code point. Forms are distinct and weights are counts.
+    The result has ``form`` and ``usual``, which is the form itself where nothing qualifies; ties go
+    to the first by code point.
 
     Each form is written as every pattern with one gap, in place of a character or between two. Two
     forms are one edit apart exactly when they share a pattern, so it is enough to know each pattern's
@@ -19,8 +19,11 @@ def usual_spellings(forms: DataFrame, ratio: float) -> DataFrame:
         raise ValueError("A usual spelling has to be more frequent than its misspelling.")
     form, gap = F.col("form"), F.col("gap")
     without_character = F.when(gap <= F.length(form), F.overlay(form, F.lit(""), gap, F.lit(1)))
+    # Stray long texts would give very many long patterns, and cannot be one edit from any usual form.
+    longest_usual = forms.where(F.col("weight") >= ratio).agg(F.max(F.length(form))).scalar()
     patterns = (
-        forms.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
+        forms.withColumn("gaps", F.when(F.length(form) <= longest_usual + 1, F.length(form) + 1).otherwise(1))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), "gaps")))
         .withColumn("rest", F.explode(F.array(form, without_character)))
         .where(F.col("rest").isNotNull())
     )

@@ -84,7 +84,7 @@ def zip_alcohol_hotspots(spark: SparkSession, source: Source, *, prior_crashes:
 
 
 def hit_and_run_by_license_and_cover(spark: SparkSession, source: Source) -> DataFrame:
-    """Hit-and-run rates by plate state, the driver's licence status and insurance."""
+    """Hit-and-run rates by plate state, licence status and insurance."""
     units, persons = read_tables(spark, source, "units", "primary_person")
     status = F.when(F.bool_or(conditions.validly_licensed()), "valid").otherwise("other")
     drivers = persons.groupBy(*UNIT_KEY).agg(status.alias("license_status"))

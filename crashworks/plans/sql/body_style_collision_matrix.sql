@@ -1,7 +1,7 @@
 WITH keyed AS (
     SELECT crash_id, unit_nbr,
-           min(veh_body_styl_id) FILTER (upper(veh_body_styl_id) NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'INVALID VALUE'))
-               AS style
+           min(veh_body_styl_id)
+               FILTER (upper(veh_body_styl_id) NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'INVALID VALUE')) AS style
     FROM units
     WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL
     GROUP BY crash_id, unit_nbr

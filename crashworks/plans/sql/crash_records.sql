@@ -3,7 +3,8 @@ WITH u AS (
            bool_or(contrib_factr_1_id LIKE '%ALCOHOL%' OR contrib_factr_2_id LIKE '%ALCOHOL%') AS impaired
     FROM units GROUP BY ALL
 ), p AS (
-    SELECT crash_id, count(*) AS n, sum(death_cnt) AS killed, sum(tot_injry_cnt) AS hurt FROM primary_person GROUP BY ALL
+    SELECT crash_id, count(*) AS n, sum(death_cnt) AS killed, sum(tot_injry_cnt) AS hurt
+    FROM primary_person GROUP BY ALL
 ), c AS (
     SELECT crash_id, count(*) AS n, bool_or(charge LIKE '%SPEED%') AS sped FROM charges GROUP BY ALL
 ), d AS (

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
-from crashworks.functions.labels import all_present, is_known
-from crashworks.functions.times import MICROS_PER_DAY, floor_divide, micros_between, utc_month, whole_seconds
+from crashworks.functions.labels import all_present, holds, is_known
+from crashworks.functions.times import MICROS_PER_DAY, micros_between, utc_date, utc_month, whole_seconds
+from crashworks.operators.aggregates import total_by
 from crashworks.operators.key_probes import hot_keys, is_hot
 from crashworks.schemas import CRASH_KEY
 from crashworks.sources.tables import Source, read_table
@@ -51,24 +52,33 @@ def repeat_crash_vehicles(spark: SparkSession, source: Source, *, quick_days: in
     units = read_table(spark, source, "units")
     sightings = units.where(is_known("vin") & all_present([*CRASH_KEY, "crash_ts"]))
     hot = hot_keys(sightings, ["vin"])
-    visits = sightings.groupBy("vin", *CRASH_KEY).agg(
-        F.min("crash_ts").alias("time"), F.bool_or(conditions.alcohol_factor()).alias("alcohol")
-    )
-    spans = visits.select(
-        "vin",
-        F.when(is_hot(["vin"], hot), floor_divide(F.unix_micros("time"), MICROS_PER_DAY)).alias("day"),
+    moments = sightings.groupBy("vin", *CRASH_KEY).agg(
+        F.min("crash_ts").alias("time"),
         F.lit(1).alias("crashes"),
-        F.col("time").alias("first_ts"),
-        F.col("time").alias("last_ts"),
-        F.lit(None).cast("long").alias("shortest_gap_seconds"),
-        F.lit(0).alias("quick_repeats"),
-        F.when(F.col("alcohol"), 1).otherwise(0).alias("alcohol_crashes"),
+        holds(F.bool_or(conditions.alcohol_factor())).cast("int").alias("alcohol_crashes"),
     )
     if hot:
-        spans = _chain(spans, ["vin", "day"], quick_days).where(F.col("day").isNotNull() | (F.col("crashes") > 1))
+        spans = _as_spans(total_by(moments, "vin", "time", measures=["crashes", "alcohol_crashes"]))
+        day = F.when(is_hot(["vin"], hot), utc_date("time"))
+        days = _chain(spans.withColumn("day", day), ["vin", "day"], quick_days)
+        spans = days.where(F.col("day").isNotNull() | (F.col("crashes") > 1))
+    else:
+        spans = _as_spans(moments)
     return _chain(spans, ["vin"], quick_days).where(F.col("crashes") > 1)
 
 
+def _as_spans(moments: DataFrame) -> DataFrame:
+    """A vehicle's crashes at one instant as a stretch of history, in which all gaps are zero."""
+    return moments.withColumns(
+        {
+            "first_ts": F.col("time"),
+            "last_ts": F.col("time"),
+            "shortest_gap_seconds": F.when(F.col("crashes") > 1, 0),
+            "quick_repeats": F.col("crashes") - 1,
+        }
+    )
+
+
 def _chain(spans: DataFrame, keys: list[str], quick_days: int) -> DataFrame:
     """Merge the consecutive stretches of crash history of each key, adding the gaps between them."""
     previous = F.lag("last_ts").over(Window.partitionBy(*keys).orderBy("first_ts"))

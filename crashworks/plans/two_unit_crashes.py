@@ -26,9 +26,10 @@ def opponents(per_unit: DataFrame) -> DataFrame:
 
 
 def body_style_collision_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """How often the driver of each body style is hurt or killed against each other body style."""
+    """How often drivers of each body style are hurt or killed against each other body style."""
     units, persons = read_tables(spark, source, "units", "primary_person")
-    styles = units.where(all_present(UNIT_KEY)).groupBy(*UNIT_KEY).agg(F.min(if_known("veh_body_styl_id")).alias("style"))
+    vehicles = units.where(all_present(UNIT_KEY)).groupBy(*UNIT_KEY)
+    styles = vehicles.agg(F.min(if_known("veh_body_styl_id")).alias("style"))
     harmed = persons.where(conditions.casualty()).groupBy(*UNIT_KEY)
     outcomes = harmed.agg(F.lit(True).alias("casualty"), F.bool_or(conditions.fatal()).alias("killed"))
     cases = opponents(styles.join(outcomes, UNIT_KEY, "left")).where(all_present(["own.style", "other.style"]))

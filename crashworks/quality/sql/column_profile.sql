@@ -6,7 +6,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'primary_person', column_name, value
     FROM primary_person UNPIVOT INCLUDE NULLS (value FOR column_name IN (
-        prsn_gndr_id, prsn_ethnicity_id, prsn_airbag_id, drvr_lic_type_id, drvr_lic_cls_id, drvr_lic_state_id, drvr_zip))
+        prsn_gndr_id, prsn_ethnicity_id, prsn_airbag_id, drvr_lic_type_id, drvr_lic_cls_id,
+        drvr_lic_state_id, drvr_zip))
     UNION ALL SELECT 'charges', 'charge', charge FROM charges
     UNION ALL SELECT 'damages', 'damaged_property', damaged_property FROM damages
 ), counts AS (

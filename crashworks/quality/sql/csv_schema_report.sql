@@ -5,7 +5,8 @@ WITH layouts AS (
       AND column_name NOT IN ('vin', 'crash_ts', 'prsn_age', 'received_ts')
     GROUP BY table_name
 ), headers AS (
-    SELECT DISTINCT ON (file_name) file_name, required, line_text AS header, string_split(lower(line_text), ',') AS names
+    SELECT DISTINCT ON (file_name) file_name, required, line_text AS header,
+           string_split(lower(line_text), ',') AS names
     FROM extract_lines JOIN layouts ON ends_with(file_name, suffix) ORDER BY line_nbr
 ), records AS (
     SELECT file_name,

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.operators.aggregates import stack
+from crashworks.operators.ranking import ONE_TASK_ROWS
+from crashworks.session import shuffle_partitions
 from crashworks.sources.text_lines import read_lines
 from crashworks.storage.scratch import ScratchTable
 
@@ -43,17 +45,29 @@ def write_figure(row: DataFrame, path: str, title: str, template: str) -> None:
 
 
 def write_report_set(
-    rows: DataFrame, path: str, subject: str, title: str, template: str, order: Sequence[Column]
+    rows: DataFrame,
+    path: str,
+    subject: str,
+    title: str,
+    template: str,
+    order: Sequence[Column],
+    one_task_rows: int = ONE_TASK_ROWS,
 ) -> None:
     """Replace the set at ``path`` by one report for each value of the column ``subject``.
 
     ``title`` is a template over ``subject``. Reports lie in folders ``report=<name>``, and the table
-    ``_index`` tells which name stands for which subject.
+    ``_index`` tells which name stands for which subject. Up to ``one_task_rows`` in all, every
+    report is one file; beyond that a long report is divided among tasks.
     """
     with ScratchTable(rows.withColumn("report", _folder_name(subject)), "report-rows") as stored:
         index = stored.frame.select("report", subject).distinct()
         headings = index.withColumn("_heading", render(f"{title}:"))
-        lines = stack(stored.frame, headings).orderBy("report", F.col("_heading").isNull(), *order)
+        lines, line_order = stack(stored.frame, headings), ["report", F.col("_heading").isNull(), *order]
+        if stored.rows <= one_task_rows:
+            tasks = shuffle_partitions(rows.sparkSession)
+            lines = lines.repartition(tasks, "report").sortWithinPartitions(*line_order)
+        else:
+            lines = lines.orderBy(*line_order)
         text = lines.select("report", F.coalesce("_heading", render(template)).alias("line"))
         text.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report").text(path)
         index.write.parquet(f"{path}/_index/subjects")

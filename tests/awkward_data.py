@@ -71,7 +71,8 @@ def awkward_tables(seed):
         corrections = [{**row, **_record(chance, [chance.choice(list(row))])} for row in chance.sample(records, 40)]
         tables[table] = records + copies + resends + corrections
     names = [f"batch {batch}/{table}.csv" for batch in range(8) for table in MAIN_TABLES]
-    tables["extract_lines"] = [line for name in [*names, "units.csv", "a/old_units.csv"] for line in _file(chance, name)]
+    names += ["units.csv", "a/old_units.csv"]
+    tables["extract_lines"] = [line for name in names for line in _file(chance, name)]
     chance.shuffle(tables["extract_lines"])
     return tables
 

@@ -66,7 +66,8 @@ def test_worked_answer_in_any_row_order(spark, example, name):
 
 def test_speeding_analyses_apply_their_state_and_color_limits(spark, example):
     limits = {"states": 2, "colors": 2}
-    assert rows(published.top_makes_speeding(spark, example, **limits)) == [(1, "FORD", 5), (2, "TOYOTA", 4), (3, None, 1)]
+    without_honda = [(1, "FORD", 5), (2, "TOYOTA", 4), (3, None, 1)]
+    assert rows(published.top_makes_speeding(spark, example, **limits)) == without_honda
     assert rows(documented.top_makes_licensed_speeders(spark, example, **limits)) == [(1, "FORD", 2)]
 
 

@@ -17,12 +17,13 @@ from crashworks.models.unusual_crashes import unusual_crash_reports
 from crashworks.models.zip_clusters import zip_risk_clusters
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import read_tables
-from tests.support import at, read_records, rows, run_sql, write_tables
+from tests.support import read_records, rows, run_sql, write_tables
 
 CONTESTS = r"""
     WITH keyed AS (
         SELECT crash_id,
-               min(veh_make_id) FILTER (upper(veh_make_id) NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'INVALID VALUE')) make,
+               min(veh_make_id)
+                   FILTER (upper(veh_make_id) NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'INVALID VALUE')) AS make,
                max(if(veh_dmag_scl_1_id = 'NO DAMAGE', 0,
                       try_cast(regexp_extract(veh_dmag_scl_1_id, '^DAMAGED (\d+)', 1) AS DOUBLE))) AS level
         FROM units WHERE unit_nbr IS NOT NULL GROUP BY crash_id, unit_nbr
@@ -202,8 +203,9 @@ def test_wording_groups_join_typos_abbreviations_and_additions(spark, tmp_path):
 def test_implausible_reports_are_picked_for_review(spark, larger_tables, tmp_path):
     tables = {table: read_records(larger_tables, table) for table in ("units", "primary_person", "charges", "damages")}
     for crash, level in ((1, "NO DAMAGE"), (2, "DAMAGED 3"), (3, "DAMAGED 3")):
-        tables["units"] += [{"crash_id": crash, "unit_nbr": unit, "veh_dmag_scl_1_id": level} for unit in (1, 2)]
-        tables["primary_person"] += [{"crash_id": crash, "unit_nbr": unit, "death_cnt": int(crash == 1)} for unit in (1, 2)]
+        keys = [{"crash_id": crash, "unit_nbr": unit} for unit in (1, 2)]
+        tables["units"] += [{**key, "veh_dmag_scl_1_id": level} for key in keys]
+        tables["primary_person"] += [{**key, "death_cnt": int(crash == 1)} for key in keys]
     tables["primary_person"] += [{"crash_id": 2, "unit_nbr": 1}] * 9
     tables["charges"] += [{"crash_id": 2, "unit_nbr": 1, "charge": "DWI"}] * 9
     random.Random(1).shuffle(tables["units"])

@@ -44,7 +44,7 @@ def test_rankings_break_ties_by_code_point_with_null_last(scores):
 
 
 def test_parallel_ranking_equals_the_single_window(spark):
-    many = spark.range(5_000).select(F.md5(F.col("id").cast("string")).alias("label"), (F.col("id") % 3).alias("n"), "id")
+    many = spark.range(5_000).withColumns({"label": F.md5(F.col("id").cast("string")), "n": F.col("id") % 3})
     ranks = {"by_n": "n", "by_id": "id"}
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows(rank_all(many, ranks, "label", one_task_rows=10)) == rows(rank_all(many, ranks, "label"))
@@ -138,13 +138,14 @@ def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
     shorter, longer = sorted((a, b), key=len)
-    return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
 
 
 def test_usual_spellings_agree_with_comparing_every_pair(spark):
     chance = random.Random(3)
     forms = ["".join(letters) for size in range(1, 6) for letters in product("AØ😀", repeat=size)]
     weights = Counter({form: chance.choice([1, 1, 1, 19, 20, 20, 400]) for form in chance.sample(forms, 200)})
+    weights["A" * 200_000] = 1
 
     def usual(form):
         heavier = [other for other in weights if weights[other] >= 20 * weights[form] and one_edit_apart(form, other)]

@@ -108,7 +108,8 @@ def test_alert_is_raised_by_the_batch_that_crosses_the_line_and_only_once(spark,
 
 @pytest.mark.parametrize("broadcast_ids", [0, 100])
 def test_delivering_charges_again_changes_nothing(spark, feed, tmp_path, broadcast_ids):
-    charges = [{"crash_id": 1, "received_ts": at(days=1)}, {"crash_id": 1}, {"crash_id": 1, "charge": ""}, {"charge": "x"}]
+    charges = [{"crash_id": 1, "received_ts": at(days=1)}, {"crash_id": 1}, {"crash_id": 1, "charge": ""}]
+    charges.append({"charge": "x"})
     deliver(feed, "charges", charges)
     deliver(feed, "charges", charges)
     job = ChargeIngest(spark, str(tmp_path / "out"), broadcast_ids)

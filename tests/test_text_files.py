@@ -23,7 +23,8 @@ def read_charges(spark, folder, text, **options):
 
 
 def test_extract_columns_bind_by_name_and_text_is_kept(spark, tmp_path):
-    text = '\ufeffCharge,DESK,unit_nbr,CRASH_ID\r\n"RAN ""STOP"", É",x,NA,4100000001\r\n 007 ,,2,1\r\nNA,,3000000000,\r\n"",,,2\r\n'
+    text = '\ufeffCharge,DESK,unit_nbr,CRASH_ID\r\n"RAN ""STOP"", É",x,NA,4100000001\r\n'
+    text += ' 007 ,,2,1\r\nNA,,3000000000,\r\n"",,,2\r\n'
     assert read_charges(spark, tmp_path, text) == [
         (1, 2, " 007 "),
         (2, None, None),
@@ -53,7 +54,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 
 def test_each_broken_line_gets_its_reason(spark):
     long_text = '"",x' * 50_000
-    texts = ["crash_id,damaged_property", f'1,"{long_text}"', "", "crash_id,damaged_property", '2,"cut', '3,a"b', "4,a,b"]
+    header = "crash_id,damaged_property"
+    texts = [header, f'1,"{long_text}"', "", header, '2,"cut', '3,a"b', "4,a,b"]
     files = {"a/damages.csv": texts, "b/damages.csv": ["crash_id", "5"]}
     lines = [
         {"file_name": name, "line_nbr": number, "line_text": text}
@@ -95,7 +97,7 @@ def test_long_reports_keep_their_order_across_part_files_and_are_replaced(spark,
     path = str(tmp_path / "reports")
     numbers = spark.range(3_000).withColumn("name", F.when(F.col("id") < 10, "few").otherwise("many"))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report_set(numbers, path, "name", "All {name}", "#{id}", [F.desc("id")])
+        write_report_set(numbers, path, "name", "All {name}", "#{id}", [F.desc("id")], one_task_rows=100)
     assert len(list(Path(path).glob("report=many*/part-*"))) > 1
     stored = rows(read_report_set(spark, path).where("name = 'many'"))
     assert [text for *_, text in stored] == ["All many:", *[f"#{number}" for number in range(2_999, 9, -1)]]
