@@ -42,7 +42,8 @@ class Salting:
         # The partition number separates exact copies. Unlike a random number or a row's position, it is
         # the same when a lost task runs again, so no row is lost or doubled.
         spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.salts))
-        salted = rows.withColumn(SALT, F.when(is_hot(keys, divided), spread).otherwise(0))
+        # Coalescing fixes the salt's type as not nullable, which a stream's state needs across restarts.
+        salted = rows.withColumn(SALT, F.coalesce(F.when(is_hot(keys, divided), spread), F.lit(0)))
         if not repeated:
             return salted
         every = F.sequence(F.lit(0), F.lit(self.salts - 1))

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashworks.functions.labels import all_of
 from crashworks.schemas import SCHEMAS, UNIT_KEY
 from crashworks.storage.loads import Load, LoadedTables
-from crashworks.storage.scratch import ScratchTable
-from crashworks.streaming.feeds import Feed, as_loads
-
-# The most crash ids of a batch that are broadcast, at eight bytes each.
-BROADCAST_IDS = 2_000_000
+from crashworks.streaming.feeds import Feed, as_loads, computed_once
 
 _CHARGE_KEY = [*UNIT_KEY, "charge"]
 _SCHEMAS = {
@@ -23,20 +18,28 @@ _SCHEMAS = {
 class ChargeIngest:
     """Appends each distinct charge once, with the time at which it first arrived.
 
-    A repeat may come after any delay, so no watermark could ever release state. The stored table
-    serves as the memory instead of a second copy of it in a state store.
+    A repeat may come after any delay, so the state keeps every charge and has no watermark. It is
+    an aggregation because ``dropDuplicates`` would keep an arbitrary copy instead of the earliest,
+    and would send all copies of a charge to one task instead of merging them before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, output: str, broadcast_ids: int = BROADCAST_IDS):
+    def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._output = output
-        self._broadcast_ids = broadcast_ids
         self._tables = LoadedTables(spark, output, _SCHEMAS)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``charges``, which have to arrive in ``received_ts`` order."""
-        charges = feed.read(self._spark, "charges")
-        return feed.start(charges.writeStream.foreachBatch(as_loads(self._tables, self._add)), self._output)
+        # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
+        charges = feed.read(self._spark, "charges").withColumn("batch_ts", F.current_timestamp())
+        # Without a crash, only the time of arrival can tell two charges apart.
+        keyless_ts = F.when(F.col("crash_id").isNull(), F.col("received_ts")).alias("keyless_ts")
+        seen = charges.groupBy(*_CHARGE_KEY, keyless_ts).agg(
+            F.min("received_ts").alias("first_received_ts"), (F.min("batch_ts") == F.max("batch_ts")).alias("is_new")
+        )
+        new = seen.where("is_new").select(*_CHARGE_KEY, "first_received_ts")
+        writer = new.writeStream.outputMode("update").foreachBatch(as_loads(self._tables, self._append))
+        return feed.start(self._spark, writer, self._output, large_state=True)
 
     def read(self) -> DataFrame:
         """The distinct charges so far."""
@@ -46,19 +49,9 @@ class ChargeIngest:
         """The distinct rows that came without a crash."""
         return self._tables.read("quarantine")
 
-    def _add(self, charges: DataFrame, load: Load) -> None:
+    @staticmethod
+    def _append(batch: DataFrame, load: Load) -> None:
         keyless = F.col("crash_id").isNull()
-        load.write("quarantine", _unseen(charges.where(keyless).distinct(), self.quarantined(), charges.columns))
-        firsts = charges.where(~keyless).groupBy(*_CHARGE_KEY).agg(F.min("received_ts").alias("first_received_ts"))
-        with ScratchTable(firsts, "arrived-charges") as arrived:
-            stored = self.read()
-            if arrived.rows <= self._broadcast_ids:
-                # The stored table is then filtered as it is scanned, instead of being shuffled whole.
-                stored = stored.join(F.broadcast(arrived.frame.select("crash_id")), "crash_id", "left_semi")
-            load.write("charges", _unseen(arrived.frame, stored, _CHARGE_KEY))
-
-
-def _unseen(arrived: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
-    """The arrived rows that no stored row equals in ``columns``, with null equal to null."""
-    same = all_of(F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns)
-    return arrived.alias("arrived").join(stored.alias("stored"), same, "left_anti")
+        with computed_once(batch) as new:
+            load.write("charges", new.where(~keyless))
+            load.write("quarantine", new.where(keyless).withColumnRenamed("first_received_ts", "received_ts"))

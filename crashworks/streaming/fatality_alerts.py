@@ -10,47 +10,57 @@ from crashworks.operators.aggregates import stack
 from crashworks.operators.ranking import first_per_group
 from crashworks.schemas import CRASH_KEY
 from crashworks.storage.loads import Load, LoadedTables
-from crashworks.streaming.feeds import Feed, as_loads
+from crashworks.streaming.feeds import Feed, as_loads, computed_once
 
-_SCHEMAS = {
-    "deaths": "crash_id bigint, received_ts timestamp, death_cnt int",
-    "alerts": "crash_id bigint, alert_ts timestamp, first_death_ts timestamp",
-}
+_ALERTS = "crash_id bigint, alert_ts timestamp, first_death_ts timestamp"
 
 
 class MaleFatalityAlerts:
     """Appends one alert per crash, when its total of male deaths first exceeds ``deaths_above``.
 
-    Reports of one crash may be months apart, so its total never expires. Every counted row adds at
-    least one death, so only a crash's first ``deaths_above + 1`` rows can matter. A batch keeps no
-    more than that, which bounds the work for a crash of any size.
+    The state is one running total per crash. Reports may be months apart, so it never expires. A
+    total only rises, so exactly one batch takes it over the line, and that batch's rows tell when.
     """
 
     def __init__(self, spark: SparkSession, output: str, deaths_above: int = 2):
         self._spark = spark
         self._output = output
         self._deaths_above = deaths_above
-        self._tables = LoadedTables(spark, output, _SCHEMAS)
+        self._tables = LoadedTables(spark, output, {"alerts": _ALERTS})
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``primary_person``, which has to arrive in ``received_ts`` order."""
         persons = feed.read(self._spark, "primary_person")
         killed = persons.where(all_present(CRASH_KEY) & conditions.male() & conditions.fatal())
         deaths = killed.select(*CRASH_KEY, "received_ts", "death_cnt")
-        return feed.start(deaths.writeStream.foreachBatch(as_loads(self._tables, self._add)), self._output)
+        totals = deaths.groupBy(*CRASH_KEY).agg(
+            F.sum("death_cnt").alias("total"), F.min("received_ts").alias("first_death_ts")
+        )
+        updates = stack(deaths, totals)
+        writer = updates.writeStream.outputMode("update").foreachBatch(as_loads(self._tables, self._alert))
+        return feed.start(self._spark, writer, self._output, large_state=True)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self._tables.read("alerts")
 
-    def _add(self, deaths: DataFrame, load: Load) -> None:
+    def _alert(self, batch: DataFrame, load: Load) -> None:
+        with computed_once(batch) as deaths_and_totals:
+            load.write("alerts", self._crossings(deaths_and_totals))
+
+    def _crossings(self, batch: DataFrame) -> DataFrame:
+        """The alerts due for a batch, which holds its own deaths and the new totals of their crashes."""
+        crashes = batch.groupBy(*CRASH_KEY).agg(
+            (F.max("total") - F.sum("death_cnt")).alias("before"), F.min("first_death_ts").alias("first_death_ts")
+        )
+        # Every row adds at least one death, so a crash of any size crosses the line within its first few.
+        deaths = batch.where(F.col("total").isNull()).select(*CRASH_KEY, "received_ts", "death_cnt")
         earliest = first_per_group(deaths, CRASH_KEY, ["received_ts", "death_cnt"], self._deaths_above + 1)
-        arrived = load.write("deaths", earliest.join(self.read(), CRASH_KEY, "left_anti"))
-        history = stack(arrived, self._tables.read("deaths").join(arrived, CRASH_KEY, "left_semi"))
-        total = F.sum("death_cnt").over(Window.partitionBy(*CRASH_KEY).orderBy("received_ts"))
-        crashes = (
-            history.withColumn("exceeded_ts", F.when(total > self._deaths_above, F.col("received_ts")))
+        so_far = F.col("before") + F.sum("death_cnt").over(Window.partitionBy(*CRASH_KEY).orderBy("received_ts"))
+        return (
+            earliest.join(crashes.where(F.col("before") <= self._deaths_above), CRASH_KEY)
+            .withColumn("so_far", so_far)
+            .where(F.col("so_far") > self._deaths_above)
             .groupBy(*CRASH_KEY)
-            .agg(F.min("exceeded_ts").alias("alert_ts"), F.min("received_ts").alias("first_death_ts"))
+            .agg(F.min("received_ts").alias("alert_ts"), F.min("first_death_ts").alias("first_death_ts"))
         )
-        load.write("alerts", crashes.where(F.col("alert_ts").isNotNull()))

@@ -1,14 +1,24 @@
 """Landing folders as streams, and how their queries are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crashworks.schemas import SCHEMAS
+from crashworks.session import temporary_settings
 from crashworks.storage.loads import Load, LoadedTables
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,10 +41,28 @@ class Feed:
         """The rows of one table that lie in the landing folder now, as a batch."""
         return spark.read.schema(SCHEMAS[table]).parquet(f"{self.landing}/{table}")
 
-    def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start a query whose checkpoint lies with its output, so that the two are kept or lost together."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, output: str, large_state: bool = False
+    ) -> StreamingQuery:
+        """Start a query whose checkpoint lies with its output, so that the two are kept or lost together.
+
+        ``large_state`` keeps the state on the executors' disks, unless the session has its own settings for it.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items() if large_state}
+        with temporary_settings(spark, settings):
+            return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch that is used more than once, so that the state behind it is advanced a single time."""
+    batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def as_loads(tables: LoadedTables, step: Callable[[DataFrame, Load], None]) -> Callable[[DataFrame, int], None]:

@@ -19,16 +19,6 @@ from crashworks.streaming.feeds import Feed
 _MATCHES = (
     "crash_id bigint, unit_nbr int, make string, zip string, unit_received_ts timestamp, person_received_ts timestamp"
 )
-_SETTINGS = {
-    # In a zone with summer time, an interval of days would not always be the same number of hours.
-    "spark.sql.session.timeZone": "UTC",
-    # A week of persons waits in the join's state, which has to be able to spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 class HitAndRunMatches:
@@ -46,10 +36,11 @@ class HitAndRunMatches:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``units`` and ``primary_person``."""
-        with temporary_settings(self._spark, _SETTINGS):
+        # In a zone with summer time, Spark would not add the same number of hours on every day.
+        with temporary_settings(self._spark, {"spark.sql.session.timeZone": "UTC"}):
             matches = self._match(*self._salting(feed).apply(*self._sides(feed.read), UNIT_KEY))
             writer = matches.writeStream.format("parquet").option("path", f"{self._output}/matches")
-            return feed.start(writer, self._output)
+            return feed.start(self._spark, writer, self._output, large_state=True)
 
     def read(self) -> DataFrame:
         """All matches so far."""

@@ -32,7 +32,7 @@ class StateCounts:
         """Follow the feed's ``primary_person``."""
         counts = non_female_counts(feed.read(self._spark, "primary_person"))
         writer = counts.writeStream.outputMode("complete").foreachBatch(as_loads(self._tables, self._store))
-        return feed.start(writer, self._output)
+        return feed.start(self._spark, writer, self._output)
 
     def read(self) -> DataFrame:
         """The current count and rank of every state."""
@@ -67,7 +67,7 @@ class SpeedingMakes:
         )
         add = partial(self._add, ScratchTable(pairs, "speeding-weights").frame)
         speeding = feed.read(self._spark, "charges").where(conditions.speeding_charge()).select(*CRASH_KEY)
-        return feed.start(speeding.writeStream.foreachBatch(as_loads(self._tables, add)), self._output)
+        return feed.start(self._spark, speeding.writeStream.foreachBatch(as_loads(self._tables, add)), self._output)
 
     def read(self) -> DataFrame:
         """The current figure and rank of every make."""
@@ -98,7 +98,7 @@ class DailyUnits:
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``units``."""
         units = feed.read(self._spark, "units")
-        return feed.start(units.writeStream.foreachBatch(as_loads(self._tables, self._add)), self._output)
+        return feed.start(self._spark, units.writeStream.foreachBatch(as_loads(self._tables, self._add)), self._output)
 
     def read(self) -> DataFrame:
         """The current figures of every UTC day."""

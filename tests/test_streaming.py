@@ -106,13 +106,12 @@ def test_alert_is_raised_by_the_batch_that_crosses_the_line_and_only_once(spark,
         assert rows(job.read()) == ([] if month < 2 else [(1, at(days=60), at())])
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 100])
-def test_delivering_charges_again_changes_nothing(spark, feed, tmp_path, broadcast_ids):
+def test_delivering_charges_again_changes_nothing(spark, feed, tmp_path):
     charges = [{"crash_id": 1, "received_ts": at(days=1)}, {"crash_id": 1}, {"crash_id": 1, "charge": ""}]
     charges.append({"charge": "x"})
     deliver(feed, "charges", charges)
     deliver(feed, "charges", charges)
-    job = ChargeIngest(spark, str(tmp_path / "out"), broadcast_ids)
+    job = ChargeIngest(spark, str(tmp_path / "out"))
     job.start(feed).awaitTermination()
     assert rows(job.read()) == [(1, None, "", at()), (1, None, None, at())]
     assert rows(job.quarantined()) == [(None, None, "x", at())]
