@@ -56,8 +56,8 @@ def nearest_sources(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     return ScratchTable.read_all(levels)
 
 
-def _hubs(table: ScratchTable, column: str) -> list[int]:
-    return list(hot_keys(table.frame, [column])) if table.rows >= HOT_KEY_ROWS else []
+def _hubs(table: ScratchTable, column: str) -> dict[int, int]:
+    return hot_keys(table.frame, [column]) if table.rows >= HOT_KEY_ROWS else {}
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.distinct().select(F.inline(F.array(forward, backward)))
 
 
-def _merge_targets(graph: DataFrame, hubs: list[int], seed: int) -> DataFrame:
+def _merge_targets(graph: DataFrame, hubs: dict[int, int], seed: int) -> DataFrame:
     """Send each node to its first neighbour or to that neighbour's first neighbour, whichever comes first.
 
     "First" follows a hash order that changes with ``seed``, because ids that rise along a chain
@@ -85,7 +85,7 @@ def _merge_targets(graph: DataFrame, hubs: list[int], seed: int) -> DataFrame:
     return lookup(choices, onward, ["choice"], hot=hubs).select("node", target.alias("target"))
 
 
-def _contract(graph: DataFrame, targets: DataFrame, hubs: list[int]) -> DataFrame:
+def _contract(graph: DataFrame, targets: DataFrame, hubs: dict[int, int]) -> DataFrame:
     """Replace both ends of every edge by their targets."""
     one_way = graph.where(F.col("node") < F.col("neighbor"))
     near_moved = lookup(one_way, targets, ["node"], hot=hubs)

@@ -5,10 +5,10 @@ the tasks, and their partners are repeated for every salt. The result is that of
 whichever keys are chosen; the choice only decides the balance.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.operators.key_probes import hot_keys, is_hot
@@ -16,42 +16,35 @@ from crashworks.session import shuffle_partitions
 
 SALT = "_salt"
 
+_ROWS_PER_SALT = 200
 _SALTS_PER_PARTITION = 4
 
+# Pairs of a key's hash and its number of salts, hottest key first.
+SaltCounts = Sequence[Sequence[int]]
+
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of the keys that are divided on the left and on the right of a join, and into how many parts."""
+    """The keys that are divided on the left of a join, and those divided on the right."""
 
-    left: list[int]
-    right: list[int]
-    salts: int
+    left: SaltCounts
+    right: SaltCounts = ()
 
     @classmethod
     def for_inner_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Salting":
         """Probe both sides, and divide each hot key on the side where it has more rows."""
         left_rows, right_rows = hot_keys(left, keys), hot_keys(right, keys)
-        on_left = {key for key, rows in left_rows.items() if rows >= right_rows.get(key, 0)}
-        return cls(sorted(on_left), sorted(right_rows.keys() - on_left), _salt_count(left))
+        on_left = {key: rows for key, rows in left_rows.items() if rows >= right_rows.get(key, 0)}
+        on_right = {key: rows for key, rows in right_rows.items() if key not in on_left}
+        return cls(_salt_counts(left.sparkSession, on_left), _salt_counts(left.sparkSession, on_right))
 
     def apply(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Both sides with the column ``SALT``, to be joined on ``keys`` and on it."""
-        return self._salted(left, keys, self.left, self.right), self._salted(right, keys, self.right, self.left)
-
-    def _salted(self, rows: DataFrame, keys: Sequence[str], divided: list[int], repeated: list[int]) -> DataFrame:
-        # The partition number separates exact copies. Unlike a random number or a row's position, it is
-        # the same when a lost task runs again, so no row is lost or doubled.
-        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.salts))
-        # Coalescing fixes the salt's type as not nullable, which a stream's state needs across restarts.
-        salted = rows.withColumn(SALT, F.coalesce(F.when(is_hot(keys, divided), spread), F.lit(0)))
-        if not repeated:
-            return salted
-        every = F.sequence(F.lit(0), F.lit(self.salts - 1))
-        return salted.withColumn(SALT, F.explode(F.when(is_hot(keys, repeated), every).otherwise(F.array(SALT))))
+        return _salted(left, keys, self.left, self.right), _salted(right, keys, self.right, self.left)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Collection[int] | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has one row per key, or a bounded number.
 
@@ -59,8 +52,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched rows of the table, as a {how} join does.")
-    divided = sorted(hot_keys(rows, keys) if hot is None else hot)
-    return _join(rows, table, keys, how, Salting(divided, [], _salt_count(rows)))
+    divided = hot_keys(rows, keys) if hot is None else hot
+    return _join(rows, table, keys, how, Salting(_salt_counts(rows.sparkSession, divided)))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,5 +71,27 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, salt
     return salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _salt_counts(spark: SparkSession, hot: Mapping[int, int]) -> SaltCounts:
+    """Salts in proportion to a key's rows, so that repeating its partners costs little beside the join."""
+    most = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    return [(key, min(most, 1 + hot[key] // _ROWS_PER_SALT)) for key in sorted(hot, key=hot.get, reverse=True)]
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], divided: SaltCounts, repeated: SaltCounts) -> DataFrame:
+    own = F.lit(0)
+    if divided:
+        # The partition number separates exact copies. Unlike a random number or a row's position, it is
+        # the same when a lost task runs again, so no row is lost or doubled.
+        own = F.coalesce(F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _salts_of(keys, divided)), own)
+    salted = rows.withColumn(SALT, own)
+    if not repeated:
+        return salted
+    every = F.sequence(F.lit(0), _salts_of(keys, repeated) - 1)
+    return salted.withColumn(SALT, F.explode(F.coalesce(every, F.array(SALT))))
+
+
+def _salts_of(keys: Sequence[str], counts: SaltCounts) -> Column:
+    """The number of salts of a row's key, or null if the key is not among ``counts``."""
+    hashes, salts = map(list, zip(*counts))
+    by_hash = F.map_from_arrays(F.lit(hashes).cast("array<long>"), F.lit(salts))
+    return F.when(is_hot(keys, hashes), by_hash[F.xxhash64(*keys)])

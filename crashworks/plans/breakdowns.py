@@ -92,7 +92,8 @@ def casualty_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct crashes cannot be added up from finer cells, and counting them per grouping would shuffle
     every row eight times. Instead each crash marks, for every grouping, the first of its cells in each
-    group. The marks can be added up, and three sort orders cover all eight groupings.
+    group. The marks can be added up, and three sort orders cover all eight groupings. The windows see
+    cells and not rows, so the largest crash is no larger than the result.
     """
     dimensions = ["make", "body_style", "state"]
     cells = (

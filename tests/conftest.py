@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = create_session(
         "crashworks-tests",
         {
-            "spark.master": "local[*]",
+            # A second attempt per task lets tests make tasks fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -11,7 +11,7 @@ from crashworks.operators.aggregates import count_by, distinct_count, sum_measur
 from crashworks.operators.key_probes import hot_keys, nearly_unique
 from crashworks.operators.ranking import keep_most_frequent, latest_per_key, rank_all, rank_range, top_k, top_per_group
 from crashworks.operators.repeats import split_repeats
-from crashworks.operators.salted_joins import lookup, salted_join
+from crashworks.operators.salted_joins import Salting, lookup, salted_join
 from crashworks.operators.spelling import usual_spellings
 from crashworks.operators.weighted_joins import collapse, unit_pairs, weighted_join
 from crashworks.session import temporary_settings
@@ -100,6 +100,13 @@ def test_salted_join_handles_keys_hot_on_either_or_both_sides(spark):
         assert busiest_share(joined) < 0.3
 
 
+def test_a_mildly_hot_key_gets_few_salts_on_a_large_cluster(spark):
+    mild = skewed(spark, 5_000, 5_000, 1, "a")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        [(_, salts)] = Salting.for_inner_join(mild, mild, ["key"]).left
+    assert 10 <= salts <= 40
+
+
 def test_salting_refuses_joins_that_it_would_get_wrong(spark):
     longs = spark.range(3)
     with pytest.raises(TypeError):
