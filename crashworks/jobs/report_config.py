@@ -24,7 +24,7 @@ class ReportConfig:
     titles: Mapping[int, str] = field(default_factory=dict)
     infer_schema: bool = False
     multi_line: bool = False
-    parallel_reports: int = 4
+    parallel_reports: int = 10
 
     def __post_init__(self) -> None:
         if not isinstance(self.files, Mapping) or not isinstance(self.titles, Mapping):

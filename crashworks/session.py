@@ -27,13 +27,18 @@ TUNING = {
 def create_session(app_name: str = "crashworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the resources come from ``spark-submit`` or ``settings``."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in TUNING.items():
-        if not chosen.contains(name):
+    one_machine = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for name, value in (TUNING | one_machine).items():
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

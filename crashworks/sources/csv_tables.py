@@ -1,6 +1,7 @@
 """Headed CSV extracts as typed tables."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from crashworks.functions.text import to_integer
 from crashworks.schemas import extract_schema
+from crashworks.session import run_concurrently
 from crashworks.storage.files import exists
 
 
@@ -34,17 +36,18 @@ def load_tables(
     column that holds digits only. ``multi_line`` allows line breaks inside quotes, at the price of
     reading each file in a single task.
     """
-    tables = {}
-    for table, file_name in files.items():
-        path = f"{root}/{file_name}"
+
+    def load(table: str) -> DataFrame:
+        path = f"{root}/{files[table]}"
         if not exists(spark, path):
             raise InputError(f"The file for table {table} is missing: {path}")
         # Without enforceSchema, files of one folder that disagree on their header fail the read.
         extract = spark.read.csv(
             path, header=True, escape='"', inferSchema=infer, multiLine=multi_line, enforceSchema=False
         )
-        tables[table] = _bind(extract, extract_schema(table), optional, path)
-    return tables
+        return _bind(extract, extract_schema(table), optional, path)
+
+    return dict(zip(files, run_concurrently(spark, [partial(load, table) for table in files])))
 
 
 def _bind(extract: DataFrame, schema: StructType, optional: Collection[str], path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from crashworks.session import is_local
 from crashworks.storage.files import locate
 from crashworks.storage.parquet import write_measured
 
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="crashworks-"))
     return context.getCheckpointDir()
