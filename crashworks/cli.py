@@ -46,8 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _reports(args: argparse.Namespace) -> None:
     """Run the ten analyses on CSV extracts and store a text report for each."""
-    config = ReportConfig.load(args.config)
-    ReportJob(create_session("crashworks reports"), config).run(resume=args.resume)
+    spark = create_session("crashworks reports")
+    ReportJob(spark, ReportConfig.load(spark, args.config)).run(resume=args.resume)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     reports = add(_reports)
-    reports.add_argument("--config", required=True, help="a YAML file such as conf/reports.yaml")
+    reports.add_argument("--config", required=True, help="path or URI of a YAML file such as conf/reports.yaml")
     reports.add_argument("--resume", action="store_true", help="keep the reports that a stopped run finished")
 
     add(_list)

@@ -1,4 +1,4 @@
-"""HyperLogLog sketches of distinct values, which can be stored and merged."""
+"""Sketches: summaries of bounded size that can be stored and merged."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,10 +7,16 @@ from crashworks.functions.labels import as_column
 
 # 2**15 registers: at most 32 KiB per sketch and a standard error of 0.6%.
 _REGISTER_BITS = 15
+_TASKS_PER_MERGE = 1_000
+
+
+def merge_group() -> Column:
+    """An extra grouping key for a first merge, so that no task has to merge the sketches of all others."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("merge_group")
 
 
 def distinct_sketch(column: Column | str) -> Column:
-    """Aggregate a group's non-null values into a sketch."""
+    """Aggregate a group's non-null values into a HyperLogLog sketch."""
     value = as_column(column)
     # The sketch would skip empty text, so it is given a hash of the value.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)

@@ -13,6 +13,7 @@ from crashworks.operators.repeats import split_repeats
 from crashworks.schemas import SCHEMAS, UNIT_KEY
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.loads import LoadedTables
+from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import new_folder
 
 
@@ -35,7 +36,7 @@ class CurrentUnits:
             return
         arrived = units.select(*SCHEMAS["units"].fieldNames())
         keyed = arrived.where(all_present(UNIT_KEY))
-        load.write("quarantine", arrived.where(~all_present(UNIT_KEY)))
+        load.write("quarantine", in_few_files(arrived.where(~all_present(UNIT_KEY))))
         if self._rewrite_is_due(keyed):
             everything = stack(self._tables.read_latest("snapshot"), self._patches(), keyed)
             settled, contested = split_repeats(everything, UNIT_KEY)

@@ -14,6 +14,7 @@ from crashworks.session import run_concurrently
 from crashworks.sources.deliveries import Delivery
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.loads import LoadedTables
+from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable, new_folder
 
 _ORIGIN = [SCHEMAS["extract_lines"]["file_name"], SCHEMAS["extract_lines"]["line_nbr"]]
@@ -43,8 +44,9 @@ class ExtractWarehouse:
             return 0
 
         load = self._tables.begin(uuid.uuid4().hex)
-        parts = {"quarantine": delivery.rejects(), **{table: delivery.records(table) for table in MAIN_TABLES}}
-        rejects, *records = run_concurrently(self._spark, [partial(load.write, *part) for part in parts.items()])
+        parts = {table: delivery.records(table) for table in MAIN_TABLES}
+        parts["quarantine"] = in_few_files(delivery.rejects())
+        *records, rejects = run_concurrently(self._spark, [partial(load.write, *part) for part in parts.items()])
         # The account is taken from what was stored, not from what was meant to be.
         outcomes = stack(
             delivery.headers.select("file_name", "accepted"),

@@ -2,11 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, field, fields
+from pathlib import Path
+from urllib.parse import urlparse
 
 import yaml
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 from crashworks.jobs.report_layouts import REPORTS
 from crashworks.schemas import MAIN_TABLES
+from crashworks.storage.files import read_bytes
 
 
 class ConfigError(ValueError):
@@ -41,12 +46,11 @@ class ReportConfig:
             raise ConfigError("parallel_reports must be a positive number")
 
     @classmethod
-    def load(cls, path: str) -> "ReportConfig":
-        """Read a YAML file on the machine that runs the application."""
+    def load(cls, spark: SparkSession, path: str) -> "ReportConfig":
+        """Read a YAML file. A plain path is on this machine; a URI may be on any file system of the cluster."""
         try:
-            with open(path, encoding="utf-8") as file:
-                settings = yaml.safe_load(file)
-        except (OSError, yaml.YAMLError) as error:
+            settings = yaml.safe_load(read_bytes(spark, path) if urlparse(path).scheme else Path(path).read_bytes())
+        except (OSError, Py4JJavaError, yaml.YAMLError) as error:
             raise ConfigError(f"Cannot read the configuration {path}: {error}") from error
         if not isinstance(settings, dict):
             raise ConfigError(f"{path} must hold a mapping of settings")

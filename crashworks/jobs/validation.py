@@ -10,6 +10,7 @@ from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
 from crashworks.storage.outputs import claim_output
+from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable
 
 
@@ -35,6 +36,6 @@ def validate_persons(spark: SparkSession, source: Source, *, output: str | None
     checked = check_persons(*read_tables(spark, source, "primary_person", "units"))
     clean = F.col("reasons") == ""
     checked.where(clean).drop("reasons").write.mode("overwrite").parquet(accepted)
-    checked.where(~clean).write.mode("overwrite").parquet(quarantined)
+    in_few_files(checked.where(~clean)).write.mode("overwrite").parquet(quarantined)
     quarantine = spark.read.schema(checked.schema).parquet(quarantined)
     return quarantine.select(*UNIT_KEY, "drvr_zip", "received_ts", "reasons")

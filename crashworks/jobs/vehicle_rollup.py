@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashworks.functions.labels import is_known
 from crashworks.functions.names import plate_state
-from crashworks.functions.sketches import distinct_estimate, distinct_sketch
+from crashworks.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from crashworks.functions.times import utc_month
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.outputs import claim_output
@@ -15,7 +15,13 @@ def monthly_vehicle_summaries(units: DataFrame) -> DataFrame:
     """Per known plate state and UTC month: the rows of known vehicles, and a sketch of those vehicles."""
     sightings = units.select(plate_state(), utc_month("crash_ts").alias("month"), "vin")
     usable = sightings.where(is_known("state") & is_known("vin") & F.col("month").isNotNull())
-    return usable.groupBy("state", "month").agg(F.count("*").alias("unit_rows"), distinct_sketch("vin").alias("sketch"))
+    return (
+        usable.select("*", merge_group())
+        .groupBy("state", "month", "merge_group")
+        .agg(F.count("*").alias("unit_rows"), distinct_sketch("vin").alias("sketch"))
+        .groupBy("state", "month")
+        .agg(F.sum("unit_rows").alias("unit_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def roll_up(summaries: DataFrame) -> DataFrame:

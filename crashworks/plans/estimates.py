@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches: one pass over the rows, and a shuffle that does not grow with them."""
+"""Estimates from fixed-size sketches: one pass over the rows, and only the sketches are shuffled."""
 
 import math
 
@@ -7,25 +7,25 @@ from pyspark.sql import functions as F
 
 from crashworks.functions.labels import if_known
 from crashworks.functions.names import plain
-from crashworks.functions.sketches import distinct_estimate, distinct_sketch
+from crashworks.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from crashworks.functions.text import tidy
 from crashworks.functions.times import micros_between, utc_month, whole_seconds
 from crashworks.sources.tables import Source, read_table
 
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2_000
-# Frequent-item sketches of all tasks are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
 
 
 def approx_distinct_by_make(spark: SparkSession, source: Source) -> DataFrame:
     """Every make's exact number of rows, and its distinct crashes and vehicles to about 1%."""
-    makes = read_table(spark, source, "units").groupBy(plain("make"))
-    return makes.agg(
+    units = read_table(spark, source, "units").select(plain("make"), "crash_id", "vin", merge_group())
+    sketches = units.groupBy("make", "merge_group").agg(
         F.count("*").alias("unit_rows"),
-        distinct_estimate(distinct_sketch("crash_id")).alias("crashes"),
-        distinct_estimate(distinct_sketch(if_known("vin"))).alias("vehicles"),
+        distinct_sketch("crash_id").alias("crashes"),
+        distinct_sketch(if_known("vin")).alias("vehicles"),
     )
+    estimates = [distinct_estimate(F.hll_union_agg(name)).alias(name) for name in ("crashes", "vehicles")]
+    return sketches.groupBy("make").agg(F.sum("unit_rows").alias("unit_rows"), *estimates)
 
 
 def approx_frequent_charges(spark: SparkSession, source: Source, *, min_share: float = 0.005) -> DataFrame:
@@ -39,8 +39,8 @@ def approx_frequent_charges(spark: SparkSession, source: Source, *, min_share: f
     tracked = F.lit(math.ceil(20 * 3.5 / min_share))
     charges = read_table(spark, source, "charges").where(F.trim("charge") != "")
     partial = (
-        charges.select(tidy("charge").alias("wording"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .groupBy("group")
+        charges.select(tidy("charge").alias("wording"), merge_group())
+        .groupBy("merge_group")
         .agg(_top_k("accumulate", F.col("wording"), tracked).alias("sketch"), F.count("*").alias("n"))
     )
     # Spark cannot combine zero sketches, which an ungrouped aggregate would ask of an empty partition.

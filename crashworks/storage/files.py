@@ -49,12 +49,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file that readers see whole or not at all. An existing file is never replaced."""
+    """Create a JSON file with ``publish_text``."""
+    publish_text(spark, path, json.dumps(content, indent=2))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. An existing file is never replaced."""
     file_system, target = locate(spark, path)
     _, draft = locate(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

@@ -16,6 +16,11 @@ def write_measured(content: DataFrame, path: str, mode: str = "errorifexists", *
     return observation.get
 
 
+def in_few_files(sparse: DataFrame) -> DataFrame:
+    """Gather rows picked from a large scan, which would otherwise be written as one tiny file per task."""
+    return sparse.hint("rebalance")
+
+
 def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
     """The rows of several Parquet folders, or an empty table if there are none."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

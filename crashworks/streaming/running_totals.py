@@ -16,6 +16,7 @@ from crashworks.plans.published import commonplace_units, non_female_counts
 from crashworks.schemas import CRASH_KEY, SCHEMAS
 from crashworks.sources.tables import Source, read_tables
 from crashworks.storage.loads import Load, LoadedTables
+from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable
 from crashworks.streaming.feeds import Feed, as_loads
 
@@ -110,7 +111,7 @@ class DailyUnits:
 
     def _add(self, units: DataFrame, load: Load) -> None:
         undated, timely = F.col("crash_ts").isNull(), ~self._late
-        load.write("set_aside", units.where(undated | self._late))
+        load.write("set_aside", in_few_files(units.where(undated | self._late)))
         days = units.where(~undated).groupBy(utc_date("crash_ts").alias("crash_date"))
         added = days.agg(
             F.count_if(self._late).alias("late_rows"),

@@ -130,13 +130,17 @@ def test_bad_input_fails_before_anything_is_written(spark, config):
         ({"output_path": ""}, "output_path"),
     ],
 )
-def test_bad_configuration_is_explained(tmp_path, change, complaint):
+def test_bad_configuration_is_explained(spark, tmp_path, change, complaint):
     file = tmp_path / "reports.yaml"
     file.write_text(yaml.safe_dump({"input_path": "in", "output_path": "out", "files": FILES, **change}))
     with pytest.raises(ConfigError, match=complaint):
-        ReportConfig.load(str(file))
+        ReportConfig.load(spark, str(file))
     assert main(["reports", "--config", str(file)]) == 2
 
 
-def test_the_example_configuration_loads():
-    assert ReportConfig.load(str(Path(__file__).parents[1] / "conf" / "reports.yaml")).semantics == "published"
+def test_the_example_configuration_loads_by_path_and_by_uri(spark):
+    example = Path(__file__).resolve().parents[1] / "conf" / "reports.yaml"
+    for location in (str(example), example.as_uri()):
+        assert ReportConfig.load(spark, location).semantics == "published"
+        with pytest.raises(ConfigError, match="Cannot read"):
+            ReportConfig.load(spark, f"{location}.absent")
