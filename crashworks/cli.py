@@ -18,7 +18,7 @@ from crashworks.session import create_session
 from crashworks.sources.csv_tables import InputError
 from crashworks.sources.tables import read_table, read_tables
 from crashworks.sources.text_lines import read_lines
-from crashworks.storage.outputs import OutputError, claim_output
+from crashworks.storage.outputs import OutputError, claim_output, replacing
 from crashworks.storage.scratch import ScratchTable, scratch_scope
 from crashworks.streaming.feeds import Feed
 from crashworks.streaming.running_totals import SpeedingMakes
@@ -69,7 +69,7 @@ def _query(args: argparse.Namespace) -> None:
         options.setdefault("output", args.output)
     spark = create_session(f"crashworks {args.name}")
     path = claim_output(spark, args.output, f"{args.name}.parquet")
-    query(spark, args.tables, **options).write.mode("overwrite").parquet(path)
+    replacing(query(spark, args.tables, **options), path).parquet(path)
     logger.info("Wrote %s", path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashworks.functions.times import utc_date
 from crashworks.plans.summaries import crash_records
 from crashworks.sources.tables import Source
-from crashworks.storage.outputs import claim_output
+from crashworks.storage.outputs import claim_output, replacing
 
 
 def crash_summary(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -15,6 +15,5 @@ def crash_summary(spark: SparkSession, source: Source, *, output: str | None = N
     month = F.coalesce(F.date_format(utc_date("first_crash_ts"), "yyyy-MM"), F.lit("undated"))
     crashes = crash_records(spark, source).withColumn("crash_month", month)
     # Rebalancing gives each month few large files, and still splits a month that is too big for one task.
-    writer = crashes.hint("rebalance", "crash_month").write.partitionBy("crash_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    replacing(crashes.hint("rebalance", "crash_month"), path).partitionBy("crash_month").parquet(path)
     return spark.read.schema(crashes.schema).parquet(path).drop("crash_month")

@@ -9,7 +9,7 @@ from crashworks.operators.aggregates import stack
 from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import Source, read_tables
-from crashworks.storage.outputs import claim_output
+from crashworks.storage.outputs import claim_output, replacing
 from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable
 
@@ -35,7 +35,7 @@ def validate_persons(spark: SparkSession, source: Source, *, output: str | None
     accepted, quarantined = (claim_output(spark, output, name) for name in ("persons_accepted", "persons_quarantined"))
     checked = check_persons(*read_tables(spark, source, "primary_person", "units"))
     clean = F.col("reasons") == ""
-    checked.where(clean).drop("reasons").write.mode("overwrite").parquet(accepted)
-    in_few_files(checked.where(~clean)).write.mode("overwrite").parquet(quarantined)
+    replacing(checked.where(clean).drop("reasons"), accepted).parquet(accepted)
+    replacing(in_few_files(checked.where(~clean)), quarantined).parquet(quarantined)
     quarantine = spark.read.schema(checked.schema).parquet(quarantined)
     return quarantine.select(*UNIT_KEY, "drvr_zip", "received_ts", "reasons")

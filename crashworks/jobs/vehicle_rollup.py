@@ -8,7 +8,7 @@ from crashworks.functions.names import plate_state
 from crashworks.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from crashworks.functions.times import utc_month
 from crashworks.sources.tables import Source, read_table
-from crashworks.storage.outputs import claim_output
+from crashworks.storage.outputs import claim_output, replacing
 
 
 def monthly_vehicle_summaries(units: DataFrame) -> DataFrame:
@@ -38,5 +38,5 @@ def approx_vehicle_rollup(spark: SparkSession, source: Source, *, output: str |
     """Replace the summaries in ``<output>/monthly_vehicles`` and answer every period from them alone."""
     path = claim_output(spark, output, "monthly_vehicles")
     summaries = monthly_vehicle_summaries(read_table(spark, source, "units"))
-    summaries.write.mode("overwrite").parquet(path)
+    replacing(summaries, path).parquet(path)
     return roll_up(spark.read.schema(summaries.schema).parquet(path))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crashworks.operators.aggregates import count_by
 from crashworks.storage.scratch import ScratchTable
 
-# The most key hashes that are broadcast, at eight bytes each.
-BROADCAST_KEYS = 4_000_000
+# The most key hashes that are broadcast: 16 MB of values, and about 100 MB as a hash table.
+BROADCAST_KEYS = 2_000_000
 
 
 def split_repeats(rows: DataFrame, keys: Sequence[str], limit: int = BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from crashworks.operators.aggregates import stack
 from crashworks.operators.ranking import ONE_TASK_ROWS
 from crashworks.session import shuffle_partitions
 from crashworks.sources.text_lines import read_lines
+from crashworks.storage.outputs import replacing
 from crashworks.storage.scratch import ScratchTable
 
 
@@ -35,13 +36,13 @@ def write_report(rows: DataFrame, path: str, title: str, template: str, order: S
     """Replace the report at ``path`` by the line ``<title>:`` and one line per row, in ``order``."""
     heading = rows.sparkSession.range(1, numPartitions=1).select(F.lit(f"{title}:").alias("_heading"))
     lines = stack(rows, heading).orderBy(F.col("_heading").isNull(), *order)
-    lines.select(F.coalesce("_heading", render(template))).write.mode("overwrite").text(path)
+    replacing(lines.select(F.coalesce("_heading", render(template))), path).text(path)
 
 
 def write_figure(row: DataFrame, path: str, title: str, template: str) -> None:
     """Replace the report at ``path`` by one line, ``<title>: <row>``, or just ``<title>:`` without a row."""
     line = row.agg(F.concat_ws(" ", F.lit(f"{title}:"), F.min(render(template))))
-    line.write.mode("overwrite").text(path)
+    replacing(line, path).text(path)
 
 
 def write_report_set(
@@ -69,7 +70,7 @@ def write_report_set(
         else:
             lines = lines.orderBy(*line_order)
         text = lines.select("report", F.coalesce("_heading", render(template)).alias("line"))
-        text.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report").text(path)
+        replacing(text, path).partitionBy("report").text(path)
         index.write.parquet(f"{path}/_index/subjects")
 
 

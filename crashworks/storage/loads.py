@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crashworks.storage.ledger import Ledger
+from crashworks.storage.outputs import claim_output
 from crashworks.storage.parquet import read_folders, write_measured
 
 
@@ -47,6 +48,11 @@ class LoadedTables:
         """The folder of one load's part of a table."""
         return f"{self._folder}/{table}/load={number}"
 
+    def claim(self, table: str, number: int) -> str:
+        """The same folder for writing, after making sure that the table is not someone else's."""
+        claim_output(self._spark, self._folder, table)
+        return self.path(table, number)
+
 
 class Load:
     """A load in progress. Nothing that it writes is visible to readers before ``commit``."""
@@ -59,7 +65,7 @@ class Load:
 
     def write(self, table: str, content: DataFrame) -> DataFrame:
         """Store this load's part of ``table`` and return it as read back, for use in further steps."""
-        path = self._tables.path(table, self.number)
+        path = self._tables.claim(table, self.number)
         self.rows[table] = write_measured(content, path, mode="overwrite")["rows"]
         return read_folders(content.sparkSession, content.schema, [path])
 

@@ -1,6 +1,8 @@
 """Places for results that a rerun replaces."""
 
-from pyspark.sql import SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crashworks.storage.files import exists, publish_json
 from crashworks.storage.scratch import new_folder
@@ -24,3 +26,10 @@ def claim_output(spark: SparkSession, folder: str | None, name: str) -> str:
             raise OutputError(f"{path} exists and is not an earlier result. Choose another output folder.")
         publish_json(spark, marker, {"application": spark.sparkContext.applicationId})
     return path
+
+
+def replacing(content: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all of an earlier result at ``path``, after making sure that it is one."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    claim_output(content.sparkSession, folder or ".", name)
+    return content.write.mode("overwrite").option("partitionOverwriteMode", "static")
