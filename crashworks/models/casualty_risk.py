@@ -3,7 +3,8 @@
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,36 +25,36 @@ def risk_examples(units: DataFrame, persons: DataFrame) -> DataFrame:
     return joined.select(*UNIT_KEY, "first_received_ts", "casualty", *CATEGORIES)
 
 
-def fit_risk_model(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression.
+def train_risk_model(examples: DataFrame, output: str | None = None) -> str:
+    """Fit a logistic regression, store it as ``<output>/casualty_risk_model`` and return that path.
 
     All features are categories, so equal examples are merged into weighted ones and the solver's
     passes do not grow with the table. One featureless example of each outcome acts as a prior, which
     keeps the fit finite when an outcome has not been seen.
     """
+    path = claim_output(examples.sparkSession, output, "casualty_risk_model")
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") == 1).alias("casualty"), F.lit(1).alias("weight")
     )
     weighted = stack(count_by(examples, "casualty", *CATEGORIES, name="weight"), prior)
     with ScratchTable(weighted, "risk-training") as stored:
         training = stored.frame.select(tags(CATEGORIES), F.col("casualty").cast("double").alias("label"), "weight")
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-3)
-        return linear_pipeline([], learner).fit(training)
+        learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
+        linear_pipeline([], learner).fit(training).write().overwrite().save(path)
+    return path
 
 
-def score_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each example's key, its outcome and the ``risk`` that the model gives it."""
-    scored = model.transform(examples.select(*UNIT_KEY, "casualty", tags(CATEGORIES)))
-    return scored.select(*UNIT_KEY, "casualty", F.col("prediction").alias("risk"))
+def score_risk(model_path: str, examples: DataFrame) -> DataFrame:
+    """Each example's key, its outcome and the ``risk`` that the stored model gives it."""
+    scored = PipelineModel.load(model_path).transform(examples.select(*UNIT_KEY, "casualty", tags(CATEGORIES)))
+    return scored.select(*UNIT_KEY, "casualty", vector_to_array("probability")[1].alias("risk"))
 
 
 def casualty_risk_model(
     spark: SparkSession, source: Source, *, output: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Train on units received before ``split``, store the model, and score the later units with the stored model."""
-    path = claim_output(spark, output, "casualty_risk_model")
     units, persons = read_tables(spark, source, "units", "primary_person")
     examples = ScratchTable(risk_examples(units, persons), "risk-examples").frame
     earlier = F.col("first_received_ts") < split
-    fit_risk_model(examples.where(earlier)).write().overwrite().save(path)
-    return score_risk(PipelineModel.load(path), examples.where(~earlier))
+    return score_risk(train_risk_model(examples.where(earlier), output), examples.where(~earlier))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashworks.models.casualty_risk import casualty_risk_model
+from crashworks.models.casualty_risk import casualty_risk_model, risk_examples, score_risk, train_risk_model
 from crashworks.models.charge_groups import charge_wording_groups
 from crashworks.models.damage_levels import damage_level_model
 from crashworks.models.features import DEFAULT_SPLIT
@@ -120,6 +120,16 @@ def test_risk_model_is_accurate_and_blind_to_held_out_outcomes(spark, larger_tab
     assert list(rescored.risk) == pytest.approx(list(scored.risk), abs=1e-6)
 
 
+def test_risk_model_is_stable_when_every_example_is_frequent(spark, larger_tables):
+    examples = risk_examples(*read_tables(spark, larger_tables, "units", "primary_person"))
+    copies = examples.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300))))
+    once, often = (
+        np.array([risk for *_, risk in rows(score_risk(train_risk_model(training), examples))])
+        for training in (examples, copies)
+    )
+    assert np.abs(once - often).mean() < 0.005
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_risk_model_scores_every_held_out_unit(spark, request, tables):
     folder = request.getfixturevalue(tables)
