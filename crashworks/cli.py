@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 import yaml
@@ -52,8 +53,8 @@ def _reports(args: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """Show the queries that can be run."""
-    for name, query in batch_queries().items():
-        print(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}")
+    entries = [f"{name}\n    {inspect.getdoc(query).splitlines()[0]}\n" for name, query in batch_queries().items()]
+    sys.stdout.write("".join(sorted(entries)))
 
 
 def _query(args: argparse.Namespace) -> None:
