@@ -29,11 +29,12 @@ _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
     base_failed boolean, kept boolean, log_ratio double"""
 
 
-def fit_log_ratios(corpus: DataFrame, trusted: Column, *, text: str = "text", bucket_bits: int = 16) -> np.ndarray:
+def fit_log_ratios(corpus: DataFrame, trusted: Column, *, text: str = "text", bucket_bits: int = 13) -> np.ndarray:
     """The log of each bucket's probability in the ``trusted`` rows over that in the whole corpus.
 
     Both multinomials are counted in one pass over all rows, repeats included; a null condition is false.
     The trusted one is smoothed towards the raw one, so without trusted rows every ratio is zero.
+    With many more buckets a small trusted set is learnt by heart, and other good text scores low.
     """
     width = 1 << bucket_bits
     group = F.when(trusted, "trusted").otherwise("other")
