@@ -67,6 +67,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[first_of_run(ordered)]
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all input bits."""
     mixed = (values ^ (values >> 30)) * _MIXERS[0]

@@ -45,17 +45,25 @@ def map_batches(
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
-    def typed(values: Any, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in task(batches):
-            yield pa.record_batch([typed(result[field.name], field.type) for field in arrow_schema], arrow_schema)
+            yield _record_batch(result, arrow_schema)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
 
+def map_groups(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Run a task on each whole group. The caller bounds the size of the groups."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(_record_batch(task(pa.concat_batches(group.to_batches())), arrow_schema))
+
+    return rows.groupBy(*keys).applyInArrow(run, fields)
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices whose ``sizes`` add up to ``limit`` at most. A larger row is a slice of its own."""
     offsets, start = offsets_of(sizes), 0
@@ -136,3 +144,10 @@ def count_features(
     for name, block, counters in summed.collect():
         result[name][block] = np.frombuffer(counters, np.int64)
     return {name: result[name].ravel()[:width] for name in sorted(result)}
+
+
+def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    def typed(values: Any, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+    return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
