@@ -1,13 +1,15 @@
 """Attaching labels to documents, and drawing bounded training samples."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashworks.llm.tasks import column
+from crashworks.llm.tasks import Columns, column
 from crashworks.operators.salted_joins import lookup
 
 # An id and a label take some 50 bytes in a broadcast hash table.
 BROADCAST_LABELS = 1_000_000
+SCORES = "score double, predicted int"
 
 
 def binary_labels(labels: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
@@ -37,3 +39,8 @@ def with_labels(docs: DataFrame, labels: DataFrame, text: str = "text", how: str
     if labels.count() <= BROADCAST_LABELS:
         return texts.join(F.broadcast(labels), "doc_id", how)
     return lookup(texts, labels, ["doc_id"], how)
+
+
+def scores_with_verdicts(probabilities: np.ndarray) -> Columns:
+    """The columns ``SCORES`` of a binary classifier."""
+    return {"score": probabilities, "predicted": (probabilities >= 0.5).astype(np.int32)}
