@@ -5,12 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashworks.llm.decontamination import find_contamination
 from crashworks.llm.labels import binary_labels, with_labels
+from crashworks.llm.language_id import fit_language_model, identify_languages
 from crashworks.llm.packing import decompose, number_sequences
+from crashworks.llm.quality_classifier import fit_quality_model, score_quality
 from crashworks.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from crashworks.llm.simhash import near_duplicate_groups
+from crashworks.llm.suffix_dedup import remove_repeats
 from crashworks.llm.tables import read_table
+from crashworks.llm.toxicity import fit_toxicity_model, score_toxicity
 from crashworks.llm.url_filter import ALLOW, BLOCK, filter_urls
+from crashworks.llm.warc import normalise_archives, read_records, resolve_revisits, write_pages
+from crashworks.llm.warc_files import BrokenArchive
 from crashworks.sources.tables import Source
+from crashworks.storage.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 # The crawl's rules, as host, path and verdict.
@@ -42,6 +51,69 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return filter_urls(read_table(spark, source, "pages"), rules.toDF("host", "path", "verdict"))
 
 
-def in_fold(folds: int, fold: int) -> Column:
+def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's fingerprint, and the smallest id in its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, source, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what remains."""
+    cut = remove_repeats(read_table(spark, source, "documents"))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Archive all pages below ``output``, and list each page's record as it is read back from the indexed files."""
+    folder = output or new_folder(spark, "warc")
+    write_pages(read_table(spark, source, "pages"), f"{folder}/streams")
+    if damaged := normalise_archives(spark, f"{folder}/streams", f"{folder}/indexed").dropna(subset="error").first():
+        raise BrokenArchive(f"{damaged.source}: {damaged.error}")
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = read_records(spark, f"{folder}/indexed").withColumns(measures)
+    measured = records.select("page_id", "record_type", "record_id", "original_id", *measures)
+    return resolve_revisits(measured, list(measures)).select("page_id", *measures, "record_type", "refers_to")
+
+
+def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """How many words of every document belong to benchmark passages, and a digest of the items concerned."""
+    found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's quality score. The labels of a third of the documents are held out."""
+    docs, labels = _with_held_out(spark, source, "quality", _in_fold(3, 1))
+    return score_quality(docs, fit_quality_model(docs, labels), keep=["doc_id", "held_out"])
+
+
+def languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's language. A quarter of the documents are held out."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang", _in_fold(4, 2).alias("held_out"))
+    labelled = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))), keep=["doc_id", "held_out"])
+    return labelled.withColumn("n_spans", F.size("spans").cast("long")).drop("spans")
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's toxicity score. The labels of a fifth of the documents are held out."""
+    docs, labels = _with_held_out(spark, source, "toxic", _in_fold(5, 0))
+    return score_toxicity(docs, fit_toxicity_model(docs, labels), keep=["doc_id", "held_out"])
+
+
+def _with_held_out(spark: SparkSession, source: Source, label: str, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    """All documents with the flag ``held_out``, and the labels of the others."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return docs, binary_labels(read_table(spark, source, "labels").where(~held_out), label)
+
+
+def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of the row's ``doc_id`` puts it into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

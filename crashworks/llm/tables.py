@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashworks.sources.tables import Source
 
-COLUMNS = {
-    "documents": {"doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long"},
-    "labels": {"doc_id": "long", "quality": "int", "toxic": "int"},
-    "pages": {"page_id": "long", "url": "string", "html": "string"},
-    "benchmark": {"item_id": "long", "text": "string"},
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
