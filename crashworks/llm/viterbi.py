@@ -30,7 +30,7 @@ def best_states(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> np.ndar
 def _forward(scores: np.ndarray, opens: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
     """Whether the best path into each state and step enters the state there, and each step's leading state.
 
-    No state trails the leader by more than the penalty, so the past is soon forgotten. Short blocks of steps are
+    Any state can catch up with the leader for the penalty, so the past is soon forgotten. Short blocks of steps are
     therefore run side by side, and a block is run again until it starts from what its predecessor ends with.
     The result is exact, and one very long sequence takes no more calls than many short ones.
     """
@@ -44,12 +44,12 @@ def _forward(scores: np.ndarray, opens: np.ndarray, penalty: int) -> tuple[np.nd
     while len(stale):
         lag, gain, continues = lags[:, :, stale].copy(), gains[:, :, stale].copy(), ~opens[:, stale]
         for step in range(_BLOCK_STEPS):
-            totals = gain[step] - lag[step] * continues[step]
-            np.minimum(totals.max(axis=0) - totals, penalty, out=lag[step + 1])
+            totals = gain[step] - np.minimum(lag[step], penalty) * continues[step]
+            lag[step + 1] = totals.max(axis=0) - totals
         lags[:, :, stale] = lag
         following = stale[stale < blocks - 1] + 1
         stale = following[(lags[0][:, following] != lags[-1][:, following - 1]).any(axis=0)]
         lags[0][:, stale] = lags[-1][:, stale - 1]
 
-    entered = ((lags[:-1] == penalty) | opens[:, None]).transpose(1, 2, 0).reshape(states, -1)
+    entered = ((lags[:-1] >= penalty) | opens[:, None]).transpose(1, 2, 0).reshape(states, -1)
     return entered[:, :steps], lags[1:].argmin(axis=1).T.ravel()[:steps]
