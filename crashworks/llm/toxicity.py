@@ -1,8 +1,8 @@
 """A toxicity classifier: a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic loss. The ratios are counted
-over all labelled documents. They shrink towards zero by their own standard error, so n-grams that are frequent in
-one class by chance drop out and the feature vectors stay sparse.
+over all labelled documents. One that is small beside its own standard error counts as zero, so n-grams that lean
+to a class by chance do not mislead the fit, and the feature vectors stay sparse.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,20 +46,20 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    shrinkage: float = 2.5,
-    regularisation: float = 1e-3,
+    significance: float = 2.5,
+    regularisation: float = 1e-5,
     text: str = "text",
 ) -> ToxicityModel:
     """Fit the model to the documents that have ``binary_labels``.
 
-    The ratios cover every labelled row, repeats included, and each loses ``shrinkage`` standard errors.
+    The ratios cover every labelled row, repeats included, and count from ``significance`` standard errors on.
     The coefficients are fitted on the cluster to at most ``max_rows`` labelled ids, chosen by their hash.
     A null text is empty. If there are not two classes to tell apart, every text gets the same score.
     """
     spelling = unicode_alphabet().lower.copy()
     spelling[list(map(ord, _STAND_INS))] = list(map(ord, _STAND_INS))
     counts = count_features(with_labels(docs, labels, text), partial(_present, spelling), _BUCKETS, "text", F.col("label"))
-    ratios = log_count_ratios(*(counts.get(label, np.zeros(_BUCKETS)) for label in "10"), shrinkage)
+    ratios = log_count_ratios(*(counts.get(label, np.zeros(_BUCKETS)) for label in "10"), significance)
     informative = np.flatnonzero(ratios)
 
     sample = with_labels(docs, sample_labels(labels, max_rows), text).select("label", utf8("text"))
@@ -92,7 +92,7 @@ def score_toxicity(
     return map_texts(docs, score, SCORES, text, keep)
 
 
-def log_count_ratios(positive: np.ndarray, negative: np.ndarray, shrinkage: float) -> np.ndarray:
+def log_count_ratios(positive: np.ndarray, negative: np.ndarray, significance: float) -> np.ndarray:
     """The log of each feature's share of the positive counts over its share of the negative ones.
 
     One pseudo-count per class is divided in proportion to the classes' sizes, so an unseen feature gets zero.
@@ -102,7 +102,7 @@ def log_count_ratios(positive: np.ndarray, negative: np.ndarray, shrinkage: floa
     share = float(positive.sum() / (positive.sum() + negative.sum()))
     positive, negative = positive.astype(np.float32) + 2 * share, negative.astype(np.float32) + 2 * (1 - share)
     ratios = np.log(positive / negative * ((1 - share) / share))
-    return np.sign(ratios) * np.maximum(np.abs(ratios) - shrinkage * np.sqrt(1 / positive + 1 / negative), 0)
+    return ratios * (np.abs(ratios) > significance * np.sqrt(1 / positive + 1 / negative))
 
 
 def _ngrams(spelling: np.ndarray, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
