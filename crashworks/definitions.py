@@ -12,5 +12,7 @@ from importlib import resources
 def defining_sql(query: Callable, name: str | None = None) -> str | None:
     """The SQL beside a query function or job class, or None if its result has no exact statement."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
