@@ -1,8 +1,10 @@
 """Small metadata files on any file system that the cluster's Hadoop configuration knows."""
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +28,15 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
 
 
-def version_stamp(spark: SparkSession, path: str) -> list[int]:
-    """Figures that change when a file or folder is delivered anew: files, bytes and modification time."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, location = locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return [content.getFileCount(), content.getLength(), file_system.getFileStatus(location).getModificationTime()]
+    return file_system.getContentSummary(location).getLength()
+
+
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file whose ``_metadata.file_path`` is ``uri``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:

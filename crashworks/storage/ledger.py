@@ -6,9 +6,15 @@ from pyspark.sql import SparkSession
 
 from crashworks.storage.files import publish_json, read_json
 
+# Each full run of this many entries is repeated in one summary file.
+SUMMARY_SPANS = (4_096, 64)
+
 
 class Ledger:
-    """An append-only list of JSON entries in ``folder``, for one writer at a time."""
+    """An append-only list of JSON entries in ``folder``, for one writer at a time.
+
+    Thanks to the summaries, a start reads some 150 files even after a hundred thousand entries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -17,15 +23,33 @@ class Ledger:
 
     def entries(self) -> list[dict[str, Any]]:
         """Every entry, oldest first. Each has a ``number``, counted from 1."""
-        while entry := read_json(self._spark, self._path(len(self._entries) + 1)):
-            self._entries.append(entry)
+        while following := self._following(len(self._entries)):
+            self._entries += following
         return list(self._entries)
 
     def record(self, number: int, **fields: Any) -> dict[str, Any]:
         """Add the entry ``number``. This fails if another writer has taken that number meanwhile."""
         entry = {"number": number, **fields}
         publish_json(self._spark, self._path(number), entry)
+        for span in self.spans_ending_at(number):
+            publish_json(self._spark, self._summary_path(number, span), self.entries()[number - span : number])
         return entry
 
+    @staticmethod
+    def spans_ending_at(number: int) -> list[int]:
+        """The lengths of the full runs that end with this entry, longest first."""
+        return [span for span in SUMMARY_SPANS if number % span == 0]
+
+    def _following(self, number: int) -> list[dict[str, Any]]:
+        """As many entries after ``number`` as one file gives. A summary that a stop left unwritten is not missed."""
+        for span in self.spans_ending_at(number):
+            if summary := read_json(self._spark, self._summary_path(number + span, span)):
+                return summary
+        entry = read_json(self._spark, self._path(number + 1))
+        return [entry] if entry else []
+
+    def _summary_path(self, last: int, span: int) -> str:
+        return f"{self._folder}/summaries/{last - span + 1:010d}-{last:010d}.json"
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

@@ -1,13 +1,16 @@
 """Tables that grow load by load, each load taking effect exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crashworks.storage.ledger import Ledger
 from crashworks.storage.outputs import claim_output
-from crashworks.storage.parquet import read_folders, write_measured
+from crashworks.storage.parquet import in_few_files, read_folders, write_measured
+
+# Loads with more rows than this on average fill their files, and gain nothing from being merged.
+_SMALL_LOAD_ROWS = 1_000_000
 
 
 class LoadedTables:
@@ -16,12 +19,22 @@ class LoadedTables:
     A load writes its folders and then commits by adding one ledger entry. Reads see committed loads
     only, so a stop leaves the earlier state readable, and the next load takes over the unfinished
     one's number and folders. Committed folders are never changed.
+
+    ``growing`` names the tables that are read across all loads, each with the columns to keep it sorted
+    by. Runs of their small loads are merged into ``<table>/loads=<first>-<last>``, which reads then prefer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType | str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, StructType | str],
+        growing: Mapping[str, Sequence[str]] | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._schemas = schemas
+        self._growing = growing or {}
         self.ledger = Ledger(spark, f"{folder}/_loads")
 
     def begin(self, load_id: str) -> "Load | None":
@@ -37,8 +50,7 @@ class LoadedTables:
 
     def read(self, table: str, after: int = 0) -> DataFrame:
         """What the committed loads with a number above ``after`` wrote to ``table``."""
-        paths = [self.path(table, number) for number, rows in self.sizes(table).items() if rows and number > after]
-        return read_folders(self._spark, self._schemas[table], paths)
+        return read_folders(self._spark, self._schemas[table], self._folders(table, after))
 
     def read_latest(self, table: str) -> DataFrame:
         """What the last load that wrote to ``table`` put there."""
@@ -53,6 +65,37 @@ class LoadedTables:
         claim_output(self._spark, self._folder, table)
         return self.path(table, number)
 
+    def merge_run(self, load: "Load") -> dict[str, int]:
+        """If ``load`` completes a run of loads, merge the run. Returns its length for each table that was merged."""
+        span, merged = max(self.ledger.spans_ending_at(load.number), default=0), {}
+        for table, order in self._growing.items() if span else ():
+            after, own = load.number - span, load.rows.get(table, 0)
+            rows = own + sum(count for number, count in self.sizes(table).items() if number > after)
+            if 0 < rows <= span * _SMALL_LOAD_ROWS:
+                folders = self._folders(table, after) + ([self.path(table, load.number)] if own else [])
+                run = in_few_files(read_folders(self._spark, self._schemas[table], folders))
+                ordered = run.sortWithinPartitions(*order) if order else run
+                ordered.write.mode("overwrite").parquet(self._run_path(table, load.number, span))
+                merged[table] = span
+        return merged
+
+    def _folders(self, table: str, after: int) -> list[str]:
+        entries, folders = self.ledger.entries(), []
+        number = len(entries)
+        while number > max(after, 0):
+            entry = entries[number - 1]
+            span = entry.get("merged", {}).get(table)
+            if span and number - span >= after:
+                folders.append(self._run_path(table, number, span))
+                number -= span
+            else:
+                folders += [self.path(table, number)] if entry["rows"].get(table) else []
+                number -= 1
+        return folders
+
+    def _run_path(self, table: str, last: int, span: int) -> str:
+        return f"{self._folder}/{table}/loads={last - span + 1}-{last}"
+
 
 class Load:
     """A load in progress. Nothing that it writes is visible to readers before ``commit``."""
@@ -71,4 +114,5 @@ class Load:
 
     def commit(self) -> None:
         """Make all parts visible at once."""
-        self._tables.ledger.record(self.number, load_id=self._load_id, rows=self.rows)
+        merged = self._tables.merge_run(self)
+        self._tables.ledger.record(self.number, load_id=self._load_id, rows=self.rows, merged=merged)

@@ -50,15 +50,18 @@ class ScratchTable:
     """Rows computed once and written to a new folder.
 
     ``frame`` reads them back and ``rows`` is their number. Further aggregates given as keywords are
-    computed during the write and are found in ``metrics``.
+    computed during the write and are found in ``metrics``. A table that is not discarded earlier
+    is removed when the application ends.
     """
 
     def __init__(self, content: DataFrame, label: str, **metrics: Column):
         self._spark = content.sparkSession
         self._path = new_folder(self._spark, label)
+        self._file_system, self._location = locate(self._spark, self._path)
         if _open_scopes:
             _open_scopes[-1].callback(self.discard)
         self.metrics = write_measured(content, self._path, **metrics)
+        self._file_system.deleteOnExit(self._location)
         self.rows: int = self.metrics["rows"]
         self.frame = self._spark.read.schema(content.schema).parquet(self._path)
 
@@ -70,8 +73,8 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Remove the folder that this object wrote. Plans over ``frame`` cannot run afterwards."""
-        file_system, location = locate(self._spark, self._path)
-        file_system.delete(location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
     def __enter__(self) -> "ScratchTable":
         return self

@@ -26,7 +26,7 @@ class MaleFatalityAlerts:
         self._spark = spark
         self._output = output
         self._deaths_above = deaths_above
-        self._tables = LoadedTables(spark, output, {"alerts": _ALERTS})
+        self._tables = LoadedTables(spark, output, {"alerts": _ALERTS}, growing={"alerts": []})
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``primary_person``, which has to arrive in ``received_ts`` order."""

@@ -91,6 +91,22 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(result):
+    """The plan as it ran, after adaptive changes and with reused exchanges shown once."""
+    result.collect()
+    return executed_plan(result).partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(spark, action):
+    """How many rows the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action):
+    """How many rows the jobs of ``action`` shuffle."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
 @contextmanager
 def stopped_before_commit():
     """Make the load inside the block fail at the worst moment: with its data written but not committed."""
@@ -98,6 +114,14 @@ def stopped_before_commit():
         yield
 
 
+def _stages_of(spark, action):
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    return map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+
+
 def _columns(table):
     return [(field.name, "time" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
