@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _NEXT_FIELD_CONTENT = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 
 
@@ -18,6 +19,16 @@ def is_well_formed(line: Column) -> Column:
     return unremarkable | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """The line is a record up to a quoted field that it does not close."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """The line can be the rest of a record whose quoted field began on an earlier line."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z')
+
+
 def raw_fields(line: Column) -> Column:
     """The fields of a well-formed line, without their outer quotes but with inner ones still doubled."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD_CONTENT), 1)

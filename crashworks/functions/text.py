@@ -13,3 +13,11 @@ def tidy(text: Column | str) -> Column:
 def to_integer(text: Column, data_type: DataType | str) -> Column:
     """ASCII digits, optionally after a minus, as a number. Anything else, or out of range, gives null."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))
+
+
+def to_whole_number(text: Column, data_type: DataType | str) -> Column:
+    """Like ``to_integer``, but also a whole number as exports write a float: ``3.0`` or ``1.25E7``."""
+    exact = text.try_cast("decimal(38, 18)")
+    plain, scientific = text.rlike(r"\A-?[0-9]+(\.0*)?\z"), text.rlike(r"\A-?[0-9](\.[0-9]{1,18})?[eE]\+?[0-9]{1,2}\z")
+    whole = F.when(plain, F.substring_index(text, ".", 1).try_cast(data_type))
+    return whole.when(scientific & (exact % 1 == 0), exact.try_cast(data_type))

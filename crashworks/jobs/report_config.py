@@ -28,7 +28,8 @@ class ReportConfig:
     semantics: str = "published"
     titles: Mapping[int, str] = field(default_factory=dict)
     infer_schema: bool = False
-    multi_line: bool = False
+    multi_line: bool | None = None
+    max_defects: int | None = None
     parallel_reports: int = 10
 
     def __post_init__(self) -> None:
@@ -42,6 +43,8 @@ class ReportConfig:
             raise ConfigError(f"semantics must be one of {', '.join(REPORTS)}, not {self.semantics!r}")
         if strange := [number for number in self.titles if number not in range(1, 11)]:
             raise ConfigError(f"titles are given by report number, 1 to 10, not by {strange[0]!r}")
+        if self.max_defects is not None and (not isinstance(self.max_defects, int) or self.max_defects < 0):
+            raise ConfigError("max_defects must be a number from 0, or empty for no limit")
         if not isinstance(self.parallel_reports, int) or self.parallel_reports < 1:
             raise ConfigError("parallel_reports must be a positive number")
 

@@ -14,11 +14,10 @@ from crashworks.jobs.report_layouts import REPORTS
 from crashworks.schemas import MAIN_TABLES
 from crashworks.session import run_concurrently
 from crashworks.sinks.text_reports import read_reports
-from crashworks.sources.csv_tables import load_tables
-from crashworks.storage.files import file_sizes, publish_json, read_bytes, read_json, version_stamp
+from crashworks.sources.csv_tables import Extract, InputError, open_extracts
+from crashworks.storage.files import file_sizes, publish_json, read_bytes, read_json
 from crashworks.storage.ledger import Ledger
 from crashworks.storage.outputs import claim_output
-from crashworks.storage.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +46,8 @@ class ReportJob:
         With ``resume``, reports that the latest run finished are left untouched, provided that the
         settings and the input files are still the same.
         """
-        extracts = self._read_extracts()
-        starts, basis = self._starts.entries(), self._basis()
+        extracts = self._open_extracts()
+        starts, basis = self._starts.entries(), self._basis(extracts)
         attempt = len(starts) + 1
         continuing = resume and bool(starts) and starts[-1]["basis"] == basis
         first_attempt = starts[-1]["first_attempt"] if continuing else attempt
@@ -58,16 +57,13 @@ class ReportJob:
             logger.info("All reports are finished already.")
             return []
 
-        for number in pending:
-            claim_output(self._spark, self._config.output_path, _FOLDER.format(number))
-        self._starts.record(attempt, first_attempt=first_attempt, basis=basis)
-        logger.info("Start %d writes the reports %s.", attempt, pending)
         with ExitStack() as cleanup:
-            # CSV is parsed once. The analyses then scan only the columns they need from Parquet.
-            def stage(table: str) -> DataFrame:
-                return cleanup.enter_context(ScratchTable(extracts[table], table)).frame
-
-            tables = dict(zip(extracts, run_concurrently(self._spark, [partial(stage, table) for table in extracts])))
+            staging = [partial(self._stage, table, extract, cleanup) for table, extract in extracts.items()]
+            tables = dict(zip(extracts, run_concurrently(self._spark, staging)))
+            for number in pending:
+                claim_output(self._spark, self._config.output_path, _FOLDER.format(number))
+            self._starts.record(attempt, first_attempt=first_attempt, basis=basis)
+            logger.info("Start %d writes the reports %s.", attempt, pending)
             steps = [partial(self.store_report, number, tables, attempt) for number in pending]
             run_concurrently(self._spark, steps, self._config.parallel_reports)
         return pending
@@ -101,9 +97,19 @@ class ReportJob:
             report.alias("report"), "line_nbr", "line_text", F.element_at(attempts, report).alias("attempt")
         )
 
-    def _read_extracts(self) -> dict[str, DataFrame]:
+    def _stage(self, table: str, extract: Extract, cleanup: ExitStack) -> DataFrame:
+        """Parse an extract once, so that the analyses scan only their columns, and account for its defects."""
+        stored, records, defects = extract.stage()
+        cleanup.enter_context(stored)
+        account = f"Read {stored.rows} lines of {table}: " + ", ".join(f"{n} {kind}" for kind, n in defects.items())
+        logger.log(logging.WARNING if any(defects.values()) else logging.INFO, "%s", account)
+        if self._config.max_defects is not None and sum(defects.values()) > self._config.max_defects:
+            raise InputError(f"{account}. max_defects allows {self._config.max_defects}.")
+        return records
+
+    def _open_extracts(self) -> dict[str, Extract]:
         config = self._config
-        return load_tables(
+        return open_extracts(
             self._spark,
             config.input_path,
             {table: config.files[table] for table in MAIN_TABLES},
@@ -112,16 +118,15 @@ class ReportJob:
             optional=["unit_nbr"] if config.semantics == "published" else [],
         )
 
-    def _basis(self) -> dict[str, Any]:
+    def _basis(self, extracts: Mapping[str, Extract]) -> dict[str, Any]:
         """Everything that the content of the reports depends on."""
         config = self._config
-        inputs = [f"{config.input_path}/{config.files[table]}" for table in MAIN_TABLES]
         return {
             "semantics": config.semantics,
             "titles": [self._title(number) for number in self._reports],
             "infer_schema": config.infer_schema,
             "multi_line": config.multi_line,
-            "inputs": {path: version_stamp(self._spark, path) for path in inputs},
+            "inputs": {table: extract.version for table, extract in extracts.items()},
         }
 
     def _title(self, number: int) -> str:

@@ -1,63 +1,143 @@
 """Headed CSV extracts as typed tables."""
 
-from collections.abc import Collection, Mapping
+import csv
+import hashlib
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
-from crashworks.functions.text import to_integer
+from crashworks.functions.csv_fields import ends_inside_quotes, starts_inside_quotes
+from crashworks.functions.text import to_whole_number
+from crashworks.operators.aggregates import stack
 from crashworks.schemas import extract_schema
 from crashworks.session import run_concurrently
-from crashworks.storage.files import exists
+from crashworks.storage.files import exists, literal_path
+from crashworks.storage.scratch import ScratchTable
+
+MALFORMED_LINES, UNCLOSED_QUOTES = "malformed lines", "unclosed quotes"
+
+_MALFORMED = "_malformed"
 
 
 class InputError(ValueError):
-    """An input file is missing or lacks a column."""
-
-
-def load_tables(
-    spark: SparkSession,
-    root: str,
-    files: Mapping[str, str],
-    *,
-    infer: bool = False,
-    multi_line: bool = False,
-    optional: Collection[str] = (),
-) -> dict[str, DataFrame]:
-    """Read the extracts under ``root``. ``files`` maps table names to a file or a folder of files.
-
-    Columns are bound by name, in any case and order; extra ones are dropped, and only those in
-    ``optional`` may be absent. Text stays as written, ``NA`` and leading zeros included. An empty
-    field is null, and so is a number that cannot be read.
-
-    ``infer`` lets Spark guess the types first, which costs a pass and strips the zeros from a ZIP
-    column that holds digits only. ``multi_line`` allows line breaks inside quotes, at the price of
-    reading each file in a single task.
+    """An input file is missing, lacks a column or is too damaged to use."""
+
+
+def load_tables(spark: SparkSession, root: str, files: Mapping[str, str], **options) -> dict[str, DataFrame]:
+    """The records of each extract under ``root``. ``Extract`` explains the options."""
+    return {table: extract.records() for table, extract in open_extracts(spark, root, files, **options).items()}
+
+
+def open_extracts(spark: SparkSession, root: str, files: Mapping[str, str], **options) -> dict[str, "Extract"]:
+    """The extracts under ``root``. ``files`` maps table names to a file or a folder of files."""
+    steps = [partial(Extract, spark, f"{root}/{name}", table, **options) for table, name in files.items()]
+    return dict(zip(files, run_concurrently(spark, steps)))
+
+
+class Extract:
+    """The headed CSV file, or folder of such files, of one table.
+
+    Columns are bound by name in each file, in any case and order, and only those in ``optional`` may be
+    absent. Text stays as written, ``NA`` and leading zeros included. A whole number counts at its value, also
+    as ``1.0``. An empty field is null, and so is a number that cannot be read. A line with the wrong number of
+    fields, or one that repeats the header, gives no record.
+
+    Further columns are dropped, unless ``infer`` keeps them under the types that Spark guesses in another pass.
+    A file with line breaks inside quotes has to be read by a single task, so each file is inspected for them;
+    ``multi_line`` overrules the finding. ``version`` changes whenever a file does.
     """
 
-    def load(table: str) -> DataFrame:
-        path = f"{root}/{files[table]}"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: str,
+        *,
+        infer: bool = False,
+        multi_line: bool | None = None,
+        optional: Collection[str] = (),
+    ):
         if not exists(spark, path):
             raise InputError(f"The file for table {table} is missing: {path}")
-        # Without enforceSchema, files of one folder that disagree on their header fail the read.
-        extract = spark.read.csv(
-            path, header=True, escape='"', inferSchema=infer, multiLine=multi_line, enforceSchema=False
-        )
-        return _bind(extract, extract_schema(table), optional, path)
-
-    return dict(zip(files, run_concurrently(spark, [partial(load, table) for table in files])))
-
-
-def _bind(extract: DataFrame, schema: StructType, optional: Collection[str], path: str) -> DataFrame:
-    found = {name.lower(): name for name in extract.columns}
-    missing = [name for name in schema.fieldNames() if name not in found and name not in optional]
-    if missing:
-        raise InputError(f"{path} must name each of these columns exactly once: {', '.join(missing)}")
-    columns = []
-    for field in schema:
-        text = (F.col(found[field.name]) if field.name in found else F.lit(None)).cast("string")
-        value = to_integer(F.trim(text), field.dataType) if isinstance(field.dataType, IntegralType) else text
-        columns.append(value.alias(field.name))
-    return extract.select(*columns)
+        self._spark, self._schema, self._infer, self._optional = spark, extract_schema(table), infer, optional
+        self._numbers = [field.name for field in self._schema if isinstance(field.dataType, IntegralType)]
+
+        files, layouts, self._unclosed = sorted(_inspect(spark, path)), defaultdict(list), 0
+        for file in files:
+            # Lines that open a quote are breaks in a field if as many can close one, and otherwise are cut short.
+            breaks = file.opening > 0 and 2 <= file.uneven <= 2 * file.closing
+            whole = breaks if multi_line is None else multi_line
+            self._unclosed += 0 if whole and breaks else file.opening
+            layouts[file.header, whole].append(literal_path(file.uri))
+        self.version = hashlib.sha256(repr([(file.uri, file.stamp) for file in files]).encode()).hexdigest()
+        self._lines = stack(*[self._read(paths, *key) for key, paths in (layouts or {("", False): [path]}).items()])
+
+    def records(self) -> DataFrame:
+        """The typed rows, parsed anew by every action."""
+        return self._records_of(self._lines)
+
+    def stage(self) -> tuple[ScratchTable, DataFrame, dict[str, int]]:
+        """Parse the files once into a scratch table. Returns it, its records and the number of each kind of defect.
+
+        The kinds are ``MALFORMED_LINES``, ``UNCLOSED_QUOTES`` and the unreadable values of each number column.
+        """
+        counts = {MALFORMED_LINES: F.count_if(_MALFORMED)}
+        for name in self._numbers:
+            counts[f"unreadable {name}"] = F.count_if(F.col(_unreadable(name)) & ~F.col(_MALFORMED))
+        stored = ScratchTable(self._lines, "extract", **counts)
+        defects = {UNCLOSED_QUOTES: self._unclosed, **{kind: stored.metrics[kind] for kind in counts}}
+        return stored, self._records_of(stored.frame), defects
+
+    def _records_of(self, lines: DataFrame) -> DataFrame:
+        return lines.where(~F.col(_MALFORMED)).drop(_MALFORMED, *map(_unreadable, self._numbers))
+
+    def _read(self, paths: Sequence[str], header: str, multi_line: bool) -> DataFrame:
+        """The lines of files with one header, typed and with their defects flagged."""
+        names = next(csv.reader([header.lstrip("﻿").lower()]))
+        allowed = {name: (0, 1) if name in self._optional else (1,) for name in self._schema.names}
+        if missing := [name for name, counts in allowed.items() if names.count(name) not in counts]:
+            raise InputError(f"{paths[0]} must name each of these columns exactly once: {', '.join(missing)}")
+
+        # With pruning, the parser would not notice a wrong number of fields.
+        options = {"header": True, "escape": '"', "multiLine": multi_line, "columnPruning": False}
+        fields = ", ".join([*(f"field{place} string" for place in range(len(names))), "broken string"])
+        lines = self._spark.read.options(**options).csv(list(paths), fields, columnNameOfCorruptRecord="broken")
+
+        def text(name: str) -> Column:
+            return F.col(f"field{names.index(name)}") if name in names else F.lit(None).cast("string")
+
+        columns = {name: text(name) for name in self._schema.names}
+        for name in self._numbers:
+            columns[name] = to_whole_number(F.trim(text(name)), self._schema[name].dataType)
+            columns[_unreadable(name)] = text(name).isNotNull() & columns[name].isNull()
+        columns[_MALFORMED] = F.col("broken").isNotNull() | F.lower(text("crash_id")).eqNullSafe("crash_id")
+        if self._infer:
+            guessed = self._spark.read.options(**options).csv(list(paths), inferSchema=True).schema
+            for name, field in zip(names, guessed):
+                columns.setdefault(name, text(name).try_cast(field.dataType))
+        return lines.select(*[value.alias(name) for name, value in columns.items() if name])
+
+
+def _inspect(spark: SparkSession, path: str) -> list[Row]:
+    """One row per file that is not blank, from a quick pass over its text: the header, a stamp and open quotes."""
+    line, file = F.col("value"), F.col("_metadata")
+    lines = spark.read.text(path).select(line, file, F.monotonically_increasing_id().alias("order"))
+    uneven = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    opens, closes = uneven & ends_inside_quotes(line), uneven & starts_inside_quotes(line)
+    modified = F.unix_micros(file.file_modification_time)
+    files = lines.where(F.trim(line) != "").groupBy(file.file_path.alias("uri"))
+    return files.agg(
+        F.min_by(line, F.when(file.file_block_start == 0, F.col("order"))).alias("header"),
+        F.array(F.max(file.file_size), F.max(modified), F.sum(F.hash(line))).alias("stamp"),
+        F.count_if(opens).alias("opening"),
+        F.count_if(closes).alias("closing"),
+        F.count_if(opens | closes).alias("uneven"),
+    ).collect()
+
+
+def _unreadable(name: str) -> str:
+    return f"_unreadable_{name}"

@@ -1,6 +1,7 @@
 """The report job and its command line: layouts, reruns, resuming and clear failures."""
 
 import logging
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -110,6 +111,30 @@ def test_resume_trusts_neither_an_older_run_nor_changed_input(spark, config):
     assert ReportJob(spark, config).run(resume=True) == list(range(1, 11))
 
 
+def test_resume_notices_an_edit_of_equal_length_inside_a_folder(spark, config):
+    file = Path(config.input_path, "damages", "part.csv")
+    file.parent.mkdir()
+    file.write_text(EXTRACTS["damages"])
+    config, written = replace(config, files={**FILES, "damages": "damages"}), file.stat().st_mtime_ns
+    ReportJob(spark, config).run()
+    file.write_text(EXTRACTS["damages"].replace("NONE", "POLE"))
+    os.utime(file, ns=(written, written))
+    assert ReportJob(spark, config).run(resume=True) == list(range(1, 11))
+
+
+def test_defects_are_logged_and_can_be_made_fatal(spark, config, caplog):
+    # A line cut short and an unreadable id, both made up.
+    write_extracts(Path(config.input_path), damages=EXTRACTS["damages"] + "2\n?,NONE\n")
+    with pytest.raises(InputError, match="max_defects"):
+        ReportJob(spark, replace(config, max_defects=1)).run()
+    assert not Path(config.output_path).exists()
+    with caplog.at_level(logging.INFO, "crashworks"):
+        ReportJob(spark, replace(config, max_defects=2)).run()
+    assert "1 malformed lines, 1 unreadable crash_id" in caplog.text
+    assert "0 unreadable death_cnt, 0 unreadable tot_injry_cnt" in caplog.text
+    assert texts(config) == TEXTS
+
+
 def test_bad_input_fails_before_anything_is_written(spark, config):
     with pytest.raises(InputError, match="damages is missing"):
         ReportJob(spark, replace(config, files={**FILES, "damages": "absent.csv"})).run()
