@@ -21,7 +21,8 @@ class Layout:
     def write(self, result: DataFrame, path: str, title: str) -> None:
         """Replace the report at ``path``."""
         if self.listed_by:
-            write_report(result, path, title, self.template, [F.col(self.listed_by).asc_nulls_last()])
+            order = [F.col(self.listed_by).asc_nulls_last()]
+            write_report(result, path, title, self.template, order, few_rows=self.listed_by == "rank")
         else:
             write_figure(result, path, title, self.template)
 

@@ -50,9 +50,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str = "received_t
     return first_per_group(rows, keys, [F.col(name).desc_nulls_last() for name in (time, *others)])
 
 
-def most_frequent(population: DataFrame, column: str, k: int, excluded: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` commonest values other than null and ``excluded``, as ``rank``, the value and ``n``."""
-    return top_k(count_by(population.where(~is_missing(column, excluded)), column), "n", k, column)
+def most_frequent(
+    population: DataFrame, column: str, k: int, excluded: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The ``k`` commonest values other than null and ``excluded``, as ``rank``, the value and ``n``.
+
+    With ``weight`` the population is a table of counts. No filter reaches below them, so rankings of
+    several of its columns share one scan.
+    """
+    counted = F.when(~is_missing(column, excluded), F.col(weight) if weight else 1)
+    counts = population.groupBy(column).agg(F.sum(counted).alias("n"))
+    return top_k(counts.where(F.col("n") > 0), "n", k, column)
 
 
 def keep_most_frequent(
@@ -62,12 +70,13 @@ def keep_most_frequent(
     population: DataFrame | None = None,
     excluded: Sequence[str] = (),
     rank_name: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The rows whose value is among the ``k`` commonest in ``population``, by default the rows themselves.
 
     Only those ``k`` values are broadcast; the rows are not shuffled. ``rank_name`` adds the value's rank.
     """
-    common = most_frequent(rows if population is None else population, column, k, excluded)
+    common = most_frequent(rows if population is None else population, column, k, excluded, weight)
     if rank_name is None:
         return rows.join(F.broadcast(common.select(column)), column, "left_semi").select(*rows.columns)
     ranks = common.select(column, F.col("rank").alias(rank_name))
@@ -87,15 +96,16 @@ def rank_all(rows: DataFrame, ranks: dict[str, str], tiebreak: str, one_task_row
         if stored.rows <= one_task_rows:
             ranked = ranked.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
         else:
-            ranked = _number_in_ranges(ranked, order, name)
+            ranked = number_within(ranked, [], order, name)
     return ranked
 
 
-def _number_in_ranges(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each group from 1 by a parallel sort, so that no group has to fit one task."""
     # Range bounds differ between runs, so each row's range is stored before it is used twice.
-    ranged = ScratchTable(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges").frame
-    earlier = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
-    offsets = count_by(ranged, "_range", name="_size").select("_range", earlier.alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    # There is one offset per shuffle partition.
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, (F.col("_offset") + within).alias(name))
+    divided = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, part = ScratchTable(divided, "ranges").frame, [*group, "_range"]
+    earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_size")
+    offsets = count_by(ranged, *part, name="_size").select(*part, earlier.alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return ranged.join(offsets, part).select(*rows.columns, (F.col("_offset") + within).alias(name))

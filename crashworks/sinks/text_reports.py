@@ -5,18 +5,20 @@ several tasks and reads in the order of its part numbers. Every line ends in a n
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashworks.operators.aggregates import stack
-from crashworks.operators.ranking import ONE_TASK_ROWS
-from crashworks.session import shuffle_partitions
+from crashworks.operators.aggregates import count_by, stack
+from crashworks.operators.ranking import ONE_TASK_ROWS, number_within
 from crashworks.sources.text_lines import read_lines
 from crashworks.storage.outputs import replacing
 from crashworks.storage.scratch import ScratchTable
 
+_REPORT_FILE = r"([^/]+?)(?:\.([0-9]+))?/part-([0-9]+)[^/]*\z"
+
 
 def render(template: str) -> Column:
     """Fill a template such as ``"{make}: {n}"`` from a row's columns.
@@ -32,11 +34,17 @@ def render(template: str) -> Column:
     return F.concat(*parts)
 
 
-def write_report(rows: DataFrame, path: str, title: str, template: str, order: Sequence[Column]) -> None:
-    """Replace the report at ``path`` by the line ``<title>:`` and one line per row, in ``order``."""
+def write_report(
+    rows: DataFrame, path: str, title: str, template: str, order: Sequence[Column], few_rows: bool = False
+) -> None:
+    """Replace the report at ``path`` by the line ``<title>:`` and one line per row, in ``order``.
+
+    ``few_rows`` promises a bounded list, such as a top five, which one task orders without a shuffle.
+    """
     heading = rows.sparkSession.range(1, numPartitions=1).select(F.lit(f"{title}:").alias("_heading"))
-    lines = stack(rows, heading).orderBy(F.col("_heading").isNull(), *order)
-    replacing(lines.select(F.coalesce("_heading", render(template))), path).text(path)
+    lines, line_order = stack(rows, heading), [F.col("_heading").isNull(), *order]
+    ordered = lines.coalesce(1).sortWithinPartitions(*line_order) if few_rows else lines.orderBy(*line_order)
+    replacing(ordered.select(F.coalesce("_heading", render(template))), path).text(path)
 
 
 def write_figure(row: DataFrame, path: str, title: str, template: str) -> None:
@@ -52,31 +60,33 @@ def write_report_set(
     title: str,
     template: str,
     order: Sequence[Column],
-    one_task_rows: int = ONE_TASK_ROWS,
+    volume_rows: int = ONE_TASK_ROWS,
 ) -> None:
     """Replace the set at ``path`` by one report for each value of the column ``subject``.
 
-    ``title`` is a template over ``subject``. Reports lie in folders ``report=<name>``, and the table
-    ``_index`` tells which name stands for which subject. Up to ``one_task_rows`` in all, every
-    report is one file; beyond that a long report is divided among tasks.
+    ``title`` is a template over ``subject``. A report is one file in the folder ``report=<name>``, and the
+    table ``_index`` tells which name stands for which subject. After each ``volume_rows`` of its own rows it
+    continues in ``report=<name>.2`` and so on, so its files never depend on the other reports.
     """
-    with ScratchTable(rows.withColumn("report", _folder_name(subject)), "report-rows") as stored:
-        index = stored.frame.select("report", subject).distinct()
-        headings = index.withColumn("_heading", render(f"{title}:"))
-        lines, line_order = stack(stored.frame, headings), ["report", F.col("_heading").isNull(), *order]
-        if stored.rows <= one_task_rows:
-            tasks = shuffle_partitions(rows.sparkSession)
-            lines = lines.repartition(tasks, "report").sortWithinPartitions(*line_order)
-        else:
-            lines = lines.orderBy(*line_order)
-        text = lines.select("report", F.coalesce("_heading", render(template)).alias("line"))
+    with ExitStack() as cleanup:
+        stored = cleanup.enter_context(ScratchTable(rows.withColumn("report", _folder_name(subject)), "report-rows"))
+        sizes = count_by(stored.frame, "report", subject, name="_rows")
+        index = cleanup.enter_context(ScratchTable(sizes, "report-index", longest=F.max("_rows")))
+        body = stored.frame
+        # Rows need their numbers only to be told their volume.
+        if (index.metrics["longest"] or 0) > volume_rows:
+            volume = F.nullif(F.ceil(F.col("_row") / volume_rows), F.lit(1))
+            body = number_within(body, ["report"], order, "_row").withColumn("report", F.concat_ws(".", "report", volume))
+        lines = stack(body, index.frame.select("report", render(f"{title}:").alias("_heading")))
+        volumes = lines.repartition("report").sortWithinPartitions("report", F.col("_heading").isNull(), *order)
+        text = volumes.select("report", F.coalesce("_heading", render(template)).alias("line"))
         replacing(text, path).partitionBy("report").text(path)
-        index.write.parquet(f"{path}/_index/subjects")
+        index.frame.drop("_rows").write.parquet(f"{path}/_index/subjects")
 
 
 def read_reports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The stored lines of reports, as the ``folder`` name, ``line_nbr`` and ``line_text``."""
-    lines = read_lines(spark, paths, lambda path: F.regexp_extract(path, r"([^/]+)/[^/]+\z", 1), lineSep="\n")
+    lines = read_lines(spark, paths, _report_and_place, lineSep="\n")
     return lines.withColumnRenamed("file_name", "folder")
 
 
@@ -87,6 +97,12 @@ def read_report_set(spark: SparkSession, path: str) -> DataFrame:
     return folders.join(read_reports(spark, [path]), "folder").drop("folder")
 
 
+def _report_and_place(path: Column) -> tuple[Column, Column]:
+    """The first folder of a file's report, and the numbers of its volume and part."""
+    folder, volume, part = (F.regexp_extract(path, _REPORT_FILE, group) for group in (1, 2, 3))
+    return folder, F.array(volume.try_cast("long"), part.try_cast("long"))
+
+
 def _folder_name(subject: str) -> Column:
     """A readable name that is safe on any file system. A digest keeps apart subjects that look alike."""
     text = F.col(subject).cast("string")

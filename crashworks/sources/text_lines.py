@@ -5,35 +5,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashworks.operators.aggregates import count_by
+from crashworks.storage.scratch import ScratchTable
+
+# A block's row holds two paths, so this many come to some tens of megabytes.
+BROADCAST_BLOCKS = 100_000
 
 
 def read_lines(
     spark: SparkSession,
     paths: Sequence[str],
-    name_of: Callable[[Column], Column] = lambda path: path,
+    place_of: Callable[[Column], tuple[Column, Column]] = lambda path: (path, path),
     **options: str,
 ) -> DataFrame:
     """The lines of text files as ``file_name``, ``line_nbr`` (from 1) and ``line_text``.
 
-    ``name_of`` derives ``file_name`` from a file's URI. Files that get the same name are read as one
-    text, in the order of their part numbers. Lines are numbered within each block that a task reads
-    and then shifted by the lines of the blocks before, so a large file never passes through one task.
+    ``place_of`` derives ``file_name`` and a sort key from a file's URI. Files that get the same name are
+    read as one text, in the order of their keys. Lines are numbered by the task that reads them and then
+    shifted by the lines of the blocks before, so only one count per block is shuffled.
     """
-    path = F.col("_metadata.file_path")
-    files = spark.read.options(**options).text(list(paths))
-    lines = files.select(
-        path.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line_text")
+    lines = spark.read.options(**options).text(list(paths))
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("in_task"),
     )
     block = ["path", "block"]
-    part_number = F.regexp_extract("path", r"/part-([0-9]+)[^/]*\z", 1).try_cast("long")
-    in_text = Window.partitionBy("file_name").orderBy(part_number, *block)
-    blocks = count_by(lines, *block).withColumn("file_name", name_of(F.col("path")))
-    offsets = blocks.withColumn("offset", F.sum("n").over(in_text) - F.col("n"))
-
-    in_block = Window.partitionBy(*block).orderBy("sequence")
-    numbered = lines.withColumn("sequence", F.monotonically_increasing_id()).withColumn(
-        "position", F.row_number().over(in_block)
-    )
-    line_nbr = F.col("offset") + F.col("position")
-    return numbered.join(offsets, block).select("file_name", line_nbr.alias("line_nbr"), "line_text")
+    blocks = numbered.groupBy(*block).agg(F.count("*").alias("n"), F.max("in_task").alias("last"))
+    file_name, place = place_of(F.col("path"))
+    shift = F.sum("n").over(Window.partitionBy("file_name").orderBy(place, *block)) - F.col("last")
+    named = blocks.withColumn("file_name", file_name)
+    shifts = ScratchTable(named.select(*block, "file_name", shift.alias("shift")), "blocks")
+    placed = numbered.join(F.broadcast(shifts.frame) if shifts.rows <= BROADCAST_BLOCKS else shifts.frame, block)
+    return placed.select("file_name", (F.col("in_task") + F.col("shift")).alias("line_nbr"), "line_text")
