@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from crashworks.functions.labels import any_of
 from crashworks.operators.aggregates import stack
 from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import MAIN_TABLES, SCHEMAS, extract_schema
 from crashworks.session import run_concurrently
-from crashworks.sources.deliveries import Delivery
+from crashworks.sources.deliveries import Delivery, belongs_to, records_among, rejects_among
 from crashworks.sources.tables import Source, read_table
+from crashworks.sources.text_lines import read_lines
+from crashworks.storage.files import literal_path
 from crashworks.storage.loads import LoadedTables
 from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable, new_folder
@@ -33,20 +36,36 @@ class ExtractWarehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._tables = LoadedTables(spark, folder, _SCHEMAS)
+        self._tables = LoadedTables(spark, folder, _SCHEMAS, growing=dict.fromkeys(_SCHEMAS, []))
+
+    def ingest_folder(self, inbox: str) -> int:
+        """Load the new extracts below ``inbox`` and return their number. Files loaded before are not opened."""
+        listing = self._spark.read.load(inbox, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        files = listing.select(F.col("_metadata.file_path").alias("file_name"))
+        new = files.where(any_of(map(belongs_to, MAIN_TABLES))).join(self.read("files"), "file_name", "left_anti")
+        paths = [literal_path(file.file_name) for file in new.collect()]
+        return self._load(read_lines(self._spark, paths)) if paths else 0
 
     def ingest(self, lines: DataFrame) -> int:
         """Load the files in ``lines`` and return how many there were. A file name seen before is skipped."""
-        if self._tables.sizes("files"):
-            lines = ScratchTable(lookup(lines, self.read("files"), ["file_name"], "left_anti"), "new-lines").frame
+        if not self._tables.sizes("files"):
+            return self._load(lines)
+        with ScratchTable(lookup(lines, self.read("files"), ["file_name"], "left_anti"), "new-lines") as new:
+            return self._load(new.frame)
+
+    def read(self, table: str) -> DataFrame:
+        """All loads of a main table, of ``quarantine`` or of ``files``."""
+        return self._tables.read(table)
+
+    def _load(self, lines: DataFrame) -> int:
         delivery = Delivery(lines)
         if not delivery.file_count:
             return 0
-
         load = self._tables.begin(uuid.uuid4().hex)
-        parts = {table: delivery.records(table) for table in MAIN_TABLES}
-        parts["quarantine"] = in_few_files(delivery.rejects())
-        *records, rejects = run_concurrently(self._spark, [partial(load.write, *part) for part in parts.items()])
+        with ScratchTable(delivery.outcomes(), "outcomes") as parsed:
+            parts = {table: records_among(parsed.frame, table) for table in MAIN_TABLES}
+            parts["quarantine"] = in_few_files(rejects_among(parsed.frame))
+            *records, rejects = run_concurrently(self._spark, [partial(load.write, *part) for part in parts.items()])
         # The account is taken from what was stored, not from what was meant to be.
         outcomes = stack(
             delivery.headers.select("file_name", "accepted"),
@@ -63,10 +82,6 @@ class ExtractWarehouse:
         load.commit()
         return delivery.file_count
 
-    def read(self, table: str) -> DataFrame:
-        """All loads of a main table, of ``quarantine`` or of ``files``."""
-        return self._tables.read(table)
-
 
 def ingest_extracts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Load the delivered files into the warehouse at ``output`` and return the account of every file."""

@@ -17,10 +17,10 @@ def csv_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """Infer each delivered file's column types, and show missing columns, extra columns and endangered codes.
 
     ``loses_zeros`` marks a column, such as ZIP codes, that looks numeric but has leading zeros which
-    type inference would drop.
+    type inference would drop. A header that is not valid CSV names no columns.
     """
     delivery = Delivery(read_table(spark, source, "extract_lines"))
-    names = F.split(F.lower("header_text"), ",")
+    names = F.col("names")
     columns = delivery.headers.withColumn("column_name", F.explode(F.array_union("required", names))).select(
         "file_name",
         "column_name",
@@ -41,9 +41,7 @@ def csv_schema_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def _observed_types(delivery: Delivery) -> DataFrame:
     """Per file and position with values: the widest type that one needs, and whether one has a leading zero."""
-    header = F.col("header_text")
-    header_fields = F.octet_length(header) - F.octet_length(F.replace(header, F.lit(","))) + 1
-    records = delivery.body().where(F.size("fields") == header_fields)
+    records = delivery.body().where(F.size("fields") == F.col("width"))
     cells = records.select("file_name", F.posexplode("fields").alias("index", "raw"))
     values = cells.select("file_name", (F.col("index") + 1).alias("position"), field_value(F.col("raw")).alias("text"))
     text, number = F.col("text"), F.col("number")

@@ -4,17 +4,17 @@ WITH layouts AS (
     WHERE table_name IN ('units', 'primary_person', 'charges', 'damages')
       AND column_name NOT IN ('vin', 'crash_ts', 'prsn_age', 'received_ts')
     GROUP BY table_name
+), split AS (
+    SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",\r\n]*),)+') THEN
+              [CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END
+               FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] ELSE [] END AS texts
+    FROM extract_lines
 ), headers AS (
-    SELECT DISTINCT ON (file_name) file_name, required, line_text AS header,
-           string_split(lower(line_text), ',') AS names
-    FROM extract_lines JOIN layouts ON ends_with(file_name, suffix) ORDER BY line_nbr
+    SELECT DISTINCT ON (file_name) file_name, required, line_text AS header, [lower(text) FOR text IN texts] AS names
+    FROM split JOIN layouts ON ends_with(file_name, suffix) ORDER BY line_nbr
 ), records AS (
-    SELECT file_name,
-           [nullif(CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END, '')
-            FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
-    FROM extract_lines JOIN headers USING (file_name)
-    WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",\r\n]*),)+')
-      AND line_text <> header AND len(fields) = len(names)
+    SELECT file_name, [nullif(text, '') FOR text IN texts] AS fields
+    FROM split JOIN headers USING (file_name) WHERE line_text <> header AND len(texts) = len(names)
 ), observed AS (
     SELECT file_name, position, bool_or(regexp_matches(text, '^0[0-9]')) AS padded,
            CASE WHEN NOT bool_and(regexp_full_match(text, '-?[0-9]+')) THEN NULL

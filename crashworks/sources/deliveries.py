@@ -21,6 +21,8 @@ from crashworks.storage.scratch import ScratchTable
 # Headers are broadcast while their text is measured to stay below this many bytes.
 BROADCAST_HEADER_BYTES = 16 * 1024 * 1024
 
+_ORIGIN = ("file_name", "line_nbr")
+
 
 def belongs_to(table: str) -> Column:
     """The line's file is an extract of ``table``."""
@@ -30,14 +32,15 @@ def belongs_to(table: str) -> Column:
 class Delivery:
     """The files among ``lines`` that are extracts of ``tables``.
 
-    ``headers`` has one row per file: ``header_nbr`` and ``header_text`` of its first line, the
-    ``required`` column names, their ``positions`` from 1, its ``width`` in fields and whether it is
-    ``accepted``, which means that it names every required column exactly once, in any case.
+    ``headers`` has one row per file: ``header_nbr`` and ``header_text`` of its first line, the ``names``
+    in it if it is valid CSV, the ``required`` names, their ``positions`` from 1, its ``width`` in fields and
+    whether it is ``accepted``, which means that it names every required column exactly once, in any case.
     """
 
     def __init__(
         self, lines: DataFrame, tables: Sequence[str] = MAIN_TABLES, broadcast_bytes: int = BROADCAST_HEADER_BYTES
     ):
+        self._tables = tables
         self._lines = lines.where(any_of(belongs_to(table) for table in tables))
         text_bytes = F.sum(F.octet_length("file_name") + F.octet_length("header_text"))
         self._stored = ScratchTable(_read_headers(self._lines, tables), "headers", text_bytes=text_bytes)
@@ -61,27 +64,34 @@ class Delivery:
         # generated column is not.
         return joined.where(F.col("line_nbr") > F.col("header_nbr")).withColumn("fields", F.explode(F.array(fields)))
 
+    def outcomes(self) -> DataFrame:
+        """What becomes of every line after the headers, from one scan that splits each line once.
+
+        A line has either its typed row, in a column named after its table, or a ``reason`` and its text.
+        """
+        judged = self.body().withColumn("reason", _rejection())
+        loadable = F.col("reason").isNull()
+        typed = [F.when(loadable & belongs_to(table), _typed_row(table)).alias(table) for table in self._tables]
+        return judged.select(*_ORIGIN, F.when(~loadable, F.col("line_text")).alias("line_text"), "reason", *typed)
+
     def records(self, table: str) -> DataFrame:
         """The typed rows of ``table``, with their origin and their count of ``bad_numbers``, which load as null."""
-        schema = extract_schema(table)
-        names = schema.fieldNames()
-        origin = ["file_name", "line_nbr"]
-        raw = [F.element_at("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
         loadable = self.body(table).where(_rejection().isNull())
-        texts = loadable.select(*origin, *raw).withColumns({name: field_value(F.col(name)) for name in names})
-        numbers = {
-            field.name: to_integer(F.col(field.name), field.dataType)
-            for field in schema
-            if isinstance(field.dataType, IntegralType)
-        }
-        bad_numbers = sum((F.col(name).isNotNull() & number.isNull()).cast("int") for name, number in numbers.items())
-        typed = [numbers.get(name, F.col(name)).alias(name) for name in names]
-        return texts.select(*origin, *typed, bad_numbers.alias("bad_numbers"))
+        return loadable.select(*_ORIGIN, _typed_row(table).alias("row")).select(*_ORIGIN, "row.*")
 
     def rejects(self) -> DataFrame:
         """The lines after the headers that give no record, each with its ``reason``."""
-        judged = self.body().select("file_name", "line_nbr", "line_text", _rejection().alias("reason"))
-        return judged.where(F.col("reason").isNotNull())
+        return rejects_among(self.outcomes())
+
+
+def records_among(outcomes: DataFrame, table: str) -> DataFrame:
+    """The rows of ``Delivery.records`` from stored outcomes."""
+    return outcomes.where(F.col(table).isNotNull()).select(*_ORIGIN, f"{table}.*")
+
+
+def rejects_among(outcomes: DataFrame) -> DataFrame:
+    """The rows of ``Delivery.rejects`` from stored outcomes."""
+    return outcomes.where(F.col("reason").isNotNull()).select(*_ORIGIN, "line_text", "reason")
 
 
 def delivered_persons(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,7 +108,8 @@ def _read_headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
         F.min("line_nbr").alias("header_nbr"), F.min_by("line_text", "line_nbr").alias("header_text")
     )
     text, names = F.lower("header_text"), F.col("names")
-    fields = F.when(is_well_formed(text), F.transform(raw_fields(text), field_value)).otherwise(F.split(text, ","))
+    unquoted = F.transform(raw_fields(text), lambda raw: F.coalesce(field_value(raw), F.lit("")))
+    fields = F.when(is_well_formed(text), unquoted).otherwise(F.array())
     required = F.coalesce(*[F.when(belongs_to(table), F.lit(extract_schema(table).fieldNames())) for table in tables])
 
     def named_once(name: Column) -> Column:
@@ -109,7 +120,19 @@ def _read_headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
         "width": F.size(names),
         "accepted": F.forall("required", named_once),
     }
-    return first_lines.withColumns({"names": fields, "required": required}).withColumns(layout).drop("names")
+    return first_lines.withColumns({"names": fields, "required": required}).withColumns(layout)
+
+
+def _typed_row(table: str) -> Column:
+    """The required fields of a loadable line of ``Delivery.body`` in their types, followed by ``bad_numbers``."""
+    values, unreadable = [], []
+    for index, field in enumerate(extract_schema(table)):
+        value = text = field_value(F.try_element_at("fields", F.get("positions", index)))
+        if isinstance(field.dataType, IntegralType):
+            value = to_integer(text, field.dataType)
+            unreadable.append((text.isNotNull() & value.isNull()).cast("int"))
+        values.append(value.alias(field.name))
+    return F.struct(*values, sum(unreadable).alias("bad_numbers"))
 
 
 def _rejection() -> Column:

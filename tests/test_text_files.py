@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from crashworks.cli import main
 from crashworks.jobs.ingest import ExtractWarehouse
+from crashworks.quality.extracts import csv_schema_report
 from crashworks.session import temporary_settings
 from crashworks.sinks.text_reports import read_report_set, write_report_set
-from crashworks.sources.csv_tables import InputError, load_tables
+from crashworks.sources.csv_tables import Extract, InputError, load_tables
 from crashworks.sources.deliveries import Delivery
 from crashworks.sources.tables import read_table
 from crashworks.sources.text_lines import read_lines
-from tests.support import frame, rows, table_frame
+from tests.support import executed_plan, frame, rows, rows_scanned, table_frame
 from tests.worked_example import EXTRACTS, write_extracts
 
 
@@ -33,10 +34,64 @@ def test_extract_columns_bind_by_name_and_text_is_kept(spark, tmp_path):
     ]
 
 
-def test_extract_options(spark, tmp_path):
-    header = "CRASH_ID,UNIT_NBR,CHARGE\n"
-    assert read_charges(spark, tmp_path, f'{header}1,1,"two\nlines"\n', multi_line=True) == [(1, 1, "two\nlines")]
-    assert read_charges(spark, tmp_path, f"{header}1,1,007\n", infer=True) == [(1, 1, "7")]
+@pytest.mark.parametrize("infer", [False, True])
+def test_whole_decimals_count_and_text_stays_whether_or_not_types_are_inferred(spark, tmp_path, infer):
+    text = "CRASH_ID,UNIT_NBR,CHARGE\n1,1,007\n2,3,1.0\n3,1.0,2\n4,-1.00,3\n5,1.5,4\n4.100000001E9,2.,5\n"
+    text += "9007199254740993.0,1e0,6\n"
+    assert read_charges(spark, tmp_path, text, infer=infer) == [
+        (1, 1, "007"),
+        (2, 3, "1.0"),
+        (3, 1, "2"),
+        (4, -1, "3"),
+        (5, None, "4"),
+        (4100000001, 2, "5"),
+        (9007199254740993, 1, "6"),
+    ]
+
+
+def test_inference_keeps_further_columns(spark, tmp_path):
+    text = "CRASH_ID,Fine,UNIT_NBR,CHARGE\n1,2.5,1,x\n"
+    assert read_charges(spark, tmp_path, text, infer=True) == [(1, 1, "x", 2.5)]
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_layout_and_defects_are_counted(spark, tmp_path):
+    files = {
+        "plain [1].csv": "crash_id,damaged_property\n1,POLE\n2\n3,a,b\ncrash_id,damaged_property\nNA,SIGN\n",
+        "turned.csv": 'DAMAGED_PROPERTY,DESK,CRASH_ID\n"two\n""whole"", good\nlines",x,4\n12" PIPE,x,5\n',
+        "cut.csv": 'crash_id,damaged_property\n6,"FENCE, GA\n7,WALL\n8,"TREE\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    extract = Extract(spark, str(tmp_path), "damages")
+    _, records, defects = extract.stage()
+    assert rows(records) == rows(extract.records())
+    assert rows(records) == [
+        (1, "POLE"),
+        (4, 'two\n"whole", good\nlines'),
+        (5, '12" PIPE'),
+        (6, "FENCE, GA"),
+        (7, "WALL"),
+        (8, "TREE"),
+        (None, "SIGN"),
+    ]
+    assert extract.records().count() == 7
+    assert defects == {"malformed lines": 3, "unclosed quotes": 2, "unreadable crash_id": 1}
+
+
+def test_schema_report_undoes_quoting_in_headers(spark):
+    files = {"a/damages.csv": ['"Crash_ID","a,b"', "007,1"], "b/damages.csv": ['crash_id,"damaged_property', "1,x"]}
+    lines = [
+        {"file_name": name, "line_nbr": number, "line_text": text}
+        for name, content in files.items()
+        for number, text in enumerate(content, 1)
+    ]
+    assert rows(csv_schema_report(spark, {"extract_lines": table_frame(spark, "extract_lines", lines)})) == [
+        ("a/damages.csv", "a,b", "extra", 2, "int", False),
+        ("a/damages.csv", "crash_id", "present", 1, "int", True),
+        ("a/damages.csv", "damaged_property", "missing", None, None, None),
+        ("b/damages.csv", "crash_id", "missing", None, None, None),
+        ("b/damages.csv", "damaged_property", "missing", None, None, None),
+    ]
 
 
 @pytest.mark.parametrize("text", ["", "CRASH_ID,UNIT_NBR\n", "CRASH_ID,UNIT_NBR,CHARGE,charge\n"])
@@ -93,12 +148,26 @@ def test_ingesting_a_folder_again_loads_only_its_new_files(spark, tmp_path):
     assert rows(warehouse.read("charges").where("bad_numbers > 0").drop("file_name")) == [(11, 8, None, "DWI", 1)]
 
 
-def test_long_reports_keep_their_order_across_part_files_and_are_replaced(spark, tmp_path):
+def test_ingest_reads_no_line_of_a_loaded_file_and_splits_new_lines_once(spark, awkward, tmp_path):
+    warehouse, inbox = ExtractWarehouse(spark, str(tmp_path / "out")), tmp_path / "in"
+    write_extracts(inbox / "monday", damages=EXTRACTS["damages"] + "1,POLE\n" * 20_000)
+    assert warehouse.ingest_folder(str(inbox)) == 4
+    write_extracts(inbox / "tuesday {100%}")
+    assert rows_scanned(spark, lambda: warehouse.ingest_folder(str(inbox))) < 1_000
+    assert warehouse.read("files").count() == 8
+    assert executed_plan(Delivery(read_table(spark, awkward, "extract_lines")).outcomes()).count("split(") == 1
+
+
+def test_a_reports_files_depend_on_its_own_length_alone_and_are_replaced(spark, tmp_path):
+    def volumes(subject):
+        return sorted(len(file.read_text().splitlines()) for file in Path(path).glob(f"report={subject}*/part-*"))
+
     path = str(tmp_path / "reports")
-    numbers = spark.range(3_000).withColumn("name", F.when(F.col("id") < 10, "few").otherwise("many"))
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report_set(numbers, path, "name", "All {name}", "#{id}", [F.desc("id")], one_task_rows=100)
-    assert len(list(Path(path).glob("report=many*/part-*"))) > 1
+    for size, expected in ((260, [251]), (261, [1, 251]), (3_000, [240, *[250] * 10, 251])):
+        numbers = spark.range(size).withColumn("name", F.when(F.col("id") < 10, "few").otherwise("many"))
+        with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_report_set(numbers, path, "name", "All {name}", "#{id}", [F.desc("id")], volume_rows=250)
+        assert (volumes("few"), volumes("many")) == ([11], expected)
     stored = rows(read_report_set(spark, path).where("name = 'many'"))
     assert [text for *_, text in stored] == ["All many:", *[f"#{number}" for number in range(2_999, 9, -1)]]
 
