@@ -19,6 +19,8 @@ from crashworks.operators.key_probes import hot_keys, nearly_unique
 from crashworks.operators.salted_joins import lookup
 from crashworks.schemas import UNIT_KEY
 
+_ANY_NUMBER_OF_PARTITIONS = 1 << 20
+
 
 def collapse(rows: DataFrame, name: str = "n") -> DataFrame:
     """Each distinct row once, with the number of its copies."""
@@ -49,6 +51,15 @@ def unit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return pairs.withColumn("n", F.col("n") * F.col("_copies")).drop("_copies")
 
 
+def join_reduced(rows: DataFrame, reduced: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many ``rows``, unreduced, to a selective side that was aggregated to one row per key.
+
+    Spark divides the hot partitions of a join only if both sides come straight from a shuffle. The small
+    side is therefore made to forget its partitioning, which costs far less than reducing the large one.
+    """
+    return rows.join(reduced.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys), how)
+
+
 def with_partner(keys: Sequence[str], rows: DataFrame, partners: DataFrame, name: str = "n") -> DataFrame:
     """The distinct ``rows`` whose key occurs in ``partners``, with the number of their copies."""
     return collapse(rows, name).join(partners.select(*keys).distinct(), list(keys), "left_semi")

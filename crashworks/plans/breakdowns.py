@@ -9,7 +9,7 @@ from crashworks.functions.names import license_state, plain, plate_state
 from crashworks.operators.aggregates import count_by, distinct_count, stack, sum_measures, total_by
 from crashworks.operators.ranking import most_frequent, rank_all, rank_range, top_per_group
 from crashworks.operators.salted_joins import lookup
-from crashworks.operators.weighted_joins import unit_pairs, weighted_join
+from crashworks.operators.weighted_joins import join_reduced, unit_pairs
 from crashworks.plans.documented import known_per_unit
 from crashworks.schemas import CRASH_KEY, UNIT_KEY
 from crashworks.sources.tables import Source, read_table, read_tables
@@ -75,13 +75,19 @@ def speeding_triples(spark: SparkSession, source: Source) -> DataFrame:
     them in which all three concern the same unit. They are counted without being formed.
     """
     units, persons, charges = read_tables(spark, source, "units", "primary_person", "charges")
-    speeding, licensed = charges.where(conditions.speeding_charge()), persons.where(conditions.licensed())
-    vehicles = units.where(all_present(CRASH_KEY)).select(*UNIT_KEY, plain("make"))
-
-    def triples(keys: list[str], name: str) -> DataFrame:
-        return lookup(vehicles, weighted_join(keys, speeding.select(*keys), licensed.select(*keys), name=name), keys)
-
-    both = stack(triples(CRASH_KEY, "triples"), triples(UNIT_KEY, "own_triples"))
+    involved = stack(
+        charges.where(conditions.speeding_charge()).select(*UNIT_KEY, F.lit(1).alias("charges")),
+        persons.where(conditions.licensed()).select(*UNIT_KEY, F.lit(1).alias("persons")),
+    )
+    # Both figures derive from the same counts per unit, whose shuffle Spark runs once.
+    counts = total_by(involved.where(all_present(CRASH_KEY)), *UNIT_KEY, measures=["charges", "persons"])
+    in_crash = counts.groupBy(*CRASH_KEY).agg((F.sum("charges") * F.sum("persons")).alias("triples"))
+    own_pairs = F.col("charges") * F.col("persons")
+    own_unit = F.when(own_pairs > 0, F.col("unit_nbr")).alias("unit_nbr")
+    in_unit = counts.select(*CRASH_KEY, own_unit, own_pairs.alias("own_triples"))
+
+    vehicles = join_reduced(units.select(*UNIT_KEY, plain("make")), in_crash.where(F.col("triples") > 0), CRASH_KEY)
+    both = join_reduced(vehicles, in_unit, UNIT_KEY, "left")
     return total_by(both, *CRASH_KEY, "make", measures=["triples", "own_triples"]).fillna(0, ["own_triples"])
 
 

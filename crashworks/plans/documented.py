@@ -12,7 +12,7 @@ from crashworks.functions.labels import all_present, is_known
 from crashworks.functions.names import license_state, plain, plate_state
 from crashworks.operators.aggregates import count_by, sum_measures, total_by
 from crashworks.operators.ranking import keep_most_frequent, rank_range, top_k, top_per_group
-from crashworks.operators.weighted_joins import weighted_join, with_partner, without_partner
+from crashworks.operators.weighted_joins import join_reduced, weighted_join, with_partner, without_partner
 from crashworks.schemas import CRASH_KEY, UNIT_KEY
 from crashworks.sources.tables import Source, read_table, read_tables
 
@@ -33,8 +33,9 @@ def two_wheeler_count(spark: SparkSession, source: Source) -> DataFrame:
 def top_makes_driver_killed_no_airbag(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Question 3: the makes whose own driver most often died with no airbag deployed."""
     units, persons = read_tables(spark, source, "units", "primary_person")
-    killed = persons.where(conditions.fatal() & conditions.airbag_undeployed())
-    return top_k(total_by(with_partner(UNIT_KEY, known_per_unit(units, "make"), killed), "make"), "n", k, "make")
+    killed = persons.where(conditions.fatal() & conditions.airbag_undeployed()).select(*UNIT_KEY).distinct()
+    wrecks = join_reduced(known_per_unit(units, "make"), killed, UNIT_KEY, "left_semi")
+    return top_k(count_by(wrecks, "make"), "n", k, "make")
 
 
 def licensed_hit_and_run_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +72,8 @@ def top_driver_ethnicity_per_body_style(spark: SparkSession, source: Source) ->
 def top_zips_drivers_under_alcohol(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Question 8: the ZIP codes with the most crashes in which their own drivers had alcohol as a factor."""
     units, persons = read_tables(spark, source, "units", "primary_person")
-    drinkers = with_partner(UNIT_KEY, known_per_unit(persons, "zip"), units.where(conditions.alcohol_factor()))
+    under_alcohol = units.where(conditions.alcohol_factor()).select(*UNIT_KEY).distinct()
+    drinkers = join_reduced(known_per_unit(persons, "zip"), under_alcohol, UNIT_KEY, "left_semi")
     return top_k(drinkers.groupBy("zip").agg(F.count_distinct("crash_id").alias("n")), "n", k, "zip")
 
 
@@ -89,16 +91,13 @@ def top_makes_licensed_speeders(
     """Question 10: the top makes of licensed speeders, in the commonest colours and the states with most offences."""
     units, persons, charges = read_tables(spark, source, "units", "primary_person", "charges")
     vehicles = units.select(*UNIT_KEY, plain("make"), plain("color"), plate_state())
-    offences = weighted_join(
-        UNIT_KEY, vehicles.where(is_known("state")).select(*UNIT_KEY, "state"), charges.select(*UNIT_KEY)
-    )
+    offences = join_reduced(vehicles.where(is_known("state")), count_by(charges, *UNIT_KEY), UNIT_KEY)
     top_states = top_k(total_by(offences, "state"), "n", states, "state").select("state")
     in_colors = keep_most_frequent(vehicles.where(is_known("make")), "color", colors, vehicles.where(is_known("color")))
     eligible = in_colors.join(F.broadcast(top_states), "state", "left_semi")
     speeding = charges.where(conditions.speeding_charge()).select(*UNIT_KEY)
-    speeders = with_partner(UNIT_KEY, speeding, persons.where(conditions.licensed()), name="charges")
-    charged = count_by(eligible, *UNIT_KEY, "make").join(speeders, UNIT_KEY)
-    return top_k(sum_measures(charged, "make", [F.col("charges") * F.col("n")]), "n", k, "make")
+    speeders = with_partner(UNIT_KEY, speeding, persons.where(conditions.licensed()))
+    return top_k(total_by(join_reduced(eligible, speeders, UNIT_KEY), "make"), "n", k, "make")
 
 
 def known_per_unit(rows: DataFrame, label: str) -> DataFrame:

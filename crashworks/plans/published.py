@@ -31,12 +31,7 @@ def motor_vehicle_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_makes_fatal_no_airbag(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Analysis 3: the makes most often present where a person died with no airbag deployed."""
-    units, persons = read_tables(spark, source, "units", "primary_person")
-    pairs = weighted_join(
-        CRASH_KEY,
-        units.select(*CRASH_KEY, plain("make")).where(F.col("make").isNotNull()),
-        persons.where(conditions.fatal() & conditions.airbag_undeployed()).select(*CRASH_KEY),
-    )
+    pairs = fatal_no_airbag_pairs(*read_tables(spark, source, "units", "primary_person"))
     return top_k(total_by(pairs, "make"), "n", k, "make")
 
 
@@ -74,12 +69,7 @@ def top_ethnicity_per_body_style(spark: SparkSession, source: Source) -> DataFra
 
 def top_zips_alcohol(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Analysis 8: the ZIP codes whose drivers most often share a crash with a unit under alcohol."""
-    units, persons = read_tables(spark, source, "units", "primary_person")
-    pairs = weighted_join(
-        CRASH_KEY,
-        persons.select(*CRASH_KEY, plain("zip")).where(F.col("zip").isNotNull()),
-        units.where(conditions.alcohol_factor()).select(*CRASH_KEY),
-    )
+    pairs = alcohol_pairs(*read_tables(spark, source, "units", "primary_person"))
     return top_k(total_by(pairs, "zip"), "n", k, "zip")
 
 
@@ -99,13 +89,37 @@ def top_makes_speeding(
     combination of such a unit, a speeding charge and a licensed person in the same crash.
     """
     units, persons, charges = read_tables(spark, source, "units", "primary_person", "charges")
-    triples = weighted_join(
+    return top_k(total_by(speeding_combinations(units, persons, charges, states, colors), "make"), "n", k, "make")
+
+
+def fatal_no_airbag_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """What each crash adds to each ``make`` in analysis 3, as ``n``."""
+    return weighted_join(
+        CRASH_KEY,
+        units.select(*CRASH_KEY, plain("make")).where(F.col("make").isNotNull()),
+        persons.where(conditions.fatal() & conditions.airbag_undeployed()).select(*CRASH_KEY),
+    )
+
+
+def alcohol_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """What each crash adds to each ``zip`` in analysis 8, as ``n``."""
+    return weighted_join(
+        CRASH_KEY,
+        persons.select(*CRASH_KEY, plain("zip")).where(F.col("zip").isNotNull()),
+        units.where(conditions.alcohol_factor()).select(*CRASH_KEY),
+    )
+
+
+def speeding_combinations(
+    units: DataFrame, persons: DataFrame, charges: DataFrame, states: int = 25, colors: int = 10
+) -> DataFrame:
+    """What each crash adds to each ``make`` in analysis 10, as ``n``."""
+    return weighted_join(
         CRASH_KEY,
         charges.where(conditions.speeding_charge()).select(*CRASH_KEY),
         persons.where(conditions.licensed()).select(*CRASH_KEY),
         commonplace_units(units, states, colors).select(*CRASH_KEY, plain("make")),
     )
-    return top_k(total_by(triples, "make"), "n", k, "make")
 
 
 def non_female_counts(persons: DataFrame) -> DataFrame:
@@ -115,5 +129,6 @@ def non_female_counts(persons: DataFrame) -> DataFrame:
 
 def commonplace_units(units: DataFrame, states: int = 25, colors: int = 10) -> DataFrame:
     """The units of the commonest plate states and colours, with ``state_rank`` and ``color_rank``."""
-    in_states = keep_most_frequent(units, "veh_lic_state_id", states, rank_name="state_rank")
-    return keep_most_frequent(in_states, "veh_color_id", colors, units, excluded=["NA"], rank_name="color_rank")
+    counts = count_by(units, "veh_lic_state_id", "veh_color_id")
+    in_states = keep_most_frequent(units, "veh_lic_state_id", states, counts, rank_name="state_rank", weight="n")
+    return keep_most_frequent(in_states, "veh_color_id", colors, counts, ["NA"], rank_name="color_rank", weight="n")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from crashworks.catalog import batch_queries
 from crashworks.plans import documented, published
+from crashworks.session import temporary_settings
 from crashworks.sources.csv_tables import load_tables
-from tests.support import executed_plan, rows
+from tests.support import executed_plan, final_plan, rows
 from tests.worked_example import FILES, write_extracts
 
 ANALYSES = {
@@ -90,3 +91,25 @@ def test_plan_is_lazy_pruned_and_free_of_python(spark, sample_tables, name):
     assert jobs() == []
     for unwanted in ("Python", "CartesianProduct", "NestedLoopJoin", "rangepartitioning", "received_ts", "vin#"):
         assert unwanted not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("top_makes_speeding", 4), ("common_state_and_color_units", 2), ("speeding_triples", 3)]
+)
+def test_tables_are_scanned_no_more_than_needed(spark, sample_tables, name, scans):
+    assert final_plan(batch_queries()[name](spark, sample_tables)).count("FileScan") == scans
+
+
+def test_units_meet_the_selective_side_unreduced_and_a_hot_unit_is_still_divided(spark):
+    key = {"crash_id": F.when(F.col("id") < 60_000, 0).otherwise(F.col("id")), "unit_nbr": F.lit(1)}
+    units = spark.range(70_000, numPartitions=8).withColumns({**key, "veh_make_id": F.md5(F.hex("id"))})
+    death = {"death_cnt": F.lit(1), "prsn_airbag_id": F.lit("NOT DEPLOYED")}
+    tables = {"units": units, "primary_person": spark.range(10).withColumns({**key, **death})}
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with temporary_settings(spark, as_if_large):
+        assert "skew=true" in final_plan(documented.top_makes_driver_killed_no_airbag(spark, tables))
