@@ -13,14 +13,14 @@ from crashworks.catalog import STREAMS, batch_queries
 from crashworks.jobs.current_units import CurrentUnits
 from crashworks.jobs.ingest import ExtractWarehouse
 from crashworks.jobs.make_casualties import MakeCasualties
+from crashworks.jobs.person_history import PersonHistory
 from crashworks.jobs.report_config import ConfigError, ReportConfig
 from crashworks.jobs.reports import ReportJob
 from crashworks.session import create_session
 from crashworks.sources.csv_tables import InputError
 from crashworks.sources.tables import read_table, read_tables
-from crashworks.sources.text_lines import read_lines
 from crashworks.storage.outputs import OutputError, claim_output, replacing
-from crashworks.storage.scratch import ScratchTable, scratch_scope
+from crashworks.storage.scratch import scratch_scope
 from crashworks.streaming.feeds import Feed
 from crashworks.streaming.running_totals import SpeedingMakes
 
@@ -77,9 +77,7 @@ def _query(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Load the new CSV files below a folder into typed tables, and quarantine broken lines."""
     spark = create_session("crashworks ingest")
-    lines = read_lines(spark, [args.deliveries], recursiveFileLookup="true", pathGlobFilter="*.csv")
-    with ScratchTable(lines, "lines") as numbered:
-        logger.info("Loaded %d new files.", ExtractWarehouse(spark, args.output).ingest(numbered.frame))
+    logger.info("Loaded %d new files.", ExtractWarehouse(spark, args.output).ingest_folder(args.deliveries))
 
 
 def _upsert_units(args: argparse.Namespace) -> None:
@@ -94,6 +92,12 @@ def _refresh_casualties(args: argparse.Namespace) -> None:
     MakeCasualties(spark, args.output).apply(args.load_id, *read_tables(spark, args.tables, "units", "primary_person"))
 
 
+def _track_persons(args: argparse.Namespace) -> None:
+    """Merge one load of persons into the history of their corrections."""
+    spark = create_session("crashworks track-persons")
+    PersonHistory(spark, args.output).apply(args.load_id, read_table(spark, args.tables, "primary_person"))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Follow the Parquet files that arrive in <landing>/<table>."""
     job = STREAMS[args.name]
@@ -126,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--set", dest="options", action="append", default=[], metavar="OPTION=VALUE")
 
     add(_ingest, "deliveries", "output")
-    for function in (_upsert_units, _refresh_casualties):
+    for function in (_upsert_units, _refresh_casualties, _track_persons):
         add(function, "tables", "output").add_argument("--load-id", required=True, help="a load counts once per id")
 
     stream = add(_stream, "landing", "output")

@@ -11,6 +11,7 @@ from crashworks.functions.labels import all_present
 from crashworks.functions.names import plain
 from crashworks.jobs.backfill import DEFAULT_CUTOFFS, arrival_periods
 from crashworks.operators.aggregates import count_by, stack, total_by
+from crashworks.operators.key_ranges import within_ranges_of
 from crashworks.schemas import CRASH_KEY
 from crashworks.session import run_concurrently
 from crashworks.sources.tables import Source, read_tables
@@ -29,12 +30,13 @@ class MakeCasualties:
     """The totals behind analysis 6, kept current without reading earlier loads again.
 
     Each load leaves per-crash counts of its units and sums of its persons. The pairs that it adds
-    are its units with all persons so far, and the earlier units with its persons.
+    are its units with all persons so far, and the earlier units with its persons. The state is stored
+    in order of crash, and a load reads only the ranges of crashes that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._tables = LoadedTables(spark, folder, _SCHEMAS)
+        self._tables = LoadedTables(spark, folder, _SCHEMAS, {"crash_makes": CRASH_KEY, "crash_persons": CRASH_KEY})
 
     def apply(self, load_id: str, units: DataFrame, persons: DataFrame) -> None:
         """Add a load and store the totals after it. A load that was applied before is skipped."""
@@ -51,13 +53,20 @@ class MakeCasualties:
                 F.sum("death_cnt").alias("deaths"),
             )
         )
-        new_makes, new_persons = run_concurrently(
-            self._spark, [partial(load.write, "crash_makes", makes), partial(load.write, "crash_persons", harm)]
+
+        def store(table: str, rows: DataFrame, partner: str) -> tuple[DataFrame, DataFrame]:
+            stored = load.write(table, rows.sortWithinPartitions(*CRASH_KEY))
+            return stored, earlier[partner].where(within_ranges_of(stored, "crash_id"))
+
+        earlier = {table: self._tables.read(table) for table in ("crash_makes", "crash_persons")}
+        steps = [("crash_makes", makes, "crash_persons"), ("crash_persons", harm, "crash_makes")]
+        (new_makes, old_persons), (new_persons, old_makes) = run_concurrently(
+            self._spark, [partial(store, *step) for step in steps]
         )
         contributions = stack(
             self._tables.read_latest("totals"),
-            _pair_sums(new_makes, stack(self._tables.read("crash_persons"), new_persons)),
-            _pair_sums(self._tables.read("crash_makes"), new_persons),
+            _pair_sums(new_makes, stack(old_persons, new_persons)),
+            _pair_sums(old_makes, new_persons),
         )
         totals = total_by(contributions, "make", measures=_MEASURES)
         load.write("totals", totals.select(F.lit(load.number).alias("load_nbr"), "*"))

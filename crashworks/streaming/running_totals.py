@@ -10,6 +10,7 @@ from crashworks.functions import conditions
 from crashworks.functions.names import plain
 from crashworks.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from crashworks.operators.aggregates import count_by, stack, sum_where, total_by
+from crashworks.operators.key_ranges import within_ranges_of
 from crashworks.operators.ranking import rank_all
 from crashworks.operators.weighted_joins import weighted_join
 from crashworks.plans.published import commonplace_units, non_female_counts
@@ -18,7 +19,7 @@ from crashworks.sources.tables import Source, read_tables
 from crashworks.storage.loads import Load, LoadedTables
 from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable
-from crashworks.streaming.feeds import Feed, as_loads
+from crashworks.streaming.feeds import Feed, as_loads, computed_once
 
 
 class StateCounts:
@@ -56,8 +57,8 @@ class SpeedingMakes:
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``charges``.
 
-        What one speeding charge adds to each make of its crash is worked out once per start, so a
-        batch needs a single join and never reads the units and persons themselves.
+        What one speeding charge adds to each make of its crash is worked out once per start and stored
+        in order of crash. A batch needs a single join, with only the ranges of crashes that it touches.
         """
         units, persons = read_tables(self._spark, self._stored, "units", "primary_person")
         pairs = weighted_join(
@@ -66,7 +67,7 @@ class SpeedingMakes:
             persons.where(conditions.licensed()).select(*CRASH_KEY),
             name="per_charge",
         )
-        add = partial(self._add, ScratchTable(pairs, "speeding-weights").frame)
+        add = partial(self._add, ScratchTable(pairs.orderBy(*CRASH_KEY, "make"), "speeding-weights").frame)
         speeding = feed.read(self._spark, "charges").where(conditions.speeding_charge()).select(*CRASH_KEY)
         return feed.start(self._spark, speeding.writeStream.foreachBatch(as_loads(self._tables, add)), self._output)
 
@@ -75,9 +76,10 @@ class SpeedingMakes:
         return rank_all(self._tables.read_latest("figures"), {"rank": "n"}, "make")
 
     def _add(self, weights: DataFrame, charges: DataFrame, load: Load) -> None:
-        matched = count_by(charges, *CRASH_KEY).join(weights, CRASH_KEY)
-        added = matched.select("make", (F.col("n") * F.col("per_charge")).alias("n"))
-        load.write("figures", total_by(stack(added, self._tables.read_latest("figures")), "make"))
+        with computed_once(count_by(charges, *CRASH_KEY)) as counts:
+            matched = counts.join(weights.where(within_ranges_of(counts, "crash_id")), CRASH_KEY)
+            added = matched.select("make", (F.col("n") * F.col("per_charge")).alias("n"))
+            load.write("figures", total_by(stack(added, self._tables.read_latest("figures")), "make"))
 
 
 class DailyUnits:
@@ -94,7 +96,7 @@ class DailyUnits:
         self._output = output
         self._late = micros_between("crash_ts", "received_ts") > late_after_hours * MICROS_PER_HOUR
         days = ", ".join(["crash_date date", *[f"{figure} bigint" for figure in self._FIGURES]])
-        self._tables = LoadedTables(spark, output, {"days": days, "set_aside": SCHEMAS["units"]})
+        self._tables = LoadedTables(spark, output, {"days": days, "set_aside": SCHEMAS["units"]}, {"set_aside": []})
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``units``."""

@@ -3,21 +3,38 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashworks.cli import main
 from crashworks.definitions import defining_sql
 from crashworks.jobs.crash_table import crash_summary
 from crashworks.jobs.current_units import CurrentUnits, backfill_current_units
 from crashworks.jobs.make_casualties import MakeCasualties, backfill_make_casualties
+from crashworks.jobs.person_history import PersonHistory, backfill_person_history
 from crashworks.jobs.validation import validate_persons
+from crashworks.operators.key_ranges import within_ranges_of
 from crashworks.plans.summaries import crash_records
 from crashworks.sources.tables import read_table
+from crashworks.storage import ledger
 from crashworks.storage.ledger import Ledger
+from crashworks.storage.loads import LoadedTables
 from crashworks.storage.outputs import OutputError
 from crashworks.storage.scratch import ScratchTable, scratch_scope, shared_root
-from tests.support import assert_same, at, read_records, rows, run_sql, stopped_before_commit, table_frame, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    frame,
+    read_records,
+    rows,
+    rows_scanned,
+    run_sql,
+    stopped_before_commit,
+    table_frame,
+    write_tables,
+)
 
 
 def test_crash_table_is_divided_by_utc_month_and_replaced(spark, awkward, tmp_path):
@@ -87,6 +104,78 @@ def test_refresh_counts_a_repeated_load_once_and_never_rereads_input(spark, awkw
     assert_same(final, run_sql(awkward, f"FROM ({defining_sql(backfill_make_casualties)}) WHERE load_nbr = 3"))
 
 
+def test_a_small_load_reads_a_small_part_of_the_stored_casualties(spark, tmp_path):
+    def load(crashes):
+        columns = {"veh_make_id": F.lit("A"), "tot_injry_cnt": F.lit(1), "death_cnt": F.lit(1)}
+        return [crashes.toDF("crash_id").withColumns(columns)] * 2
+
+    casualties = MakeCasualties(spark, str(tmp_path))
+    casualties.apply("large", *load(spark.range(1_500_000, numPartitions=2)))
+    small = load(spark.range(5, 1_500_000, 1_400_000))
+    assert rows_scanned(spark, lambda: casualties.apply("small", *small)) < 3_000_000 / 4
+    assert rows(casualties.history()) == [(1, "A", 1_500_000, 3_000_000), (2, "A", 1_500_006, 3_000_012)]
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark):
+    keys = [-(2**63), 0, 5, 2**62, 2**63 - 1]
+    touched = within_ranges_of(frame(spark, "id long", [(key,) for key in [*keys, None]]), "id", max_ranges=3)
+    probes = frame(spark, "id long", [(key,) for key in [*keys, -1, 6, 2**62 + 1]])
+    assert rows(probes.where(touched)) == [(key,) for key in sorted([*keys, 6])]
+    assert rows(probes.where(within_ranges_of(frame(spark, "id long", []), "id"))) == []
+
+
+def test_a_late_correction_turns_a_resend_into_a_version(spark, tmp_path):
+    def person(day, age):
+        return {"crash_id": 1, "unit_nbr": 1, "prsn_age": age, "received_ts": at(days=day)}
+
+    def track(load_id, *persons):
+        tables = write_tables(tmp_path / "in", primary_person=persons)
+        main(["track-persons", "--tables", tables, "--output", str(tmp_path / "out"), "--load-id", load_id])
+        return rows(history.read().select("version", "valid_from", "valid_to", "prsn_age"))
+
+    history = PersonHistory(spark, str(tmp_path / "out"))
+    assert track("first", person(1, 30), person(1, None), person(3, 30), {"crash_id": 1}) == [(1, at(days=1), None, 30)]
+    with stopped_before_commit():
+        track("late", person(2, None))
+    versions = [(1, at(days=1), at(days=2), 30), (2, at(days=2), at(days=3), None), (3, at(days=3), None, 30)]
+    assert track("late", person(2, None)) == track("late", person(2, None)) == versions
+    assert rows(history.as_of(at(days=2)).select("version")) == [(2,)]
+    assert history.quarantined().count() == 1
+
+
+def test_person_history_does_not_depend_on_load_order_even_for_a_hot_unit(spark, awkward, tmp_path):
+    chance = random.Random(3)
+    hot = [
+        {"crash_id": 5, "unit_nbr": 1, "prsn_age": int(chance.random() < 0.03), "received_ts": at(minutes=3 * (n // 2))}
+        for n in range(12_000)
+    ]
+    persons = read_records(awkward, "primary_person") + hot
+    chance.shuffle(persons)
+    history = PersonHistory(spark, str(tmp_path / "out"))
+    for part in range(2):
+        history.apply(str(part), table_frame(spark, "primary_person", persons[part::2]))
+    folder = write_tables(tmp_path / "all", primary_person=persons)
+    assert_same(history.read(), run_sql(folder, defining_sql(backfill_person_history)))
+
+
+def test_many_small_loads_are_read_from_few_files(spark, tmp_path, monkeypatch):
+    def tables():
+        return LoadedTables(spark, str(tmp_path), {"numbers": "id long"}, growing={"numbers": ["id"]})
+
+    monkeypatch.setattr(ledger, "SUMMARY_SPANS", (9, 3))
+    for number in range(1, 14):
+        load = tables().begin(str(number))
+        load.write("numbers", spark.range(number, number + 1, numPartitions=1))
+        load.commit()
+    with mock.patch.object(ledger, "read_json", wraps=ledger.read_json) as reads:
+        numbers = tables().read("numbers")
+    assert reads.call_count < 9
+    assert {Path(file).parent.name for file in numbers.inputFiles()} == {"loads=1-9", "loads=10-12", "load=13"}
+    assert rows(numbers) == [(number,) for number in range(1, 14)]
+    assert rows(tables().read("numbers", after=4)) == [(number,) for number in range(5, 14)]
+    assert tables().begin("2") is None
+
+
 def test_query_command_stores_a_result(spark, sample_tables, tmp_path, capsys):
     folders = ["--tables", sample_tables, "--output", str(tmp_path)]
     assert main(["query", "top_plate_states", *folders, "--set", "k=3"]) == 0
