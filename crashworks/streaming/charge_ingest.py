@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashworks.schemas import SCHEMAS, UNIT_KEY
 from crashworks.storage.loads import Load, LoadedTables
+from crashworks.storage.parquet import in_few_files
 from crashworks.streaming.feeds import Feed, as_loads, computed_once
 
 _CHARGE_KEY = [*UNIT_KEY, "charge"]
@@ -26,18 +27,18 @@ class ChargeIngest:
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._output = output
-        self._tables = LoadedTables(spark, output, _SCHEMAS)
+        self._tables = LoadedTables(spark, output, _SCHEMAS, growing=dict.fromkeys(_SCHEMAS, []))
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``charges``, which have to arrive in ``received_ts`` order."""
         # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
         charges = feed.read(self._spark, "charges").withColumn("batch_ts", F.current_timestamp())
-        # Without a crash, only the time of arrival can tell two charges apart.
-        keyless_ts = F.when(F.col("crash_id").isNull(), F.col("received_ts")).alias("keyless_ts")
-        seen = charges.groupBy(*_CHARGE_KEY, keyless_ts).agg(
-            F.min("received_ts").alias("first_received_ts"), (F.min("batch_ts") == F.max("batch_ts")).alias("is_new")
+        keyed = charges.where(F.col("crash_id").isNotNull())
+        seen = keyed.groupBy(*_CHARGE_KEY).agg(
+            F.min("received_ts").alias("received_ts"), (F.min("batch_ts") == F.max("batch_ts")).alias("is_new")
         )
-        new = seen.where("is_new").select(*_CHARGE_KEY, "first_received_ts")
+        keyless = charges.where(F.col("crash_id").isNull()).drop("batch_ts")
+        new = seen.where("is_new").drop("is_new").unionByName(keyless)
         writer = new.writeStream.outputMode("update").foreachBatch(as_loads(self._tables, self._append))
         return feed.start(self._spark, writer, self._output, large_state=True)
 
@@ -46,12 +47,12 @@ class ChargeIngest:
         return self._tables.read("charges")
 
     def quarantined(self) -> DataFrame:
-        """The distinct rows that came without a crash."""
+        """Every row that came without a crash, copies included. They bypass the state."""
         return self._tables.read("quarantine")
 
     @staticmethod
     def _append(batch: DataFrame, load: Load) -> None:
         keyless = F.col("crash_id").isNull()
         with computed_once(batch) as new:
-            load.write("charges", new.where(~keyless))
-            load.write("quarantine", new.where(keyless).withColumnRenamed("first_received_ts", "received_ts"))
+            load.write("charges", new.where(~keyless).withColumnRenamed("received_ts", "first_received_ts"))
+            load.write("quarantine", in_few_files(new.where(keyless)))

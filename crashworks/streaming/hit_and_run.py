@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashworks.functions import conditions
-from crashworks.functions.labels import all_of, all_present
+from crashworks.functions.labels import all_of, all_present, any_of
 from crashworks.functions.names import plain
+from crashworks.operators.aggregates import stack
 from crashworks.operators.salted_joins import SALT, Salting
 from crashworks.schemas import UNIT_KEY
 from crashworks.session import temporary_settings
 from crashworks.storage.files import exists, publish_json, read_json
-from crashworks.streaming.feeds import Feed
+from crashworks.storage.loads import Load, LoadedTables
+from crashworks.storage.parquet import in_few_files
+from crashworks.streaming.feeds import Feed, as_loads, computed_once
 
-_MATCHES = (
-    "crash_id bigint, unit_nbr int, make string, zip string, unit_received_ts timestamp, person_received_ts timestamp"
-)
+_TIMES = ("unit_received_ts", "person_received_ts")
+_NEWEST = ", ".join(f"{name} timestamp" for name in _TIMES)
+_MATCHES = f"crash_id bigint, unit_nbr int, make string, zip string, {_NEWEST}"
+
+# Every key's units are divided into this many groups and its persons into that many, and each pair of groups
+# meets in a state partition of its own. A row is copied once per group of the other side, and units are the
+# rare side. The state of a running stream depends on both numbers.
+_UNIT_GROUPS, _PERSON_GROUPS = 2, 8
 
 
 class HitAndRunMatches:
@@ -26,6 +34,9 @@ class HitAndRunMatches:
 
     Rows that can no longer match are dropped from the state. ``disorder`` is how far a feed may
     stray from ``received_ts`` order; it also lets equal times fall on both sides of a batch cut.
+
+    All keys are spread over several state partitions, so one may turn hot at any time. Those that are
+    hot in the backlog at the first start are divided further.
     """
 
     def __init__(self, spark: SparkSession, output: str, within_hours: int = 168, disorder: str = "1 hour"):
@@ -33,24 +44,47 @@ class HitAndRunMatches:
         self._output = output
         self._within_hours = within_hours
         self._disorder = disorder
+        schemas = {"matches": _MATCHES, "set_aside": _MATCHES, "newest": _NEWEST}
+        self._tables = LoadedTables(spark, output, schemas, growing={"matches": [], "set_aside": []})
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed's ``units`` and ``primary_person``."""
         # In a zone with summer time, Spark would not add the same number of hours on every day.
         with temporary_settings(self._spark, {"spark.sql.session.timeZone": "UTC"}):
-            matches = self._match(*self._salting(feed).apply(*self._sides(feed.read), UNIT_KEY))
-            writer = matches.writeStream.format("parquet").option("path", f"{self._output}/matches")
+            sides = self._sides(feed.read)
+            matches = self._match(*self._salting(feed).apply(*sides, UNIT_KEY))
+            writer = stack(matches, *sides).writeStream.foreachBatch(as_loads(self._tables, self._append))
             return feed.start(self._spark, writer, self._output, large_state=True)
 
     def read(self) -> DataFrame:
         """All matches so far."""
-        return self._spark.read.schema(_MATCHES).parquet(f"{self._output}/matches")
+        return self._tables.read("matches")
+
+    def set_aside(self) -> DataFrame:
+        """The units and persons that strayed too far from their feed's order, and so may have missed matches."""
+        return self._tables.read("set_aside")
+
+    def _append(self, batch: DataFrame, load: Load) -> None:
+        """Store a batch of matches, which have both times, and of arrivals, which have their own only."""
+        earlier = self._tables.read_latest("newest")
+        newest = earlier.first() or dict.fromkeys(_TIMES)
+        leeway = F.expr(f"INTERVAL {self._disorder}")
+        strayed = any_of(F.col(time) + leeway <= F.lit(newest[time]).cast("timestamp") for time in _TIMES)
+        with computed_once(batch) as rows:
+            load.write("matches", rows.where(all_present(_TIMES)))
+            load.write("set_aside", in_few_files(rows.where(~all_present(_TIMES) & strayed)))
+            load.write("newest", stack(rows, earlier).agg(*[F.max(time).alias(time) for time in _TIMES]))
 
     def _match(self, fled: DataFrame, drivers: DataFrame) -> DataFrame:
-        fled = fled.withWatermark("unit_received_ts", self._disorder)
-        drivers = drivers.withWatermark("person_received_ts", self._disorder)
+        def spread(rows: DataFrame, own: str, own_groups: int, other: str, other_groups: int) -> DataFrame:
+            divided = rows.withColumn(own, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(own_groups)))
+            return divided.withColumn(other, F.explode(F.lit(list(range(other_groups)))))
+
+        units, persons = ("unit_group", _UNIT_GROUPS), ("person_group", _PERSON_GROUPS)
+        fled = spread(fled, *units, *persons).withWatermark("unit_received_ts", self._disorder)
+        drivers = spread(drivers, *persons, *units).withWatermark("person_received_ts", self._disorder)
         reach = F.expr(f"INTERVAL {self._within_hours} HOURS")
-        same_unit = all_of(fled[key] == drivers[key] for key in (*UNIT_KEY, SALT))
+        same_unit = all_of(fled[key] == drivers[key] for key in (*UNIT_KEY, SALT, "unit_group", "person_group"))
         close = drivers.person_received_ts.between(fled.unit_received_ts - reach, fled.unit_received_ts + reach)
         return fled.join(drivers, same_unit & close).select(
             *[fled[key] for key in UNIT_KEY], "make", "zip", "unit_received_ts", "person_received_ts"

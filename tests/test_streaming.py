@@ -3,11 +3,13 @@
 import json
 import os
 import time
+from dataclasses import replace
 from itertools import count, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crashworks.catalog import STREAMS
 from crashworks.cli import main
@@ -23,6 +25,7 @@ from tests.support import (
     at,
     read_records,
     rows,
+    rows_scanned,
     run_sql,
     stopped_before_commit,
     write_tables,
@@ -71,9 +74,8 @@ def test_stream_survives_stops_and_matches_its_sql(spark, awkward, feed, tmp_pat
             marker.unlink()
     run()
     deliver_share(feed, awkward, 0.5, 0.9, 1)
-    if STREAMS[name] is not HitAndRunMatches:
-        with stopped_before_commit():
-            run()
+    with stopped_before_commit():
+        run()
     expected = run_sql(awkward, defining_sql(STREAMS[name], name))
     assert expected.num_rows > 0
     assert_same(run(), expected)
@@ -106,15 +108,15 @@ def test_alert_is_raised_by_the_batch_that_crosses_the_line_and_only_once(spark,
         assert rows(job.read()) == ([] if month < 2 else [(1, at(days=60), at())])
 
 
-def test_delivering_charges_again_changes_nothing(spark, feed, tmp_path):
+def test_delivering_charges_again_adds_none_and_the_quarantine_keeps_every_copy(spark, feed, tmp_path):
     charges = [{"crash_id": 1, "received_ts": at(days=1)}, {"crash_id": 1}, {"crash_id": 1, "charge": ""}]
-    charges.append({"charge": "x"})
+    charges += [{"charge": "x"}] * 3
     deliver(feed, "charges", charges)
     deliver(feed, "charges", charges)
     job = ChargeIngest(spark, str(tmp_path / "out"))
     job.start(feed).awaitTermination()
     assert rows(job.read()) == [(1, None, "", at()), (1, None, None, at())]
-    assert rows(job.quarantined()) == [(None, None, "x", at())]
+    assert rows(job.quarantined()) == [(None, None, "x", at())] * 6
 
 
 def test_matches_reach_exactly_a_week_and_older_rows_are_let_go(spark, feed, tmp_path):
@@ -139,7 +141,47 @@ def test_matches_reach_exactly_a_week_and_older_rows_are_let_go(spark, feed, tmp
     query = job.start(feed)
     query.awaitTermination()
     assert rows(job.read().select("crash_id")) == [(1,), (3,)]
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 10
+    assert rows(job.set_aside()) == []
+    # Five units and five persons have expired. The state held eight copies of each unit and two of each person.
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 5 * 8 + 5 * 2
+
+    deliver(feed, "units", [unit(6, days=72)])
+    job.start(feed).awaitTermination()
+    assert rows(job.set_aside()) == [(6, 1, None, None, at(days=72), None)]
+
+
+def test_a_key_that_turns_hot_after_an_empty_start_is_spread(spark, empty, feed, tmp_path):
+    job = HitAndRunMatches(spark, str(tmp_path / "out"))
+    deliver_share(feed, empty, 0, 1)
+    job.start(feed).awaitTermination()
+    key, licence = {"crash_id": 1, "unit_nbr": 1}, {"drvr_lic_type_id": "DRIVER LICENSE", "drvr_lic_cls_id": "CLASS C"}
+    deliver(feed, "units", [{**key, "veh_hnr_fl": "Y"}])
+    deliver(feed, "primary_person", [{**key, **licence, "received_ts": at(seconds=second)} for second in range(2_000)])
+    job.start(feed).awaitTermination()
+    assert job.read().count() == 2_000
+    state = spark.read.load(str(tmp_path / "out" / "_checkpoint"), "statestore", joinSide="right")
+    sizes = [size for _, size in rows(state.groupBy("partition_id").count())]
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_a_batch_of_charges_reads_only_its_own_range_of_crashes(spark, feed, tmp_path):
+    labels = {"veh_make_id": "A", "veh_lic_state_id": "TX", "veh_color_id": "RED", "drvr_lic_type_id": "DRIVER LICENSE"}
+    crashes = spark.range(400_000).toDF("crash_id").withColumns({name: F.lit(text) for name, text in labels.items()})
+    job = SpeedingMakes(spark, str(tmp_path / "out"), {"units": crashes, "primary_person": crashes})
+    deliver(feed, "charges", [])
+    query = job.start(replace(feed, interval="0 seconds"))
+
+    def charge_a_speeder():
+        staged = Feed(str(tmp_path / "staged"))
+        deliver(staged, "charges", [{"crash_id": 7, "charge": "SPEEDING"}])
+        next(Path(staged.landing).rglob("*.parquet")).rename(Path(feed.landing, "charges", "speeder.parquet"))
+        query.processAllAvailable()
+
+    try:
+        assert rows_scanned(spark, charge_a_speeder) < 50_000
+    finally:
+        query.stop()
+    assert rows(job.read()) == [("A", 1, 1)]
 
 
 def test_hot_keys_of_either_stream_are_salted_without_changing_the_matches(spark, feed, tmp_path):
