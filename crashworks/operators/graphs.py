@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashworks.operators.key_probes import HOT_KEY_ROWS, hot_keys
-from crashworks.operators.salted_joins import lookup
+from crashworks.operators.salted_joins import PartitionedRows, lookup
 from crashworks.storage.scratch import ScratchTable
 
 
@@ -42,20 +42,38 @@ def nearest_sources(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     ``memberships`` holds stored ``group``, ``member`` rows, and ``seeds`` one ``group``, ``source``
     row for each starting group. The result has every group that is reached, its ``distance`` from
     the nearest start and the least ``source`` at that distance.
+
+    The memberships are partitioned once by each column, so a step shuffles only its frontier. Whenever
+    half of their groups are settled, the search goes on with the rest.
     """
-    large_groups, busy_members = hot_keys(memberships, ["group"]), hot_keys(memberships, ["member"])
-    least_source = F.min("source").alias("source")
     levels = [ScratchTable(seeds.select("group", "source", F.lit(0).alias("distance")), "level")]
     while levels[-1].rows:
-        inside = lookup(memberships, levels[-1].frame, ["group"], hot=large_groups)
-        carriers = inside.groupBy("member").agg(least_source)
-        touched = lookup(memberships, carriers, ["member"], hot=busy_members).groupBy("group").agg(least_source)
-        # Links run both ways, so a group that was seen before lies in one of the last two levels.
-        unseen = touched.join(ScratchTable.read_all(levels[-2:]), "group", "left_anti")
-        levels.append(ScratchTable(unseen.withColumn("distance", F.lit(len(levels))), "level"))
+        known = len(levels)
+        _advance(levels, memberships, until=memberships.agg(F.approx_count_distinct("group")).first()[0] // 2)
+        if levels[-1].rows:
+            settled = ScratchTable.read_all(levels[known - 1 : -1]).select("group")
+            memberships = ScratchTable(lookup(memberships, settled, ["group"], "left_anti"), "unsettled").frame
     return ScratchTable.read_all(levels)
 
 
+def _advance(levels: list[ScratchTable], memberships: DataFrame, until: int) -> None:
+    """Add levels until one is empty or they hold more than ``until`` new groups."""
+    by_group, by_member = (PartitionedRows(memberships, [column]) for column in ("group", "member"))
+    nearest, reached = [F.min(name).alias(name) for name in ("source", "distance")], 0
+    try:
+        while levels[-1].rows and reached <= until:
+            carriers = by_group.lookup(levels[-1].frame).groupBy("member").agg(*nearest)
+            touched = by_member.lookup(carriers).select("group", "source", (F.col("distance") + 1).alias("distance"))
+            # Links run both ways, so a group that was seen before lies in one of the last two levels.
+            seen = ScratchTable.read_all(levels[-2:]).withColumn("distance", F.lit(0))
+            unseen = touched.unionByName(seen).groupBy("group").agg(*nearest).where(F.col("distance") > 0)
+            levels.append(ScratchTable(unseen, "level"))
+            reached += levels[-1].rows
+    finally:
+        by_group.release()
+        by_member.release()
+
+
 def _hubs(table: ScratchTable, column: str) -> dict[int, int]:
     return hot_keys(table.frame, [column]) if table.rows >= HOT_KEY_ROWS else {}
 

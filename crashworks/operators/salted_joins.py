@@ -7,12 +7,13 @@ whichever keys are chosen; the choice only decides the balance.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.operators.key_probes import hot_keys, is_hot
-from crashworks.session import shuffle_partitions
+from crashworks.session import run_concurrently, shuffle_partitions
 
 SALT = "_salt"
 
@@ -33,7 +34,8 @@ class Salting:
     @classmethod
     def for_inner_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Salting":
         """Probe both sides, and divide each hot key on the side where it has more rows."""
-        left_rows, right_rows = hot_keys(left, keys), hot_keys(right, keys)
+        probes = [partial(hot_keys, side, keys) for side in (left, right)]
+        left_rows, right_rows = run_concurrently(left.sparkSession, probes)
         on_left = {key: rows for key, rows in left_rows.items() if rows >= right_rows.get(key, 0)}
         on_right = {key: rows for key, rows in right_rows.items() if key not in on_left}
         return cls(_salt_counts(left.sparkSession, on_left), _salt_counts(left.sparkSession, on_right))
@@ -43,6 +45,29 @@ class Salting:
         return _salted(left, keys, self.left, self.right), _salted(right, keys, self.right, self.left)
 
 
+class PartitionedRows:
+    """Stored rows, salted, partitioned and sorted once, so that repeated lookups shuffle only the other side.
+
+    The partitions are cached until ``release``. A lost one is rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark, self._keys = rows.sparkSession, keys
+        self._salts = _salt_counts(spark, hot_keys(rows, keys))
+        self._join_keys = [*keys, SALT] if self._salts else list(keys)
+        divided = _salted(rows, keys, self._salts, ()).repartition(shuffle_partitions(spark), *self._join_keys)
+        self._rows = divided.sortWithinPartitions(*self._join_keys).persist()
+        self._rows.count()
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """The inner join with a table that has one row per key."""
+        return self._rows.join(_salted(table, self._keys, (), self._salts), self._join_keys).drop(SALT)
+
+    def release(self) -> None:
+        """Free the cached partitions."""
+        self._rows.unpersist()
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
 ) -> DataFrame:

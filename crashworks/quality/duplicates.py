@@ -3,41 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashworks.functions.labels import all_present, if_known
+from crashworks.functions.labels import all_present, if_known, is_known
 from crashworks.functions.times import MICROS_PER_SECOND, floor_divide, whole_seconds
+from crashworks.operators.aggregates import count_by
 from crashworks.operators.salted_joins import salted_join
+from crashworks.operators.weighted_joins import join_reduced
 from crashworks.schemas import CRASH_KEY
 from crashworks.sources.tables import Source, read_table
 from crashworks.storage.scratch import ScratchTable
 
-_DIGESTS = ("digest_1", "digest_2")
-
 
 def duplicate_crash_reports(spark: SparkSession, source: Source, *, max_seconds: int = 3_600) -> DataFrame:
     """Find crashes that were probably reported twice: the same set of vehicles at nearly the same time.
 
     Time is cut into slots as long as the tolerance, and a crash only meets those with the same
-    vehicles in its own slot and the next. The work is therefore in proportion to the result.
+    digest of vehicles in its own slot and the next. These candidates are confirmed vehicle by vehicle,
+    so the work is in proportion to the result.
     """
     tolerance = max_seconds * MICROS_PER_SECOND
     units = read_table(spark, source, "units").where(all_present(CRASH_KEY))
-    crashes = ScratchTable(_vehicle_sets(units), "vehicle-sets").frame
+    stored = ScratchTable(_vehicle_sets(units), "vehicle-sets")
+    crashes = stored.frame
     slot = floor_divide(F.col("micros"), max(tolerance, 1))
     earlier = crashes.withColumn("slot", F.explode(F.array(slot, slot + 1)))
     later = crashes.withColumn("slot", slot).withColumnsRenamed({"crash_id": "later_id", "micros": "later_micros"})
     apart = F.col("later_micros") - F.col("micros")
     in_order = (apart > 0) | ((apart == 0) & (F.col("crash_id") < F.col("later_id")))
-    twins = salted_join(earlier, later, [*_DIGESTS, "vehicles", "slot"]).where(in_order & (apart <= tolerance))
-    return twins.select(
+    twins = salted_join(earlier, later, ["digest", "vehicles", "slot"]).where(in_order & (apart <= tolerance))
+    candidates = twins.select(
         F.least("crash_id", "later_id").alias("crash_id"),
         F.greatest("crash_id", "later_id").alias("other_crash_id"),
         "vehicles",
         whole_seconds(apart).alias("seconds_apart"),
     )
+    with stored:
+        return _confirmed(ScratchTable(candidates, "twins").frame, units)
+
+
+def _confirmed(twins: DataFrame, units: DataFrame) -> DataFrame:
+    """The pairs whose crashes share as many vehicles as each of them has."""
+    concerned = twins.select(F.explode(F.array("crash_id", "other_crash_id")).alias("crash_id")).distinct()
+    theirs = join_reduced(units.where(is_known("vin")).select(*CRASH_KEY, "vin"), concerned, CRASH_KEY, "left_semi")
+    vehicles = ScratchTable(theirs.distinct(), "twin-vehicles").frame
+    in_other = vehicles.withColumnRenamed("crash_id", "other_crash_id")
+    in_both = salted_join(twins, vehicles, CRASH_KEY).join(in_other, ["other_crash_id", "vin"], "left_semi")
+    return count_by(in_both, *twins.columns).where(F.col("n") == F.col("vehicles")).drop("n")
 
 
 def _vehicle_sets(units: DataFrame) -> DataFrame:
-    """Each dated crash's time, number of known vehicles and a 128-bit digest of their set.
+    """Each dated crash's time, number of known vehicles and a digest of their set.
 
     The digest combines the vehicles in any order, so a crash's vehicles are never gathered in one place.
     """
@@ -46,6 +60,6 @@ def _vehicle_sets(units: DataFrame) -> DataFrame:
     crashes = sightings.groupBy(*CRASH_KEY).agg(
         F.unix_micros(F.min("time")).alias("micros"),
         F.count("vin").alias("vehicles"),
-        *[F.bit_xor(F.when(known, F.xxhash64(F.lit(name), "vin"))).alias(name) for name in _DIGESTS],
+        F.bit_xor(F.when(known, F.xxhash64("vin"))).alias("digest"),
     )
     return crashes.where(F.col("micros").isNotNull() & (F.col("vehicles") > 0))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from crashworks.functions.labels import PLACEHOLDERS
 from crashworks.operators.graphs import connected_components
+from crashworks.operators.salted_joins import PartitionedRows
 from crashworks.plans.vehicle_links import hit_and_run_contact_hops, linked_crash_groups
-from tests.support import ordered, read_records, rows, write_tables
+from crashworks.quality import duplicates
+from crashworks.session import temporary_settings
+from tests.support import at, ordered, read_records, rows, rows_shuffled, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,17 @@ def tangle(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tangle"), units=units)
 
 
+@pytest.fixture(scope="module")
+def long_chain(tmp_path_factory):
+    """Two hundred crashes in a row, of which the first holds a hit-and-run vehicle."""
+    units = [
+        {"crash_id": crash, "vin": f"chain-{crash + step}", "veh_hnr_fl": "N" if crash + step else "Y"}
+        for crash in range(200)
+        for step in (0, 1)
+    ]
+    return write_tables(tmp_path_factory.mktemp("chain"), units=units)
+
+
 def sightings(folder):
     vehicles, crashes, fled = {}, defaultdict(set), set()
     for unit in read_records(folder, "units"):
@@ -59,7 +73,7 @@ def test_linked_crash_groups(spark, request, tables):
     assert rows(linked_crash_groups(spark, folder)) == ordered(expected.values())
 
 
-@pytest.mark.parametrize("tables", ["tangle", "awkward", "sample_tables", "empty"])
+@pytest.mark.parametrize("tables", ["tangle", "long_chain", "awkward", "sample_tables", "empty"])
 def test_hit_and_run_contact_hops(spark, request, tables):
     folder = request.getfixturevalue(tables)
     vehicles, crashes, fled = sightings(folder)
@@ -80,3 +94,22 @@ def test_chains_of_thousands_of_links_each_become_one_component(spark):
     components = connected_components(links.select(F.col("id").alias("node"), (F.col("id") + 1).alias("neighbor")))
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows(spans) == [(0, 4_999, 5_000), (5_000, 9_999, 5_000)]
+
+
+@pytest.mark.parametrize("key", ["id % 5000", "if(id < 50000, 0, id % 5000)"], ids=["even", "hot"])
+def test_a_lookup_in_partitioned_rows_shuffles_only_the_other_side(spark, key):
+    links, frontier = spark.range(100_000).withColumn("key", F.expr(key)), spark.range(3).toDF("key")
+    never = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, never):
+        partitioned = PartitionedRows(links, ["key"])
+        assert rows_shuffled(spark, partitioned.lookup(frontier).count) < 100
+        assert rows(partitioned.lookup(frontier)) == rows(links.join(frontier, "key"))
+        partitioned.release()
+
+
+def test_different_vehicles_with_equal_digests_are_no_twins(spark, tmp_path, monkeypatch):
+    vehicles = {1: "AB", 2: "BA", 3: "AC", 4: "CD"}
+    units = [{"crash_id": crash, "vin": vin, "crash_ts": at()} for crash, vins in vehicles.items() for vin in vins]
+    digested = duplicates._vehicle_sets
+    monkeypatch.setattr(duplicates, "_vehicle_sets", lambda units: digested(units).withColumn("digest", F.lit(0)))
+    assert rows(duplicates.duplicate_crash_reports(spark, write_tables(tmp_path, units=units))) == [(1, 2, 2, 0)]
