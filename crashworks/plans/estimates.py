@@ -12,8 +12,8 @@ from crashworks.functions.text import tidy
 from crashworks.functions.times import micros_between, utc_month, whole_seconds
 from crashworks.sources.tables import Source, read_table
 
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size takes 100 kB, and 99% of its quantiles are off by under 0.07% of the rows.
+_QUANTILE_SKETCH_SIZE = 4_096
 
 
 def approx_distinct_by_make(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,10 +59,14 @@ def approx_reporting_delay(spark: SparkSession, source: Source) -> DataFrame:
     delays = units.select(
         utc_month("crash_ts").alias("month_start"),
         whole_seconds(micros_between("crash_ts", "received_ts")).alias("delay"),
+        merge_group(),
     )
-    months = delays.groupBy("month_start").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("delay", list(quantiles.values()), _QUANTILE_ACCURACY).alias("delays"),
+    sketches = delays.groupBy("month_start", "merge_group").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    months = sketches.groupBy("month_start").agg(
+        F.sum("n").alias("n"), F.kll_sketch_get_quantile_bigint(merged, F.lit([*quantiles.values()])).alias("delays")
     )
     return months.select("month_start", "n", *[F.col("delays")[i].alias(name) for i, name in enumerate(quantiles)])
 
