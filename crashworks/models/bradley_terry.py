@@ -3,10 +3,16 @@
 Every player is given one extra win and one extra loss against an opponent of strength 1, which
 makes the maximum of the likelihood unique and finite. That anchor is weak beside millions of
 games, and the classic fixed-point iteration crawls along it, so Newton's method is used with
-conjugate gradients. Like any linear model, the solver holds one number per player.
+conjugate gradients. The games stay on the cluster; like any linear model, the solver holds a few
+numbers per player.
+
+Passes are few because each also sums a small coarse model, in which the busiest players stand for
+themselves and all others are one. Solving that exactly leaves conjugate gradients little to do.
 """
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,89 +20,90 @@ from pyspark.sql import DataFrame
 
 from crashworks.operators.aggregates import total_by
 
-# Up to this many distinct pairings (24 bytes each) are summed in memory; more stay on the cluster.
-IN_MEMORY_PAIRINGS = 1_000_000
+logger = logging.getLogger(__name__)
+
+COARSE_PLAYERS = 256
 
 _NEWTON_STEPS = 200
-_TOLERANCE = 1e-9
-_SUMS = ("surplus", "variance", "response")
+# A step this short leaves an error of about its square, or of its product with the accuracy of the step.
+_LAST_STEP = 1e-6
+_STEP_ACCURACY = 1e-2
+
+
+class _Sums(NamedTuple):
+    """Per player: wins less expected wins, their variance and their response to a direction; and the coarse model."""
 
-# Takes log-strengths and a direction and returns the three rows of ``_game_sums`` over all games.
-GameSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
+    surplus: np.ndarray
+    variance: np.ndarray
+    response: np.ndarray
+    coarse_variance: np.ndarray
 
 
-def fit_strengths(games: DataFrame, players: int, pairings: int, in_memory: int = IN_MEMORY_PAIRINGS) -> np.ndarray:
-    """The strength of each player, from ``pairings`` stored rows of ``winner``, ``loser`` (from 0) and ``n``."""
-    sums = _sums_in_memory(games) if pairings <= in_memory else _sums_on_cluster(games)
-    ratings = np.zeros(players)
-    previous = np.inf
+def fit_strengths(games: DataFrame, players: int, coarse_players: int = COARSE_PLAYERS) -> np.ndarray:
+    """The strength of each player, from stored rows of ``winner``, ``loser`` and ``n``.
+
+    Players are numbered from 0, best with the busiest first. ``coarse_players`` changes only the number of passes.
+    """
+    ratings, coarse = np.zeros(players), np.minimum(np.arange(players), coarse_players - 1)
+    if not players:
+        return ratings
     for _ in range(_NEWTON_STEPS):
-        step = _newton_step(sums, ratings)
-        reach = 2 * np.abs(step).max(initial=0.0)
-        # With very many games, floating-point noise stops the steps from shrinking above the tolerance.
-        if reach < _TOLERANCE or previous <= reach < 1e-5:
-            return np.exp(ratings)
+        step = _newton_step(games, ratings, coarse)
+        reach = max(np.abs(step).max(), np.ptp(step))
+        logger.debug("A Newton step moves ratings by up to %.2g.", reach)
+        if reach < _LAST_STEP:
+            return np.exp(ratings + step)
         # This damping always raises a logistic likelihood, so no line search is needed.
         ratings += step * np.log1p(reach) / reach
-        previous = reach
     raise ArithmeticError(f"The strengths did not settle in {_NEWTON_STEPS} steps.")
 
 
-def _newton_step(sums: GameSums, ratings: np.ndarray) -> np.ndarray:
-    """Solve information times step equals gradient, by conjugate gradients scaled with the diagonal."""
+def _newton_step(games: DataFrame, ratings: np.ndarray, coarse: np.ndarray) -> np.ndarray:
+    """Solve information times step equals gradient, by preconditioned conjugate gradients."""
     step = np.zeros_like(ratings)
-    surplus, variance, _ = sums(ratings, step)
-    against_anchor = _chance(ratings)
+    sums = _sum_games(games, ratings, step, coarse)
+    against_anchor = 1 / (1 + np.exp(-ratings))
     anchor_variance = 2 * against_anchor * (1 - against_anchor)
-    diagonal = variance + anchor_variance
-    residual = surplus + 1 - 2 * against_anchor
-    direction = residual / diagonal
+    between = sums.coarse_variance + sums.coarse_variance.T
+    information = np.diag(between.sum(axis=1) + np.bincount(coarse, anchor_variance)) - between
+    pooled = np.bincount(coarse)[coarse] > 1
+
+    def solved_roughly(gradient: np.ndarray) -> np.ndarray:
+        own = pooled * gradient / (sums.variance + anchor_variance)
+        return np.linalg.solve(information, np.bincount(coarse, gradient))[coarse] + own
+
+    residual = sums.surplus + 1 - 2 * against_anchor
+    direction = solved_roughly(residual)
     error = first_error = residual @ direction
     for _ in range(2 * len(ratings)):
-        if error <= 1e-10 * first_error:
+        if error <= _STEP_ACCURACY**2 * first_error:
             break
-        response = sums(ratings, direction)[2] + anchor_variance * direction
+        response = _sum_games(games, ratings, direction, coarse).response + anchor_variance * direction
         length = error / (direction @ response)
-        step = step + length * direction
-        residual = residual - length * response
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + (error / last_error) * direction
+        step, residual = step + length * direction, residual - length * response
+        correction = solved_roughly(residual)
+        error, last_error = residual @ correction, error
+        direction = correction + (error / last_error) * direction
     return step
 
 
-def _chance(advantage: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-advantage))
-
-
-def _game_sums(games: pa.Table | pa.RecordBatch, ratings: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """Per player: wins less expected wins, their variance, and how expected wins respond to ``direction``."""
-    winner, loser, count = (games[name].to_numpy() for name in ("winner", "loser", "n"))
-    upset = _chance(ratings[loser] - ratings[winner])
-    variance = count * upset * (1 - upset)
-
-    def per_player(values: np.ndarray, loser_sign: int) -> np.ndarray:
-        return np.bincount(winner, values, len(ratings)) + loser_sign * np.bincount(loser, values, len(ratings))
-
-    response = variance * (direction[winner] - direction[loser])
-    return np.stack([per_player(count * upset, -1), per_player(variance, 1), per_player(response, -1)])
-
-
-def _sums_in_memory(games: DataFrame) -> GameSums:
-    table = games.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")]).combine_chunks()
-    return lambda ratings, direction: _game_sums(table, ratings, direction)
-
+def _sum_games(games: DataFrame, ratings: np.ndarray, direction: np.ndarray, coarse: np.ndarray) -> _Sums:
+    """One pass over the games. All sums travel as the non-zero slots of one vector."""
+    players, size = len(ratings), coarse[-1] + 1
+    slots = 3 * players + size**2
 
-def _sums_on_cluster(games: DataFrame) -> GameSums:
-    def sums(ratings: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtotal = sum((_game_sums(batch, ratings, direction) for batch in batches), np.zeros((3, len(ratings))))
-            met = np.flatnonzero(subtotal.any(axis=0))
-            yield pa.record_batch({"player": met, **dict(zip(_SUMS, subtotal[:, met]))})
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        winner, loser, count = (batch[name].to_numpy() for name in ("winner", "loser", "n"))
+        upset = 1 / (1 + np.exp(ratings[winner] - ratings[loser]))
+        variance = count * upset * (1 - upset)
+        signed = [(count * upset, -1), (variance, 1), (variance * (direction[winner] - direction[loser]), -1)]
+        own = [np.bincount(winner, part, players) + sign * np.bincount(loser, part, players) for part, sign in signed]
+        return np.concatenate([*own, np.bincount(coarse[winner] * size + coarse[loser], variance, size**2)])
 
-        subtotals = games.mapInArrow(per_task, ", ".join(["player long", *[f"{name} double" for name in _SUMS]]))
-        totals = total_by(subtotals, "player", measures=_SUMS).toArrow()
-        result = np.zeros((len(_SUMS), len(ratings)))
-        result[:, totals["player"].to_numpy()] = [totals[name].to_numpy() for name in _SUMS]
-        return result
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = sum(map(of_batch, batches), np.zeros(slots))
+        yield pa.record_batch({"slot": np.flatnonzero(subtotal), "value": subtotal[subtotal != 0]})
 
-    return sums
+    filled = total_by(games.mapInArrow(of_task, "slot long, value double"), "slot", measures=["value"]).toArrow()
+    total = np.bincount(filled["slot"].to_numpy(), filled["value"].to_numpy(), slots)
+    return _Sums(*total[: 3 * players].reshape(3, players), total[3 * players :].reshape(size, size))

@@ -74,8 +74,9 @@ def _phrase_terms(texts: DataFrame) -> DataFrame:
     terms = learn_terms(total_by(uses.where(F.col("word") != ""), "word", measures=["weight"]))
     translated = lookup(uses.drop("weight"), terms, ["word"], "left")
     sets = translated.groupBy("digest").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    named = phrases.join(sets, "digest").withColumn("typical", F.min("typical").over(Window.partitionBy("terms")))
-    return ScratchTable(named.drop("digest"), "phrase-terms").frame
+    with ScratchTable(phrases.join(sets, "digest").drop("digest"), "phrase-sets") as described:
+        names = described.frame.groupBy("terms").agg(F.min("typical").alias("typical"))
+        return ScratchTable(lookup(described.frame.drop("typical"), names, ["terms"]), "phrase-terms").frame
 
 
 def _cores(phrases: DataFrame, min_rows: float) -> DataFrame:

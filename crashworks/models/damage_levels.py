@@ -11,6 +11,7 @@ from crashworks.models.features import (
     HIGHEST_LEVEL,
     linear_pipeline,
     person_features,
+    size_band,
     tags,
     vehicle_features,
 )
@@ -20,8 +21,8 @@ from crashworks.sources.tables import Source, read_tables
 from crashworks.storage.scratch import ScratchTable
 
 _OWN_CATEGORIES = ("kind", "make", "body_style", "alcohol", "speed", "casualty", "airbag")
-# Beyond this many rated units in a crash, their number says nothing more.
-_MANY_OTHERS = 5
+# A label's coefficient is held back as if it had about this many further examples without any effect.
+_PRIOR_EXAMPLES = 20
 
 
 def damage_level_model(spark: SparkSession, source: Source, *, split: datetime = DEFAULT_SPLIT) -> DataFrame:
@@ -52,8 +53,12 @@ def damage_level_model(spark: SparkSession, source: Source, *, split: datetime =
     # Least squares gives the same fit when equal examples are merged into their mean with a weight.
     alike = examples.where(training).groupBy(*categories, "others_level")
     weighted = alike.agg(F.avg(level).alias("label"), F.count("*").alias("weight"))
-    with ScratchTable(weighted, "damage-training") as merged:
-        learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
+    moments = {f"moment{power}": F.sum(F.col("weight") * F.pow("label", power)) for power in range(3)}
+    with ScratchTable(weighted, "damage-training", **moments) as merged:
+        size, total, squares = map(merged.metrics.get, moments)
+        # MLlib divides the penalty by the deviation of the labels.
+        penalty = _PRIOR_EXAMPLES / size * max(squares / size - (total / size) ** 2, 0) ** 0.5
+        learner = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=penalty, standardization=False)
         model = linear_pipeline(["others_level"], learner).fit(merged.frame.select("*", tags(categories)))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(HIGHEST_LEVEL)))
     return model.transform(examples.select("*", tags(categories))).select(*result, estimate.alias("estimate"))
@@ -76,6 +81,6 @@ def _with_other_units(examples: DataFrame) -> DataFrame:
     their_levels = F.when(training, F.col("training_levels")).otherwise(F.col("levels")) - F.zeroifnull(level)
     return lookup(examples, totals, CRASH_KEY).select(
         *examples.columns,
-        F.least(others, F.lit(_MANY_OTHERS)).alias("others"),
+        size_band(others).alias("others"),
         F.zeroifnull(F.try_divide(their_levels, others)).alias("others_level"),
     )

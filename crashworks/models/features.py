@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +16,20 @@ from crashworks.schemas import UNIT_KEY
 DEFAULT_SPLIT = datetime(2024, 7, 1, tzinfo=timezone.utc)
 HIGHEST_LEVEL = 7
 
-# Each of this many commonest labels gets a coefficient. Rarer and unseen ones share the baseline.
-_VOCABULARY = 256
+# Every label, however rare, is hashed to one of this many coefficients.
+_LABEL_BUCKETS = 1 << 16
 
 
 def rated_level(column: str) -> Column:
     """The level of a damage label on the scale of 0 to 7, or null if it is not on that scale."""
-    level = conditions.damage_level(column)
-    return F.when(level <= HIGHEST_LEVEL, level).cast("int")
+    digit = F.regexp_extract(column, f"^DAMAGED ([1-{HIGHEST_LEVEL}])(?![0-9])", 1)
+    return F.when(F.col(column) == "NO DAMAGE", 0).when(digit != "", digit.cast("int"))
+
+
+def size_band(count: Column) -> Column:
+    """A whole number up to 4 as it is, and one band more for each doubling beyond, without end. The sign is kept."""
+    doublings = F.signum(count) * (F.ceil(F.log2(F.abs(count))) + 2)
+    return F.when(F.abs(count) <= 4, count).otherwise(doublings).cast("int")
 
 
 def vehicle_features(units: DataFrame) -> DataFrame:
@@ -59,6 +65,6 @@ def tags(categories: Sequence[str]) -> Column:
 
 def linear_pipeline(numbers: Sequence[str], learner: Estimator) -> Pipeline:
     """Encode ``tags`` and the numeric columns as ``features`` and fit ``learner`` on them."""
-    encoder = CountVectorizer(inputCol="tags", outputCol="tag_vector", vocabSize=_VOCABULARY, binary=True)
+    encoder = HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_LABEL_BUCKETS)
     assembler = VectorAssembler(inputCols=["tag_vector", *numbers], outputCol="features")
     return Pipeline(stages=[encoder, assembler, learner])

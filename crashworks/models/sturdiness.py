@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
 from crashworks.functions.labels import all_present, if_known
-from crashworks.models.bradley_terry import IN_MEMORY_PAIRINGS, fit_strengths
+from crashworks.models.bradley_terry import COARSE_PLAYERS, fit_strengths
 from crashworks.operators.aggregates import count_by, stack, total_by
 from crashworks.operators.ranking import rank_all
 from crashworks.plans.two_unit_crashes import opponents
@@ -31,10 +31,11 @@ def contest_counts(units: DataFrame) -> DataFrame:
     return count_by(contests, F.col("own.make").alias("winner"), F.col("other.make").alias("loser"))
 
 
-def make_sturdiness_ratings(spark: SparkSession, source: Source, *, in_memory: int = IN_MEMORY_PAIRINGS) -> DataFrame:
+def make_sturdiness_ratings(spark: SparkSession, source: Source, *, coarse_makes: int = COARSE_PLAYERS) -> DataFrame:
     """Every contested make's wins, losses and Bradley-Terry strength.
 
     The fit needs only the count for each pairing of makes, so the units are read a single time.
+    ``coarse_makes`` trades the solver's memory against its passes and does not change the result.
     """
     contests = ScratchTable(contest_counts(read_table(spark, source, "units")), "contests")
     results = stack(
@@ -50,6 +51,6 @@ def make_sturdiness_ratings(spark: SparkSession, source: Source, *, in_memory: i
         games = games.join(numbers, side).withColumn(side, F.col("player")).drop("player")
     with ScratchTable(games, "games", last_player=F.max(F.greatest("winner", "loser"))) as numbered:
         players = numbered.metrics["last_player"] + 1 if numbered.rows else 0
-        strengths = fit_strengths(numbered.frame, players, numbered.rows, in_memory)
+        strengths = fit_strengths(numbered.frame, players, coarse_makes)
     fitted = spark.createDataFrame(pa.table({"player": np.arange(players), "strength": strengths}))
     return makes.join(fitted, "player").drop("player")

@@ -3,18 +3,18 @@
 Each crash is described by a few banded traits. A trait's surprise tells, in bits, how much rarer its
 band is than the usual one among comparable crashes: a death is rare, but far rarer where no vehicle
 was damaged. The score is the root of the summed squares, so that one implausible trait outweighs
-several that are merely uncommon.
+several that are merely uncommon. Counts are banded by doublings without a highest band, and a band
+that no other crash has is the more surprising the further out it lies.
 """
 
 import json
-import math
-from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
-from crashworks.models.features import rated_level
+from crashworks.models.features import rated_level, size_band
 from crashworks.operators.aggregates import count_by
 from crashworks.plans.summaries import crash_records
 from crashworks.schemas import CRASH_KEY
@@ -35,9 +35,6 @@ COMPARED_WITHIN = {
     "deaths": ("vehicle_damage",),
 }
 
-# Every trait is a band from 0 to one less than this.
-_BANDS = 9
-
 
 def unusual_crash_reports(spark: SparkSession, source: Source, *, review_share: float = 0.01) -> DataFrame:
     """Every crash with its ``score`` in bits, the trait that is its main ``reason``, and whether to ``review`` it."""
@@ -46,7 +43,7 @@ def unusual_crash_reports(spark: SparkSession, source: Source, *, review_share:
     crashes = ScratchTable(crash_records(spark, source).join(damage, CRASH_KEY, "left"), "crash-traits").frame
     banded = crashes.withColumn("traits", _traits())
 
-    surprises = {trait: table[_cell(trait)] for trait, table in _surprise_tables(banded).items()}
+    surprises = _surprises(banded)
     reason = F.greatest(*[F.struct(bits.alias("bits"), F.lit(name).alias("trait")) for name, bits in surprises.items()])
     score = F.sqrt(sum(bits * bits for bits in surprises.values()))
     scored = banded.select(*crashes.columns, score.alias("score"), reason["trait"].alias("reason"))
@@ -56,46 +53,48 @@ def unusual_crash_reports(spark: SparkSession, source: Source, *, review_share:
 
 
 def _traits() -> Column:
-    def band(value: Column, highest: int) -> Column:
-        return F.least(F.greatest(value, F.lit(0)), F.lit(highest)).cast("int")
-
-    units = F.col("unit_rows")
+    counts = {
+        "units": F.col("unit_rows"),
+        "persons": F.col("person_rows") - F.col("unit_rows"),
+        "charges": F.col("charge_rows"),
+        "property_entries": F.col("damage_rows"),
+        "injuries": F.coalesce("injuries", F.lit(-1)),
+        "deaths": F.zeroifnull("deaths"),
+    }
     return F.struct(
-        band(F.when(units <= 4, units).otherwise(F.ceil(F.log2(units)) + 2), 8).alias("units"),
-        band(F.col("person_rows") - units + 3, 6).alias("persons"),
-        band(F.col("charge_rows"), 6).alias("charges"),
-        band(F.col("worst_damage") + 1, 8).alias("vehicle_damage"),
-        band(F.col("damage_rows"), 4).alias("property_entries"),
-        band(F.col("injuries") + 1, 6).alias("injuries"),
-        band(F.col("deaths"), 3).alias("deaths"),
+        *[size_band(count).alias(name) for name, count in counts.items()],
+        F.coalesce("worst_damage", F.lit(-1)).alias("vehicle_damage"),
         *[F.col(flag).cast("int").alias(flag) for flag in ("alcohol", "hit_and_run", "speeding")],
     )
 
 
-def _cell(trait: str) -> Column:
-    """The position of a crash in the trait's table: the bands of the comparison, then the trait's own."""
-    position = F.lit(0)
-    for name in (*COMPARED_WITHIN[trait], trait):
-        position = position * _BANDS + F.col(f"traits.{name}")
-    return position
-
-
-def _surprise_tables(crashes: DataFrame) -> dict[str, Column]:
-    """For each trait, an array of the surprise in every cell. A trait has at most 729 cells."""
-    cells = crashes.select(F.posexplode(F.array(*map(_cell, COMPARED_WITHIN))).alias("trait", "cell"))
-    seen = Counter({(row.trait, row.cell): row.n for row in count_by(cells, "trait", "cell").collect()})
-    overall = [[1] * _BANDS for _ in COMPARED_WITHIN]
-    for (trait, cell), count in seen.items():
-        overall[trait][cell % _BANDS] += count
-
-    def surprises(trait: int, comparison: int) -> list[float]:
-        # One more crash, spread as over all crashes, keeps rare bands rare where little is comparable.
-        prior = [count / sum(overall[trait]) for count in overall[trait]]
-        counts = [seen[trait, comparison * _BANDS + band] + prior[band] for band in range(_BANDS)]
-        return [math.log2(max(counts) / count) for count in counts]
-
-    tables = {}
-    for index, (trait, within) in enumerate(COMPARED_WITHIN.items()):
-        bits = [value for comparison in range(_BANDS ** len(within)) for value in surprises(index, comparison)]
-        tables[trait] = F.from_json(F.lit(json.dumps(bits)), "array<double>")
-    return tables
+def _surprises(crashes: DataFrame) -> dict[str, Column]:
+    """Each trait's surprise, looked up by the bands of its comparison and its own.
+
+    Bands are logarithmic and a table has at most three dimensions, so it is small for any number of crashes.
+    """
+    axes = {trait: [F.col(f"traits.{name}") for name in (*within, trait)] for trait, within in COMPARED_WITHIN.items()}
+    cells = crashes.select(F.posexplode(F.array(*map(F.array, axes.values()))).alias("trait", "bands"))
+    seen = count_by(cells, "trait", "bands").collect()
+
+    surprises = {}
+    for index, (trait, bands) in enumerate(axes.items()):
+        found = {tuple(row.bands): row.n for row in seen if row.trait == index} or {(0,) * len(bands): 0}
+        places = np.array(list(found))
+        lowest = places.min(axis=0)
+        counts = np.zeros(np.ptp(places, axis=0) + 1)
+        counts[tuple((places - lowest).T)] = list(found.values())
+        position = F.lit(0)
+        for band, first, size in zip(bands, lowest.tolist(), counts.shape):
+            position = position * size + band - first
+        surprises[trait] = F.from_json(F.lit(json.dumps(_bits(counts).ravel().tolist())), "array<double>")[position]
+    return surprises
+
+
+def _bits(counts: np.ndarray) -> np.ndarray:
+    """How much rarer each band, on the last axis, is than the usual one. No crash counts as its own precedent."""
+    overall = counts.reshape(-1, counts.shape[-1]).sum(axis=0)
+    # One more crash, spread as over all others, keeps rare bands rare where little is comparable.
+    spread = np.maximum(overall - 1, 0) + 0.5 ** np.abs(np.arange(len(overall)) - overall.argmax())
+    precedents = np.maximum(counts - 1, 0) + spread / spread.sum()
+    return np.log2(precedents.max(axis=-1, keepdims=True) / precedents)

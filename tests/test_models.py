@@ -12,12 +12,14 @@ from crashworks.models.charge_groups import charge_wording_groups
 from crashworks.models.damage_levels import damage_level_model
 from crashworks.models.features import DEFAULT_SPLIT
 from crashworks.models.odds_ratios import casualty_odds_ratios
+from crashworks.models.ranking_stability import ranking_stability
 from crashworks.models.sturdiness import make_sturdiness_ratings
 from crashworks.models.unusual_crashes import unusual_crash_reports
 from crashworks.models.zip_clusters import zip_risk_clusters
+from crashworks.plans.published import alcohol_pairs, fatal_no_airbag_pairs, speeding_combinations
 from crashworks.schemas import UNIT_KEY
 from crashworks.sources.tables import read_tables
-from tests.support import read_records, rows, run_sql, write_tables
+from tests.support import ordered, read_records, rows, run_sql, write_tables
 
 CONTESTS = r"""
     WITH keyed AS (
@@ -72,8 +74,8 @@ def test_sturdiness_ratings(spark, request, tables):
     assert_strengths_are_the_best_fit(rows(make_sturdiness_ratings(spark, folder)), folder)
 
 
-@pytest.mark.parametrize("in_memory", [0, 100], ids=["on the cluster", "in memory"])
-def test_sturdiness_with_an_unbeaten_make_and_separate_leagues(spark, tmp_path, in_memory):
+@pytest.mark.parametrize("coarse_makes", [3, 100])
+def test_sturdiness_with_an_unbeaten_make_and_separate_leagues(spark, tmp_path, coarse_makes):
     contests = [("A", "B")] * 300 + [("B", "C")] * 7 + [("C", "B")] * 3 + [("X", "Y")]
     units = [
         {"crash_id": crash, "unit_nbr": level, "veh_make_id": make, "veh_dmag_scl_1_id": f"DAMAGED {level}"}
@@ -81,7 +83,8 @@ def test_sturdiness_with_an_unbeaten_make_and_separate_leagues(spark, tmp_path,
         for level, make in zip((9, 10), makes)
     ]
     folder = write_tables(tmp_path, units=units)
-    assert_strengths_are_the_best_fit(rows(make_sturdiness_ratings(spark, folder, in_memory=in_memory)), folder)
+    ratings = make_sturdiness_ratings(spark, folder, coarse_makes=coarse_makes)
+    assert_strengths_are_the_best_fit(rows(ratings), folder)
 
 
 @pytest.mark.parametrize("tables", ["larger_tables", "awkward"])
@@ -166,6 +169,41 @@ def test_damage_model_estimates_every_unit(spark, request, tables):
     assert all(0 <= estimate <= 7 for *_, estimate in estimated)
 
 
+def test_a_rare_make_among_a_thousand_moves_its_own_estimate(spark, tmp_path):
+    common = [(f"MAKE {make}", f"DAMAGED {level}") for make in range(1_000) for level in (2, 3, 4) * 4]
+    unrated = [("RARE", "DAMAGED 0"), ("MAKE 1", "DAMAGED 07"), ("UNSEEN", "DAMAGED 10")]
+    units = [
+        {"crash_id": crash, "unit_nbr": 1, "veh_make_id": make, "veh_dmag_scl_1_id": label}
+        for crash, (make, label) in enumerate([*unrated, *common, *[("RARE", "DAMAGED 7 WRECKED")] * 8])
+    ]
+    rare, usual, unseen, *_ = rows(damage_level_model(spark, write_tables(tmp_path, units=units)))
+    assert [unit[2:4] for unit in (rare, usual, unseen)] == [(None, "missing")] * 3
+    assert rare[4] > 3.8
+    assert (usual[4], unseen[4]) == pytest.approx((3, 3), abs=0.05)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward", "empty"])
+def test_ranking_stability_matches_resampling_every_crash(spark, request, tables):
+    folder, generator = request.getfixturevalue(tables), np.random.default_rng(0)
+    units, persons, charges = read_tables(spark, folder, "units", "primary_person", "charges")
+    analyses = {
+        3: fatal_no_airbag_pairs(units, persons),
+        8: alcohol_pairs(units, persons),
+        10: speeding_combinations(units, persons, charges),
+    }
+    expected = []
+    for number, shares in ((number, rows(counts)) for number, counts in analyses.items()):
+        weights = {crash: generator.poisson(1, 4_000) for crash, _, _ in shares}
+        labels = [label for [label] in ordered({(label,) for _, label, _ in shares})]
+        own = [[(crash, n) for crash, other, n in shares if other == label] for label in labels]
+        totals = np.array([sum(n * weights[crash] for crash, n in part) for part in own]).reshape(-1, 4_000)
+        places = np.argsort(-totals, axis=0, kind="stable").argsort(axis=0)
+        for label, part, chance in zip(labels, own, ((places < 5) & (totals > 0)).mean(axis=1)):
+            error = pytest.approx(sum(n * n for _, n in part) ** 0.5)
+            expected.append((number, label, sum(n for _, n in part), error, pytest.approx(chance, abs=0.05)))
+    assert rows(ranking_stability(spark, folder)) == expected
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "larger_tables", "awkward"])
 def test_zip_clusters_are_tight_and_stable(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -212,18 +250,20 @@ def test_wording_groups_join_typos_abbreviations_and_additions(spark, tmp_path):
 
 def test_implausible_reports_are_picked_for_review(spark, larger_tables, tmp_path):
     tables = {table: read_records(larger_tables, table) for table in ("units", "primary_person", "charges", "damages")}
-    for crash, level in ((1, "NO DAMAGE"), (2, "DAMAGED 3"), (3, "DAMAGED 3")):
+    for crash, level in ((1, "NO DAMAGE"), (2, "DAMAGED 3"), (3, "DAMAGED 3"), (4, "DAMAGED 3"), (5, "DAMAGED 3")):
         keys = [{"crash_id": crash, "unit_nbr": unit} for unit in (1, 2)]
         tables["units"] += [{**key, "veh_dmag_scl_1_id": level} for key in keys]
         tables["primary_person"] += [{**key, "death_cnt": int(crash == 1)} for key in keys]
     tables["primary_person"] += [{"crash_id": 2, "unit_nbr": 1}] * 9
     tables["charges"] += [{"crash_id": 2, "unit_nbr": 1, "charge": "DWI"}] * 9
+    tables["charges"] += [{"crash_id": 4, "charge": "DWI"}] * 6 + [{"crash_id": 5, "charge": "DWI"}] * 600
     random.Random(1).shuffle(tables["units"])
 
     scored = unusual_crash_reports(spark, write_tables(tmp_path, **tables)).toPandas().set_index("crash_id")
     assert set(scored.index) == {row["crash_id"] for records in tables.values() for row in records} - {None}
     assert list(scored.review[[1, 2, 3]]) == [True, True, False]
     assert scored.reason[1] == "deaths" and scored.reason[2] in ("persons", "charges")
+    assert scored.score[5] > scored.score[4] + 3
     assert 0.008 <= scored.review.mean() <= 0.0101
 
 
