@@ -6,6 +6,7 @@ chunks gives one logit. A single odd chunk therefore cannot condemn a long docum
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,22 @@ CHUNK_BYTES = CHUNK_POSITIONS + FILTER_BYTES - 1
 
 # The symbol that fills up a text shorter than one chunk.
 _PADDING = 256
-_CHUNKS_AT_ONCE = 256
+_CHUNKS_AT_ONCE = 192
+
+
+class Chunks:
+    """The chunks that cover some texts. A text's last chunk ends with it, and an empty text has one too."""
+
+    def __init__(self, texts: Texts):
+        self._offsets, self._lengths = texts.offsets, texts.lengths
+        self._last_starts = np.maximum(self._lengths - CHUNK_BYTES, 0)
+        self._windows = sliding_window_view(np.pad(texts.data, (0, CHUNK_BYTES)), CHUNK_BYTES)
+        self.counts = 1 - (-self._last_starts // CHUNK_POSITIONS)
+
+    def take(self, owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """One row of symbols for each pair of a text and the number of one of its chunks."""
+        starts = self._offsets[owners] + np.minimum(numbers * CHUNK_POSITIONS, self._last_starts[owners])
+        return np.where(np.arange(CHUNK_BYTES) < self._lengths[owners, None], self._windows[starts], np.int16(_PADDING))
 
 
 class ByteCNN(NamedTuple):
@@ -42,27 +58,37 @@ class ByteCNN(NamedTuple):
             return generator.normal(0, deviation, shape).astype(np.float32)
 
         inputs = FILTER_BYTES * dimensions
-        convolution = normal(1, _PADDING + 1, dimensions), normal(inputs**-0.5, inputs, filters), normal(0, filters) - 2
-        return cls(*convolution, normal(filters**-0.5, filters, hidden), normal(0, hidden), normal(0, hidden), normal(0, 1))
+        return cls(
+            embedding=normal(1, _PADDING + 1, dimensions),
+            filters=normal(inputs**-0.5, inputs, filters),
+            # The greatest of a chunk's random responses is about 2.
+            filter_bias=np.full(filters, -2, np.float32),
+            hidden=normal(filters**-0.5, filters, hidden),
+            hidden_bias=np.zeros(hidden, np.float32),
+            output=np.zeros(hidden, np.float32),
+            output_bias=np.zeros(1, np.float32),
+        )
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """The probability of label 1 for each text."""
-        logits = np.zeros(len(texts)) + self.output_bias
-        for chunks, owners, shares in _chunks(texts):
-            pooled = np.full((len(chunks), len(self.filter_bias)), -np.inf, np.float32)
-            for response in self._responses(chunks):
-                np.maximum(pooled, response, out=pooled)
-            np.add.at(logits, owners, shares * (self._rate(pooled + self.filter_bias) @ self.output))
-        return sigmoid(logits)
-
-    def gradient(self, texts: Texts, labels: np.ndarray) -> "ByteCNN":
-        """The gradient of the mean log loss. A pooled value passes it on only to the window that won."""
-        parts = [(*self._winners(chunks), owners, shares) for chunks, owners, shares in _chunks(texts)]
-        features, windows, owners, shares = map(np.concatenate, zip(*parts))
-        ratings = self._rate(features)
+        cover = Chunks(texts)
+        owners, numbers, sums = owners_of(cover.counts), expand(0, cover.counts), np.zeros(len(texts))
+        for batch in _batches(len(owners)):
+            pooled = reduce(np.maximum, self._responses(cover.take(owners[batch], numbers[batch])))
+            np.add.at(sums, owners[batch], self._rate(pooled + self.filter_bias) @ self.output)
+        return sigmoid(sums / cover.counts + self.output_bias)
+
+    def gradient(self, chunks: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> "ByteCNN":
+        """The gradient of the mean log loss of some texts, given their chunks and the text of each.
+
+        A pooled value passes it on only to the window that won.
+        """
+        parts = [self._winners(chunks[batch]) for batch in _batches(len(chunks))]
+        features, windows = map(np.concatenate, zip(*parts))
+        ratings, shares = self._rate(features), 1 / np.bincount(owners)[owners]
         logits = np.bincount(owners, shares * (ratings @ self.output)) + self.output_bias
 
-        by_logit = (sigmoid(logits) - labels) / len(texts)
+        by_logit = (sigmoid(logits) - labels) / len(labels)
         by_chunk = by_logit[owners] * shares
         by_hidden = np.outer(by_chunk, self.output) * (ratings > 0)
         by_feature = by_hidden @ self.hidden.T
@@ -97,16 +123,25 @@ class ByteCNN(NamedTuple):
         return np.maximum(features @ self.hidden + self.hidden_bias, 0)
 
 
-def train(texts: Texts, labels: np.ndarray, steps: int, batch_texts: int = 16, rate: float = 0.02) -> ByteCNN:
-    """Fit with Adam on whole texts, drawing both labels equally often. The result depends on the input alone."""
-    model, generator = ByteCNN.untrained(), np.random.default_rng(0)
+def train(
+    texts: Texts, labels: np.ndarray, steps: int, batch_texts: int = 32, text_chunks: int = 16, rate: float = 0.02
+) -> ByteCNN:
+    """Fit with Adam, drawing both labels equally often. The result depends on the input alone.
+
+    A step estimates each drawn text's mean from ``text_chunks`` chunks that are spread over all of it from a
+    random start, so it costs the same however long the texts are.
+    """
+    model, generator, cover = ByteCNN.untrained(), np.random.default_rng(0), Chunks(texts)
     if not len(labels):
         return model
     chances = 1 / np.bincount(labels)[labels]
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = generator.choice(len(labels), batch_texts, p=chances / chances.sum())
-        gradients = model.gradient(Texts.from_arrow(texts.to_arrow().take(drawn)), labels[drawn])
+        taken = np.minimum(cover.counts[drawn], text_chunks)
+        owners = owners_of(taken)
+        places = (expand(0, taken) + generator.random(batch_texts)[owners]) * (cover.counts[drawn] / taken)[owners]
+        gradients = model.gradient(cover.take(drawn[owners], places.astype(np.int64)), owners, labels[drawn])
         pace = rate * min(1, 2 * (1 - (step - 1) / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(model, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -115,15 +150,5 @@ def train(texts: Texts, labels: np.ndarray, steps: int, batch_texts: int = 16, r
     return model
 
 
-def _chunks(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of chunks, each with its text and its share of that text. A text's last chunk ends with it."""
-    last_start = np.maximum(texts.lengths - CHUNK_BYTES, 0)
-    counts = 1 - (-last_start // CHUNK_POSITIONS)
-    owners = owners_of(counts)
-    starts = texts.offsets[owners] + np.minimum(expand(0, counts) * CHUNK_POSITIONS, last_start[owners])
-    lengths, shares = texts.lengths[owners], 1 / counts[owners]
-    windows = sliding_window_view(np.pad(texts.data, (0, CHUNK_BYTES)), CHUNK_BYTES)
-    for first in range(0, len(starts), _CHUNKS_AT_ONCE):
-        batch = slice(first, first + _CHUNKS_AT_ONCE)
-        inside = np.arange(CHUNK_BYTES) < lengths[batch, None]
-        yield np.where(inside, windows[starts[batch]], np.int16(_PADDING)), owners[batch], shares[batch]
+def _batches(chunks: int) -> Iterator[slice]:
+    return (slice(first, first + _CHUNKS_AT_ONCE) for first in range(0, chunks, _CHUNKS_AT_ONCE))

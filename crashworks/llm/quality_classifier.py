@@ -17,7 +17,7 @@ def fit_quality_model(
     *,
     max_rows: int = 4096,
     max_bytes: int = 32 << 20,
-    steps: int = 300,
+    steps: int = 400,
     text: str = "text",
 ) -> ByteCNN:
     """Fit the network to the whole texts of a sample of the documents that have ``binary_labels``.

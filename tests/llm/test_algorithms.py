@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crashworks.llm.arrays import SubstringHashes, covered, expand, offsets_of, sort_with_order
-from crashworks.llm.byte_cnn import ByteCNN
+from crashworks.llm.arrays import SubstringHashes, covered, expand, offsets_of, owners_of, sort_with_order
+from crashworks.llm.byte_cnn import ByteCNN, Chunks
 from crashworks.llm.difference_cover import suffix_array
 from crashworks.llm.fm_index import FMIndex
 from crashworks.llm.texts import Texts
@@ -70,7 +70,9 @@ def test_network_gradient_matches_finite_differences():
         chances = model._replace(**{name: getattr(model, name) + change}).probabilities(texts)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    for name, gradient in model.gradient(texts, labels)._asdict().items():
+    cover = Chunks(texts)
+    owners = owners_of(cover.counts)
+    for name, gradient in model.gradient(cover.take(owners, expand(0, cover.counts)), owners, labels)._asdict().items():
         step = 1e-3 * gradient / np.linalg.norm(gradient)
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (gradient * step).sum(), rel=0.02)
 
