@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crashworks.llm.decontamination import find_contamination
 from crashworks.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
-from crashworks.llm.queries import sequence_manifest
+from crashworks.llm.packing import decompose, number_sequences
+from crashworks.llm.queries import tokenizer_file
 from crashworks.llm.simhash import drop_near_duplicates
 from crashworks.llm.suffix_dedup import remove_repeats
 from crashworks.llm.tables import DOCUMENT_COLUMNS, read_table
@@ -21,8 +22,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that name one, and drop the documents that are in none of them."""
-    judged = identify_languages(docs, fit_language_model(docs), keep=DOCUMENT_COLUMNS)
+    """Learn the languages from the rows that name one, and drop the documents that are in none of them.
+
+    If no row names a language there is nothing to judge by, and only texts without a letter go.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    judged = identify_languages(docs, model, keep=DOCUMENT_COLUMNS)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(accepted).select(*DOCUMENT_COLUMNS)
 
@@ -45,8 +52,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences whose lengths are powers of two."""
-    return sequence_manifest(docs)
+    """Cut the documents' tokens into sequences whose lengths are powers of two, each with its ids and a checksum."""
+    return number_sequences(decompose(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -5,7 +5,7 @@ exceeds the budget. Spark descends the upper levels with joins until both subtre
 tasks finish the walk on sorted arrays, in which a node is a range.
 
 The budget is released in steps. Cut a fingerprint into ``max_distance + 1`` blocks: for any close pair there
-is a block from which, going round, the first j blocks hold fewer than j differences. So the trie is built
+is a block from which, read cyclically, the first j blocks hold fewer than j differences. So the trie is built
 once per rotation with one more error allowed in each block. That loses no pair, and prunes most of them
 near the root, where the trie is dense.
 """

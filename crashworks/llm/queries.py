@@ -23,7 +23,12 @@ from crashworks.storage.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 # The crawl's rules, as host, path and verdict.
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,13 +40,7 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
-    return sequence_manifest(read_table(spark, source, "documents"), tokenizer_dir)
-
-
-def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` with a checksum in place of their ids. The folder defaults to ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    pieces = decompose(docs, f"{folder}/{TOKENIZER}")
+    pieces = decompose(read_table(spark, source, "documents"), tokenizer_file(tokenizer_dir))
     return number_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -108,6 +107,11 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
     return score_toxicity(docs, fit_toxicity_model(docs, labels), keep=["doc_id", "held_out"])
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production tokenizer in a folder on any file system, by default the local ``TOKENIZER_DIR``."""
+    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER}"
+
+
 def _with_held_out(spark: SparkSession, source: Source, label: str, held_out: Column) -> tuple[DataFrame, DataFrame]:
     """All documents with the flag ``held_out``, and the labels of the others."""
     docs = read_table(spark, source, "documents").select("doc_id", "text", held_out.alias("held_out"))

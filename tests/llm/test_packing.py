@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crashworks.llm.packing import decompose, number_sequences, pack
-from crashworks.llm.queries import TOKENIZER, sequence_manifest
+from crashworks.llm.queries import TOKENIZER, packed_sequences
 from crashworks.llm.texts import Texts
 from crashworks.llm.tokenizer import BatchTokenizer
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashes
@@ -49,11 +49,11 @@ def test_every_id_lies_in_one_piece_of_binary_length(spark):
             start += length
 
     docs = with_clashes(documents(spark, records), "start", "length", "ids", "sequence_id")
-    pieces = sorted(sequence_manifest(docs).collect(), key=lambda piece: piece.sequence_id)
+    pieces = sorted(packed_sequences(spark, {"documents": docs}).collect(), key=lambda piece: piece.sequence_id)
     assert bag([piece[:5] for piece in pieces]) == bag(expected)
     assert [(piece.sequence_id, piece.offset) for piece in pieces] == [(number, 0) for number in range(len(pieces))]
     assert [2**piece.bucket for piece in pieces] == sorted(piece.length for piece in pieces)
-    assert bag(sequence_manifest(docs.repartition(5))) == bag(pieces)
+    assert bag(packed_sequences(spark, {"documents": docs.repartition(5)})) == bag(pieces)
 
 
 def test_stored_buckets_decode_to_the_text(spark, tmp_path):

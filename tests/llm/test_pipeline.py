@@ -51,6 +51,11 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert bag(packed) == bag([(row[0], True) for row in states[-1]])
 
 
+def test_a_corpus_that_names_no_language_keeps_its_texts(spark):
+    docs = frame(spark, DOCUMENTS, [document(1, "text", None), document(2, "1 2", None), document(3, None, None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [document(1, "text", None)]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, ITEMS, []).write.parquet(str(tmp_path / "benchmark.parquet"))

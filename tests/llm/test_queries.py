@@ -1,9 +1,10 @@
-"""The queries whose result SQL can state, held to that SQL."""
+"""The queries whose result SQL can state, held to that SQL, and the command line."""
 
 import duckdb
 import pytest
 
 from crashworks.definitions import defining_sql
+from crashworks.llm.__main__ import main
 from crashworks.llm.queries import archived_pages, benchmark_overlap, repeated_passages, url_verdicts
 from tests.support import assert_same
 
@@ -15,3 +16,9 @@ def test_query_matches_its_sql(spark, sample_tables, query):
             connection.read_parquet(f"{sample_tables}/{table}.parquet").create_view(table)
         expected = connection.sql(defining_sql(query)).to_arrow_table()
     assert_same(query(spark, sample_tables), expected)
+
+
+def test_command_line_stores_a_result(spark, sample_tables, tmp_path):
+    main(["benchmark_overlap", "--tables", sample_tables, "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/benchmark_overlap.parquet")
+    assert stored.count() == spark.read.parquet(f"{sample_tables}/documents.parquet").count()
