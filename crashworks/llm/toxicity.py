@@ -46,7 +46,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    significance: float = 2.5,
+    significance: float = 2.1,
     regularisation: float = 1e-5,
     text: str = "text",
 ) -> ToxicityModel:
