@@ -59,8 +59,8 @@ def _contenders(figures: DataFrame) -> DataFrame:
     bounded = figures.select("*", "group.analysis", (F.col("n") - _FALL * F.col("std_error")).alias("floor"))
     safest = first_per_group(bounded, ["analysis"], [F.desc("floor")], LISTED)
     bars = safest.groupBy("analysis").agg(F.min("floor").alias("bar"))
-    reaching = bounded.join(F.broadcast(bars), "analysis").where(F.col("n") + _RISE * F.col("std_error") >= F.col("bar"))
-    return reaching.select("group")
+    reaches = F.col("n") + _RISE * F.col("std_error") >= F.col("bar")
+    return bounded.join(F.broadcast(bars), "analysis").where(reaches).select("group")
 
 
 def _kinds_of_crashes(shares: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def write_report_set(
         # Rows need their numbers only to be told their volume.
         if (index.metrics["longest"] or 0) > volume_rows:
             volume = F.nullif(F.ceil(F.col("_row") / volume_rows), F.lit(1))
-            body = number_within(body, ["report"], order, "_row").withColumn("report", F.concat_ws(".", "report", volume))
+            numbered = number_within(body, ["report"], order, "_row")
+            body = numbered.withColumn("report", F.concat_ws(".", "report", volume))
         lines = stack(body, index.frame.select("report", render(f"{title}:").alias("_heading")))
         volumes = lines.repartition("report").sortWithinPartitions("report", F.col("_heading").isNull(), *order)
         text = volumes.select("report", F.coalesce("_heading", render(template)).alias("line"))

@@ -72,7 +72,7 @@ class Extract:
             breaks = file.opening > 0 and 2 <= file.uneven <= 2 * file.closing
             whole = breaks if multi_line is None else multi_line
             self._unclosed += 0 if whole and breaks else file.opening
-            layouts[file.header, whole].append(literal_path(file.uri))
+            layouts[file.header or "", whole].append(literal_path(file.uri))
         self.version = hashlib.sha256(repr([(file.uri, file.stamp) for file in files]).encode()).hexdigest()
         self._lines = stack(*[self._read(paths, *key) for key, paths in (layouts or {("", False): [path]}).items()])
 
@@ -97,7 +97,7 @@ class Extract:
 
     def _read(self, paths: Sequence[str], header: str, multi_line: bool) -> DataFrame:
         """The lines of files with one header, typed and with their defects flagged."""
-        names = next(csv.reader([header.lstrip("﻿").lower()]))
+        names = next(csv.reader([header.lstrip("\ufeff").lower()]))
         allowed = {name: (0, 1) if name in self._optional else (1,) for name in self._schema.names}
         if missing := [name for name, counts in allowed.items() if names.count(name) not in counts]:
             raise InputError(f"{paths[0]} must name each of these columns exactly once: {', '.join(missing)}")
@@ -128,11 +128,12 @@ def _inspect(spark: SparkSession, path: str) -> list[Row]:
     lines = spark.read.text(path).select(line, file, F.monotonically_increasing_id().alias("order"))
     uneven = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     opens, closes = uneven & ends_inside_quotes(line), uneven & starts_inside_quotes(line)
-    modified = F.unix_micros(file.file_modification_time)
+    # A set of one value rather than a maximum, which lets Spark aggregate the header text without sorting the lines.
+    state = F.collect_set(F.array(file.file_size, F.unix_micros(file.file_modification_time)))[0]
     files = lines.where(F.trim(line) != "").groupBy(file.file_path.alias("uri"))
     return files.agg(
         F.min_by(line, F.when(file.file_block_start == 0, F.col("order"))).alias("header"),
-        F.array(F.max(file.file_size), F.max(modified), F.sum(F.hash(line))).alias("stamp"),
+        F.array_append(state, F.sum(F.hash(line))).alias("stamp"),
         F.count_if(opens).alias("opening"),
         F.count_if(closes).alias("closing"),
         F.count_if(opens | closes).alias("uneven"),

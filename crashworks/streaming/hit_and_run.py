@@ -67,9 +67,9 @@ class HitAndRunMatches:
     def _append(self, batch: DataFrame, load: Load) -> None:
         """Store a batch of matches, which have both times, and of arrivals, which have their own only."""
         earlier = self._tables.read_latest("newest")
-        newest = earlier.first() or dict.fromkeys(_TIMES)
         leeway = F.expr(f"INTERVAL {self._disorder}")
-        strayed = any_of(F.col(time) + leeway <= F.lit(newest[time]).cast("timestamp") for time in _TIMES)
+        limits = earlier.agg(*[F.unix_micros(F.max(time) - leeway) for time in _TIMES]).first()
+        strayed = any_of(F.unix_micros(time) <= limit for time, limit in zip(_TIMES, limits))
         with computed_once(batch) as rows:
             load.write("matches", rows.where(all_present(_TIMES)))
             load.write("set_aside", in_few_files(rows.where(~all_present(_TIMES) & strayed)))

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,8 +58,8 @@ def frame(spark, schema, tuples):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -107,6 +108,17 @@ def rows_shuffled(spark, action):
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def unreliable(table):
+    """The same rows from tasks that deliver them all and then fail on their first attempt."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return table.mapInArrow(deliver, table.schema)
+
+
 @contextmanager
 def stopped_before_commit():
     """Make the load inside the block fail at the worst moment: with its data written but not committed."""

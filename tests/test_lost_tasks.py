@@ -1,25 +1,13 @@
 """Results stay exact when tasks die halfway and are run again."""
 
 import pytest
-from pyspark import TaskContext
 
 from crashworks.catalog import batch_queries
 from crashworks.definitions import defining_sql
 from crashworks.schemas import SCHEMAS
 from crashworks.sources.tables import read_table
 from crashworks.storage.scratch import ScratchTable
-from tests.support import assert_same, run_sql
-
-
-def unreliable(rows):
-    """The same rows from tasks that deliver them all and then fail on their first attempt."""
-
-    def deliver(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("executor lost")
-
-    return rows.mapInArrow(deliver, rows.schema)
+from tests.support import assert_same, run_sql, unreliable
 
 
 def test_a_scratch_table_counts_retried_rows_once(spark):

@@ -304,4 +304,5 @@ def test_validate_persons(answer):
     bad = [*[(1, 2, "7030", 0, 0)] * 2, (None, 1, None, -1, 121)]
     persons = table(f"{KEY} drvr_zip tot_injry_cnt prsn_age", *good, *bad)
     found = answer("validate_persons", units=table(KEY, (1, 1), (1, 1)), primary_person=persons)
-    assert found == [*[(1, 2, "7030", at(), "no_unit,bad_zip")] * 2, (None, 1, None, at(), "missing_key,bad_count,bad_age")]
+    unknown_unit = (1, 2, "7030", at(), "no_unit,bad_zip")
+    assert found == [unknown_unit, unknown_unit, (None, 1, None, at(), "missing_key,bad_count,bad_age")]
