@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashworks.llm.arrays import offsets_of
 from crashworks.llm.bloom_cascade import build_cascade
 from crashworks.llm.tasks import column, unshadowed
+from crashworks.storage.scratch import ScratchTable
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -22,7 +23,13 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, url: str = "url", keep: Sequence[str] = ("page_id",)
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    default: str = ALLOW,
+    rules_per_pass: int = 50_000_000,
+    url: str = "url",
+    keep: Sequence[str] = ("page_id",),
 ) -> DataFrame:
     """Judge every page by ``rules``, a table of ``host``, ``path`` and ``verdict`` (allow or block).
 
@@ -34,24 +41,44 @@ def filter_urls(
     A URL that is null or has no ``://`` has an empty host and path, and fits no rule. Pages are judged one by
     one, so null and repeated ids pass through. A rule without a host or a known verdict is ignored, and one
     with a null path fits every path. ``pages`` is read twice and must give the same rows both times.
+
+    A cascade takes about two bytes per rule and is sent to every task. The rules are therefore counted, and more
+    than ``rules_per_pass`` are divided among several cascades that are applied one after another.
     """
     listed = rules.select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     ).where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    depths, lengths = listed.agg(F.collect_set(F.size(_labels(F.col("host")))), F.collect_set(F.length("path"))).first()
+    shapes = [F.collect_set(size) for size in (F.size(_labels(F.col("host"))), F.length("path"))]
+    count, depths, lengths = listed.agg(F.count("*"), *shapes).first()
+    passes = 1 + count // rules_per_pass
 
     address = F.coalesce(column(url).cast("string"), F.lit(""))
     carried = unshadowed(keep, ["host", "path", "rule", "verdict"])
-    parsed = pages.select(
+    judged = pages.select(
         F.struct(*map(column, carried)).alias("page"),
         _lower(F.regexp_extract(address, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(address, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("candidates", _candidate_rules(F.col("host"), F.col("path"), depths, lengths))
+        F.lit(None).alias("best"),
+    )
+    for number in range(passes):
+        before = ScratchTable(judged, "judged-pages").frame if number else judged
+        share = listed.where(F.pmod(F.xxhash64("host", "path"), F.lit(passes)) == number)
+        judged = _apply_rules(before, share, _candidate_rules(F.col("host"), F.col("path"), depths, lengths))
+    return judged.select(
+        "page.*",
+        "host",
+        "path",
+        F.concat("best.host", "best.path").alias("rule"),
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+    )
 
-    keys = F.transform("candidates", _key)
+
+def _apply_rules(pages: DataFrame, rules: DataFrame, candidates: Column) -> DataFrame:
+    """Replace each page's ``best`` rule by a better one among those of its ``candidates`` that are in ``rules``."""
+    asking, keys = pages.withColumn("candidates", candidates), F.transform("candidates", _key)
     cascade = build_cascade(
-        listed.select(_key(F.struct("host", "path", "verdict")).alias("key")),
-        parsed.select(F.explode_outer(keys).alias("key")),
+        rules.select(_key(F.struct("host", "path", "verdict")).alias("key")),
+        asking.select(F.explode_outer(keys).alias("key")),
     )
 
     @F.arrow_udf("array<boolean>")
@@ -60,14 +87,8 @@ def filter_urls(
         return pa.ListArray.from_arrays(offsets, pa.array(cascade.contains(lists.flatten())))
 
     fitting = F.filter("candidates", lambda _, place: F.col("listed")[place])
-    judged = parsed.withColumn("listed", are_listed(keys)).withColumn("best", F.array_max(fitting))
-    return judged.select(
-        "page.*",
-        "host",
-        "path",
-        F.concat("best.host", "best.path").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
-    )
+    answered = asking.withColumn("listed", are_listed(keys))
+    return answered.withColumn("best", F.greatest("best", F.array_max(fitting))).select(*pages.columns)
 
 
 def _candidate_rules(host: Column, path: Column, depths: list[int], lengths: list[int]) -> Column:

@@ -24,7 +24,8 @@ def test_cascade_is_exact_where_its_first_level_is_not(spark):
         build_cascade(keys, keys, max_bytes=1_000)
 
 
-def test_longest_fitting_rule_decides_without_a_join(spark):
+@pytest.mark.parametrize("rules_per_pass", [100, 7])
+def test_longest_fitting_rule_decides_without_a_join(spark, rules_per_pass):
     cases = [
         (1, "http://a.NET/x?y#z", "a.net", "/x", "net/", "block"),
         (2, "https://www.Example.net/en/1", "www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -46,7 +47,8 @@ def test_longest_fitting_rule_decides_without_a_join(spark):
     ties = [("both.test", "/", "allow"), ("both.test", "/", "block"), ("a.tie.test", "/", "allow")]
     odd = [("tie.test", "/bc", "block"), ("ANY.test", None, "block"), (None, "", "block"), ("com", "/", None)]
     pages = with_clashes(frame(spark, PAGES, [case[:2] for case in cases]), "host", "verdict", "candidates", "page")
-    result = filter_urls(pages, frame(spark, RULES, [*URL_RULES, *URL_RULES, *ties, *odd]))
+    rules = frame(spark, RULES, [*URL_RULES, *URL_RULES, *ties, *odd])
+    result = filter_urls(pages, rules, rules_per_pass=rules_per_pass)
     assert bag(result) == bag([(case[0], *case[2:]) for case in cases])
     assert "Join" not in executed_plan(result) and "Exchange" not in executed_plan(result)
 
