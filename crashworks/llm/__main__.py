@@ -1,4 +1,4 @@
-"""Run a corpus query from the command line: ``python -m crashworks.llm <query> --tables <folder> --output <folder>``."""
+"""The command line: ``python -m crashworks.llm <query> --tables <folder> --output <folder>``."""
 
 import argparse
 from collections.abc import Sequence

@@ -94,7 +94,7 @@ def identify_languages(
 
 
 def _words(characters: Texts, alphabet: Alphabet) -> tuple[Spans, np.ndarray, list[np.ndarray]]:
-    """The runs of letters of one script, their scripts, and the buckets of each letter's pair and triple and each word."""
+    """The runs of letters of one script, their scripts, and the buckets of all pairs, triples and spellings."""
     script = alphabet.script.take(characters.data, mode="clip")
     words = characters.runs(script)
     letters = alphabet.lower.take(characters.data.compress(script)).astype(np.uint64)

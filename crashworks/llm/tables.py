@@ -6,12 +6,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from crashworks.sources.tables import Source
+from crashworks.storage.files import total_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# A file of up to the larger size may be a single row group, which only one task can read.
+_LEAST_TASK_BYTES, _ROW_GROUP_BYTES = 2 << 20, 128 << 20
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One table of ``source``, which is a folder of ``<table>.parquet`` or a mapping of DataFrames."""
+    """One table of ``source``, which is a folder of ``<table>.parquet`` or a mapping of DataFrames.
+
+    Work on a text costs far more than moving it, so a small table in fewer files than cores is dealt out.
+    """
     if isinstance(source, Mapping):
         return source[name]
-    return spark.read.parquet(f"{os.fspath(source)}/{name}.parquet")
+    path, cores = f"{os.fspath(source)}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    files = len(table.inputFiles())
+    if files < cores and files * _LEAST_TASK_BYTES < total_bytes(spark, path) <= files * _ROW_GROUP_BYTES:
+        return table.repartition(cores)
+    return table

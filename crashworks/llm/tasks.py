@@ -53,7 +53,9 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], task: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Run a task on each whole group. The caller bounds the size of the groups."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

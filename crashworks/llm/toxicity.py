@@ -58,7 +58,8 @@ def fit_toxicity_model(
     """
     spelling = unicode_alphabet().lower.copy()
     spelling[list(map(ord, _STAND_INS))] = list(map(ord, _STAND_INS))
-    counts = count_features(with_labels(docs, labels, text), partial(_present, spelling), _BUCKETS, "text", F.col("label"))
+    labelled = with_labels(docs, labels, text)
+    counts = count_features(labelled, partial(_present, spelling), _BUCKETS, "text", F.col("label"))
     ratios = log_count_ratios(*(counts.get(label, np.zeros(_BUCKETS)) for label in "10"), significance)
     informative = np.flatnonzero(ratios)
 

@@ -23,7 +23,7 @@ def odd_documents():
         (2, ""),
         (3, " \t\r\n\x0b\x0c"),
         (4, "One"),
-        (5, "nul\x00byte, non breaking, İstanbul, 数据 and 🙂 " * 3),
+        (5, "nul\x00byte, non\xa0breaking, İstanbul, 数据 and 🙂 " * 3),
         (6, prose("twice", 40)),
         (6, prose("twice", 40)),
         (7, prose("one id", 40)),

@@ -23,7 +23,7 @@ CLASSIFIERS = [(fit_quality_model, score_quality), (fit_toxicity_model, score_to
     ("query", "label", "folds", "fold", "least_recall"),
     [(quality_scores, "quality", 3, 1, 0.85), (toxicity_scores, "toxic", 5, 0, 0.6)],
 )
-def test_held_out_rows_are_predicted_without_their_labels(spark, larger_tables, query, label, folds, fold, least_recall):
+def test_held_out_rows_are_predicted_blindly(spark, larger_tables, query, label, folds, fold, least_recall):
     docs, labels = (read_table(spark, larger_tables, name) for name in ("documents", "labels"))
     scores = {row.doc_id: row for row in query(spark, larger_tables).collect()}
     held_out = [doc_id for doc_id in scores if zlib.crc32(str(doc_id).encode()) % folds == fold]
@@ -70,9 +70,9 @@ def test_log_count_ratios_ignore_what_may_be_chance():
 @pytest.mark.parametrize("broadcast_labels", [0, 100])
 def test_labels_are_cleaned_and_attached(spark, monkeypatch, broadcast_labels):
     monkeypatch.setattr(labelling, "BROADCAST_LABELS", broadcast_labels)
-    labels = binary_labels(frame(spark, LABELS, [(1, 0), (1, 1), (2, 0), (2, 0), (3, 5), (4, None), (None, 1)]), "label")
+    labels = frame(spark, LABELS, [(1, 0), (1, 1), (2, 0), (2, 0), (3, 5), (4, None), (None, 1)])
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
-    assert bag(with_labels(docs, labels)) == bag([(1, "a", 1), (2, "b", 0)])
+    assert bag(with_labels(docs, binary_labels(labels, "label"))) == bag([(1, "a", 1), (2, "b", 0)])
 
 
 def test_training_sample_is_bounded_and_keeps_the_rare_class(spark):

@@ -47,7 +47,7 @@ def test_script_decides_where_no_letter_was_seen(spark, model):
 
 
 def test_odd_rows(spark, model):
-    records = [*odd_documents(), (20, "12 + 3 = 15 🙂"), (21, "́")]
+    records = [*odd_documents(), (20, "12 + 3 = 15 🙂"), (21, "\u0301")]
     result = identify_languages(with_clashes(documents(spark, records), "score", "spans"), model).collect()
     lettered = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in records]
     assert bag([(row.doc_id, row.lang_pred in LETTERS) for row in result]) == bag(lettered)

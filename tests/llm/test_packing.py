@@ -17,7 +17,7 @@ from crashworks.llm.texts import Texts
 from crashworks.llm.tokenizer import BatchTokenizer
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x85", "\x1c", "'s", "'ll", " the", "é", "7", "!", "数", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "'s", "'ll", " the", "é", "7", "!", "数", "<|endoftext|>"]
 
 
 def tokenizer_file(name=TOKENIZER):

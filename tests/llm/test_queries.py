@@ -1,21 +1,23 @@
 """The queries whose result SQL can state, held to that SQL, and the command line."""
 
-import duckdb
 import pytest
 
 from crashworks.definitions import defining_sql
 from crashworks.llm.__main__ import main
 from crashworks.llm.queries import archived_pages, benchmark_overlap, repeated_passages, url_verdicts
-from tests.support import assert_same
+from crashworks.llm.tables import read_table
+from tests.support import assert_same, run_sql, unreliable
 
 
 @pytest.mark.parametrize("query", [url_verdicts, repeated_passages, archived_pages, benchmark_overlap])
 def test_query_matches_its_sql(spark, sample_tables, query):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
-            connection.read_parquet(f"{sample_tables}/{table}.parquet").create_view(table)
-        expected = connection.sql(defining_sql(query)).to_arrow_table()
-    assert_same(query(spark, sample_tables), expected)
+    assert_same(query(spark, sample_tables), run_sql(sample_tables, defining_sql(query)))
+
+
+@pytest.mark.parametrize("query", [repeated_passages, archived_pages])
+def test_query_matches_its_sql_although_every_scan_fails_once(spark, sample_tables, query):
+    tables = {name: unreliable(read_table(spark, sample_tables, name)) for name in ("documents", "pages")}
+    assert_same(query(spark, tables), run_sql(sample_tables, defining_sql(query)))
 
 
 def test_command_line_stores_a_result(spark, sample_tables, tmp_path):
