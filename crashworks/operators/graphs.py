@@ -4,6 +4,9 @@ Every step is written to the shared checkpoint folder, so plans stay short and a
 one step at most. Nodes of very high degree are salted in every join.
 """
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from crashworks.operators.key_probes import HOT_KEY_ROWS, hot_keys
 from crashworks.operators.salted_joins import PartitionedRows, lookup
 from crashworks.storage.scratch import ScratchTable
 
+_LONG_SEARCH = 16
+_TASK_MEMBERSHIPS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``node``, ``neighbor`` with their ``component``.
@@ -44,24 +50,31 @@ def nearest_sources(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     the nearest start and the least ``source`` at that distance.
 
     The memberships are partitioned once by each column, so a step shuffles only its frontier. Whenever
-    half of their groups are settled, the search goes on with the rest.
+    half of their groups are settled, the search goes on with the rest. If it grows long, the rest is split
+    into its connected parts, and those that fit a task are searched to their ends side by side.
     """
     levels = [ScratchTable(seeds.select("group", "source", F.lit(0).alias("distance")), "level")]
+    tails, deepest = [], _LONG_SEARCH
     while levels[-1].rows:
         known = len(levels)
-        _advance(levels, memberships, until=memberships.agg(F.approx_count_distinct("group")).first()[0] // 2)
-        if levels[-1].rows:
-            settled = ScratchTable.read_all(levels[known - 1 : -1]).select("group")
-            memberships = ScratchTable(lookup(memberships, settled, ["group"], "left_anti"), "unsettled").frame
-    return ScratchTable.read_all(levels)
-
-
-def _advance(levels: list[ScratchTable], memberships: DataFrame, until: int) -> None:
-    """Add levels until one is empty or they hold more than ``until`` new groups."""
+        _advance(levels, memberships, memberships.agg(F.approx_count_distinct("group")).first()[0] // 2, deepest)
+        if not levels[-1].rows:
+            break
+        settled = ScratchTable.read_all(levels[known - 1 : -1]).select("group")
+        memberships = ScratchTable(lookup(memberships, settled, ["group"], "left_anti"), "unsettled").frame
+        if len(levels) == deepest:
+            tail, memberships = _search_small_parts(memberships, levels[-1].frame)
+            tails.append(tail)
+            deepest *= 2
+    return ScratchTable.read_all(levels + tails)
+
+
+def _advance(levels: list[ScratchTable], memberships: DataFrame, groups: int, deepest: int) -> None:
+    """Add levels until one is empty, they hold over ``groups`` new groups, or there are ``deepest`` in all."""
     by_group, by_member = (PartitionedRows(memberships, [column]) for column in ("group", "member"))
     nearest, reached = [F.min(name).alias(name) for name in ("source", "distance")], 0
     try:
-        while levels[-1].rows and reached <= until:
+        while levels[-1].rows and reached <= groups and len(levels) < deepest:
             carriers = by_group.lookup(levels[-1].frame).groupBy("member").agg(*nearest)
             touched = by_member.lookup(carriers).select("group", "source", (F.col("distance") + 1).alias("distance"))
             # Links run both ways, so a group that was seen before lies in one of the last two levels.
@@ -74,6 +87,35 @@ def _advance(levels: list[ScratchTable], memberships: DataFrame, until: int) ->
         by_member.release()
 
 
+def _search_small_parts(memberships: DataFrame, frontier: DataFrame) -> tuple[ScratchTable, DataFrame]:
+    """Finish the small connected parts that the frontier touches. Also returns the memberships of the large ones."""
+    firsts = memberships.groupBy("member").agg(F.min("group").alias("neighbor"))
+    edges = lookup(memberships, firsts, ["member"]).withColumnRenamed("group", "node")
+    groups = connected_components(edges).withColumnRenamed("node", "group").join(frontier, "group", "left")
+    placed = ScratchTable(lookup(memberships, groups, ["group"]), "parts").frame
+    parts = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("distance").alias("starts"))
+    reachable = lookup(placed, parts.where(F.col("starts") > 0), ["component"])
+    small = F.col("size") <= _TASK_MEMBERSHIPS
+
+    def search(part: pa.Table) -> pa.Table:
+        members_of, groups_of, starts = defaultdict(list), defaultdict(list), {}
+        for row in part.to_pylist():
+            members_of[row["group"]].append(row["member"])
+            groups_of[row["member"]].append(row["group"])
+            if row["distance"] is not None:
+                starts[row["group"]] = row
+        # The queue stays in order of distance and then source, so the first visit to a group is the right one.
+        queue, seen = sorted(starts.values(), key=lambda row: row["source"]), set(starts)
+        for visit in queue:
+            found = {group for member in members_of[visit["group"]] for group in groups_of.pop(member, ())} - seen
+            seen |= found
+            queue += [{**visit, "group": group, "distance": visit["distance"] + 1} for group in found]
+        return pa.Table.from_pylist(queue[len(starts) :], part.select(["group", "source", "distance"]).schema)
+
+    tail = ScratchTable(reachable.where(small).groupBy("component").applyInArrow(search, frontier.schema), "level")
+    return tail, ScratchTable(reachable.where(~small).select("group", "member"), "unsettled").frame
+
+
 def _hubs(table: ScratchTable, column: str) -> dict[int, int]:
     return hot_keys(table.frame, [column]) if table.rows >= HOT_KEY_ROWS else {}
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashworks.functions.labels import PLACEHOLDERS
-from crashworks.operators.graphs import connected_components
+from crashworks.operators import graphs
+from crashworks.operators.graphs import connected_components, nearest_sources
 from crashworks.operators.salted_joins import PartitionedRows
 from crashworks.plans.vehicle_links import hit_and_run_contact_hops, linked_crash_groups
 from crashworks.quality import duplicates
 from crashworks.session import temporary_settings
-from tests.support import at, ordered, read_records, rows, rows_shuffled, write_tables
+from tests.support import at, frame, ordered, read_records, rows, rows_shuffled, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,15 @@ def test_hit_and_run_contact_hops(spark, request, tables):
     assert rows(hit_and_run_contact_hops(spark, folder)) == ordered(expected.values())
 
 
+def test_parts_too_large_for_a_task_are_searched_on_step_by_step(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_LONG_SEARCH", 3)
+    monkeypatch.setattr(graphs, "_TASK_MEMBERSHIPS", 5)
+    groups = [*range(4), *range(10, 15)]
+    links = frame(spark, "group long, member long", [(group, group + step) for group in groups for step in (0, 1)])
+    reached = nearest_sources(links, frame(spark, "group long, source long", [(0, 0), (10, 1)]))
+    assert rows(reached) == [(group, *divmod(group, 10)) for group in groups]
+
+
 def test_chains_of_thousands_of_links_each_become_one_component(spark):
     links = spark.range(10_000).where(F.col("id") % 5_000 != 4_999)
     components = connected_components(links.select(F.col("id").alias("node"), (F.col("id") + 1).alias("neighbor")))
