@@ -11,7 +11,7 @@ bytes. Anchors are grouped across the cluster, and each is given a home: one of
 Hashes only ever add work: a collision sends more windows to be sorted, and never fewer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -42,12 +42,16 @@ def route_windows(segments: DataFrame, width: int, total_bytes: int) -> DataFram
     """The runs of windows that have to be sorted: ``tag``, ``start``, number of ``windows`` and ``home``.
 
     ``segments`` holds a pseudo-random ``tag`` of ``TAG_BITS`` and the ``bytes`` of at least one and at most
-    ``2 ** SEGMENT_BITS`` windows of ``width``. ``total_bytes`` sizes the buckets, so that each fits a task.
+    ``2 ** SEGMENT_BITS`` windows of ``width``. ``total_bytes`` sizes the buckets, each of which is one task.
     """
     buckets = max(shuffle_partitions(segments.sparkSession), -(-total_bytes // _TEXT_BYTES_PER_BUCKET))
+
+    def per_bucket(packets: DataFrame, task: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+        return map_groups(packets.repartitionById(buckets, "bucket"), ["bucket"], task, schema)
+
     by_anchor = map_batches(segments.select("tag", "bytes"), partial(_send_anchors, width, buckets), _PACKETS)
-    by_segment = map_groups(by_anchor, ["bucket"], partial(_assign_homes, buckets), _PACKETS)
-    return map_groups(by_segment, ["bucket"], _join_runs, "tag long, start int, windows int, home long")
+    by_segment = per_bucket(by_anchor, partial(_assign_homes, buckets), _PACKETS)
+    return per_bucket(by_segment, _join_runs, "tag long, start int, windows int, home long")
 
 
 def _send_anchors(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
