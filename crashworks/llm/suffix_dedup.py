@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashworks.llm.arrays import binary_array, covered, first_of_run, list_array, owners_of
+from crashworks.llm.arrays import binary_array, covered, expand, first_of_run, list_array, owners_of
 from crashworks.llm.difference_cover import suffix_array
 from crashworks.llm.suffix_routing import SEGMENT_BITS, TAG_BITS, route_windows
 from crashworks.llm.tasks import Columns, column, map_groups, map_texts, unshadowed, utf8
@@ -119,33 +119,44 @@ def _rivals(divided: DataFrame, width: int) -> DataFrame:
     return compared.where(F.col("least") < F.col("rank")).select("shard", "part", F.col("least").alias("rank"), "bytes")
 
 
-def _sorted_windows(pieces: Texts, ranks: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows' starts in suffix order, their ranks, and where in that order each run of equal ones begins."""
-    suffixes = suffix_array(pieces.data, depth=width)
-    starts = suffixes[pieces.fits(width)[suffixes]]
-    prefixes = sliding_window_view(pieces.data, width)[starts].view(f"S{width}").ravel()
-    return starts, np.repeat(ranks.to_numpy(), pieces.lengths)[starts], np.flatnonzero(first_of_run(prefixes))
+class _SortedShard:
+    """The windows of a shard in suffix order. Pieces with equal bytes are sorted once, under their least rank.
+
+    ``earliest`` gives for each position of ``pieces`` the least rank of any window equal to the one that starts
+    there, ``different`` the start of one of each set of equal windows, and ``copies`` each row's piece.
+    """
+
+    def __init__(self, shard: pa.RecordBatch, width: int):
+        encoded = shard["bytes"].dictionary_encode()
+        self.pieces, self.copies = Texts.from_arrow(encoded.dictionary), encoded.indices.to_numpy()
+        ranks = np.full(len(self.pieces), _LAST_ID)
+        np.minimum.at(ranks, self.copies, shard["rank"].to_numpy())
+
+        suffixes = suffix_array(self.pieces.data, depth=width)
+        starts = suffixes[self.pieces.fits(width)[suffixes]]
+        prefixes = sliding_window_view(self.pieces.data, width)[starts].view(f"S{width}").ravel()
+        firsts = np.flatnonzero(first_of_run(prefixes))
+        least = np.minimum.reduceat(np.repeat(ranks, self.pieces.lengths)[starts], firsts)
+        self.different, self.earliest = starts[firsts], np.full(len(self.pieces.data), _LAST_ID)
+        self.earliest[starts] = np.repeat(least, np.diff(firsts, append=len(starts)))
 
 
 def _different_windows(width: int, shard: pa.RecordBatch) -> Columns:
-    pieces = Texts.from_arrow(shard["bytes"])
-    starts, ranks, firsts = _sorted_windows(pieces, shard["rank"], width)
-    windows = sliding_window_view(pieces.data, width)[starts[firsts]]
+    ordered = _SortedShard(shard, width)
+    windows = sliding_window_view(ordered.pieces.data, width)[ordered.different]
     return {
-        "shard": pa.repeat(shard["shard"][0], len(firsts)),
-        "part": pa.repeat(shard["part"][0], len(firsts)),
-        "rank": np.minimum.reduceat(ranks, firsts),
-        "bytes": binary_array(windows, np.arange(len(firsts) + 1) * width),
+        "shard": pa.repeat(shard["shard"][0], len(windows)),
+        "part": pa.repeat(shard["part"][0], len(windows)),
+        "rank": ordered.earliest[ordered.different],
+        "bytes": binary_array(windows, np.arange(len(windows) + 1) * width),
     }
 
 
 def _repeated_spans(width: int, shard: pa.RecordBatch) -> Columns:
-    pieces = Texts.from_arrow(shard["bytes"])
-    starts, ranks, firsts = _sorted_windows(pieces, shard["rank"], width)
-    repeated = np.zeros(len(pieces.data), bool)
-    repeated[starts] = ranks > np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(starts)))
-    runs = pieces.runs(repeated)
-    shift = (shard["offset"].fill_null(0).to_numpy() - pieces.offsets[:-1])[runs.owners]
+    ordered, rows = _SortedShard(shard, width), Texts.from_arrow(shard["bytes"])
+    earliest = ordered.earliest[expand(ordered.pieces.offsets[ordered.copies], rows.lengths)]
+    runs = rows.runs(earliest < np.repeat(shard["rank"].to_numpy(), rows.lengths))
+    shift = (shard["offset"].fill_null(0).to_numpy() - rows.offsets[:-1])[runs.owners]
     keys = {name: shard[name].take(runs.owners) for name in ("rank", "row")}
     return {**keys, "start": runs.starts + shift, "end": runs.ends + shift + (width - 1)}
 
