@@ -22,13 +22,14 @@ from crashworks.llm.arrays import HASH_BASE, bucket_of, distinct, first_of_run,
 from crashworks.llm.labels import SCORES, sample_labels, scores_with_verdicts, with_labels
 from crashworks.llm.tasks import Columns, count_features, map_batches, map_texts, text_slices, utf8
 from crashworks.llm.texts import Texts
-from crashworks.storage.parquet import in_few_files
 from crashworks.storage.scratch import ScratchTable
 
 SHORTEST, LONGEST = 3, 7
 
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
+# Every task returns a dense gradient in every pass, so a task should hold far more values than that has.
+_VALUES_PER_TASK = 8_000_000
 # Characters that stand in for letters in masked insults, and so belong to words.
 _STAND_INS = "0123456789*@$"
 
@@ -64,13 +65,14 @@ def fit_toxicity_model(
     informative = np.flatnonzero(ratios)
 
     sample = with_labels(docs, sample_labels(labels, max_rows), text).select("label", utf8("text"))
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    schema = StructType().add("label", "integer").add("size", "long").add("features", VectorUDT())
     vectors = map_batches(sample, partial(_vectors, spelling, ratios), schema)
-    with ScratchTable(in_few_files(vectors), "vectors", toxic=F.count_if(F.col("label") == 1)) as training:
+    with ScratchTable(vectors, "vectors", toxic=F.count_if(F.col("label") == 1), values=F.sum("size")) as training:
         toxic, harmless = training.metrics["toxic"], training.rows - training.metrics["toxic"]
         if not (toxic and harmless and len(informative)):
             return ToxicityModel(np.zeros_like(ratios), float(np.log((toxic + 1) / (harmless + 2))), spelling)
-        fitted = LogisticRegression(regParam=regularisation, standardization=False, maxIter=30).fit(training.frame)
+        gathered = training.frame.coalesce(1 + training.metrics["values"] // _VALUES_PER_TASK)
+        fitted = LogisticRegression(regParam=regularisation, standardization=False, maxIter=30).fit(gathered)
     ratios[informative] *= fitted.coefficients.toArray()
     return ToxicityModel(ratios, fitted.intercept, spelling)
 
@@ -151,4 +153,5 @@ def _vectors(spelling: np.ndarray, ratios: np.ndarray, batches: Iterator[pa.Reco
             "indices": pa.ListArray.from_arrays(offsets, np.searchsorted(informative, buckets)),
             "values": pa.ListArray.from_arrays(offsets, values * ratios[buckets]),
         }
-        yield {"label": rows["label"], "features": pa.StructArray.from_arrays(list(parts.values()), list(parts))}
+        features = pa.StructArray.from_arrays(list(parts.values()), list(parts))
+        yield {"label": rows["label"], "size": np.diff(offsets), "features": features}
