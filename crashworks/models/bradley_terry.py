@@ -22,7 +22,7 @@ from crashworks.operators.aggregates import total_by
 
 logger = logging.getLogger(__name__)
 
-COARSE_PLAYERS = 256
+COARSE_PLAYERS = 1_024
 
 _NEWTON_STEPS = 200
 # A step this short leaves an error of about its square, or of its product with the accuracy of the step.
@@ -47,6 +47,9 @@ def fit_strengths(games: DataFrame, players: int, coarse_players: int = COARSE_P
     ratings, coarse = np.zeros(players), np.minimum(np.arange(players), coarse_players - 1)
     if not players:
         return ratings
+    # Between equal players the two sums tell wins and losses, whose odds are a good start.
+    even = _sum_games(games, ratings, ratings, coarse)
+    ratings = np.log((2 * even.variance + even.surplus + 1) / (2 * even.variance - even.surplus + 1))
     for _ in range(_NEWTON_STEPS):
         step = _newton_step(games, ratings, coarse)
         reach = max(np.abs(step).max(), np.ptp(step))

@@ -58,7 +58,7 @@ def damage_level_model(spark: SparkSession, source: Source, *, split: datetime =
         size, total, squares = map(merged.metrics.get, moments)
         # MLlib divides the penalty by the deviation of the labels.
         penalty = _PRIOR_EXAMPLES / size * max(squares / size - (total / size) ** 2, 0) ** 0.5
-        learner = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=penalty, standardization=False)
+        learner = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
         model = linear_pipeline(["others_level"], learner).fit(merged.frame.select("*", tags(categories)))
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(HIGHEST_LEVEL)))
     return model.transform(examples.select("*", tags(categories))).select(*result, estimate.alias("estimate"))

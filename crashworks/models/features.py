@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ from crashworks.schemas import UNIT_KEY
 DEFAULT_SPLIT = datetime(2024, 7, 1, tzinfo=timezone.utc)
 HIGHEST_LEVEL = 7
 
-# Every label, however rare, is hashed to one of this many coefficients.
-_LABEL_BUCKETS = 1 << 16
+# Every label, however rare, is hashed to one of this many buckets, and every bucket in use gets a coefficient.
+_LABEL_BUCKETS = 1 << 20
 
 
 def rated_level(column: str) -> Column:
@@ -59,12 +59,13 @@ def person_features(persons: DataFrame) -> DataFrame:
 
 
 def tags(categories: Sequence[str]) -> Column:
-    """The categorical columns as one array of ``name=value`` texts, in which null is a value too."""
-    return F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in categories]).alias("tags")
+    """The buckets of the categorical columns' ``name=value`` labels, in which null is a value too."""
+    labels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in categories]
+    return F.array(*[F.pmod(F.xxhash64(label), F.lit(_LABEL_BUCKETS)).cast("string") for label in labels]).alias("tags")
 
 
 def linear_pipeline(numbers: Sequence[str], learner: Estimator) -> Pipeline:
     """Encode ``tags`` and the numeric columns as ``features`` and fit ``learner`` on them."""
-    encoder = HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_LABEL_BUCKETS)
+    encoder = CountVectorizer(inputCol="tags", outputCol="tag_vector", vocabSize=_LABEL_BUCKETS, binary=True)
     assembler = VectorAssembler(inputCols=["tag_vector", *numbers], outputCol="features")
     return Pipeline(stages=[encoder, assembler, learner])
