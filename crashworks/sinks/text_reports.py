@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashworks.operators.aggregates import count_by, stack
 from crashworks.operators.ranking import ONE_TASK_ROWS, number_within
+from crashworks.session import shuffle_partitions
 from crashworks.sources.text_lines import read_lines
 from crashworks.storage.outputs import replacing
 from crashworks.storage.scratch import ScratchTable
@@ -79,8 +80,9 @@ def write_report_set(
             numbered = number_within(body, ["report"], order, "_row")
             body = numbered.withColumn("report", F.concat_ws(".", "report", volume))
         lines = stack(body, index.frame.select("report", render(f"{title}:").alias("_heading")))
-        volumes = lines.repartition("report").sortWithinPartitions("report", F.col("_heading").isNull(), *order)
-        text = volumes.select("report", F.coalesce("_heading", render(template)).alias("line"))
+        volumes = lines.repartition(shuffle_partitions(rows.sparkSession), "report")
+        ordered = volumes.sortWithinPartitions("report", F.col("_heading").isNull(), *order)
+        text = ordered.select("report", F.coalesce("_heading", render(template)).alias("line"))
         replacing(text, path).partitionBy("report").text(path)
         index.frame.drop("_rows").write.parquet(f"{path}/_index/subjects")
 

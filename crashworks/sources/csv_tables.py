@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from crashworks.functions.csv_fields import ends_inside_quotes, starts_inside_quotes
 from crashworks.functions.text import to_whole_number
-from crashworks.operators.aggregates import stack
+from crashworks.operators.aggregates import stack, sum_where
 from crashworks.schemas import extract_schema
 from crashworks.session import run_concurrently
 from crashworks.storage.files import exists, literal_path
@@ -124,20 +124,26 @@ class Extract:
 
 def _inspect(spark: SparkSession, path: str) -> list[Row]:
     """One row per file that is not blank, from a quick pass over its text: the header, a stamp and open quotes."""
-    line, file = F.col("value"), F.col("_metadata")
-    lines = spark.read.text(path).select(line, file, F.monotonically_increasing_id().alias("order"))
-    uneven = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    opens, closes = uneven & ends_inside_quotes(line), uneven & starts_inside_quotes(line)
-    # A set of one value rather than a maximum, which lets Spark aggregate the header text without sorting the lines.
-    state = F.collect_set(F.array(file.file_size, F.unix_micros(file.file_modification_time)))[0]
-    files = lines.where(F.trim(line) != "").groupBy(file.file_path.alias("uri"))
-    return files.agg(
-        F.min_by(line, F.when(file.file_block_start == 0, F.col("order"))).alias("header"),
-        F.array_append(state, F.sum(F.hash(line))).alias("stamp"),
-        F.count_if(opens).alias("opening"),
-        F.count_if(closes).alias("closing"),
-        F.count_if(opens | closes).alias("uneven"),
-    ).collect()
+    line, identity = F.col("value"), ["file_path", "file_size", "file_modification_time"]
+    order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(line, order.alias("order"), *[f"_metadata.{name}" for name in identity])
+    odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    # Lines are first reduced by keys that are null for nearly all of them, which needs no sort of their text.
+    kinds = lines.where(F.trim(line) != "").groupBy(
+        *identity,
+        F.when(F.lower(line).contains("crash_id"), line).alias("naming"),
+        F.when(odd_quotes, ends_inside_quotes(line)).alias("opens"),
+        F.when(odd_quotes, starts_inside_quotes(line)).alias("closes"),
+    )
+    counted = kinds.agg(F.min("order").alias("first"), F.sum(F.hash(line)).alias("checksum"), F.count("*").alias("n"))
+    files = counted.groupBy(F.col("file_path").alias("uri")).agg(
+        F.min_by("naming", "first").alias("header"),
+        F.array(F.max("file_size"), F.unix_micros(F.max("file_modification_time")), F.sum("checksum")).alias("stamp"),
+        sum_where("opens").alias("opening"),
+        sum_where("closes").alias("closing"),
+        sum_where(F.col("opens") | F.col("closes")).alias("uneven"),
+    )
+    return files.collect()
 
 
 def _unreadable(name: str) -> str:

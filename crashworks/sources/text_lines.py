@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashworks.storage.scratch import ScratchTable
-
 # A block's row holds two paths, so this many come to some tens of megabytes.
 BROADCAST_BLOCKS = 100_000
 
@@ -34,7 +32,8 @@ def read_lines(
     blocks = numbered.groupBy(*block).agg(F.count("*").alias("n"), F.max("in_task").alias("last"))
     file_name, place = place_of(F.col("path"))
     shift = F.sum("n").over(Window.partitionBy("file_name").orderBy(place, *block)) - F.col("last")
-    named = blocks.withColumn("file_name", file_name)
-    shifts = ScratchTable(named.select(*block, "file_name", shift.alias("shift")), "blocks")
-    placed = numbered.join(F.broadcast(shifts.frame) if shifts.rows <= BROADCAST_BLOCKS else shifts.frame, block)
+    shifts = blocks.withColumn("file_name", file_name).select(*block, "file_name", shift.alias("shift"))
+    # Every block but the last of a file fills a task.
+    most_blocks = len(lines.inputFiles()) + lines.rdd.getNumPartitions()
+    placed = numbered.join(F.broadcast(shifts) if most_blocks <= BROADCAST_BLOCKS else shifts, block)
     return placed.select("file_name", (F.col("in_task") + F.col("shift")).alias("line_nbr"), "line_text")
