@@ -99,13 +99,13 @@ class ReportJob:
 
     def _stage(self, table: str, extract: Extract, cleanup: ExitStack) -> DataFrame:
         """Parse an extract once, so that the analyses scan only their columns, and account for its defects."""
-        stored, records, defects = extract.stage()
+        stored, defects = extract.stage()
         cleanup.enter_context(stored)
-        account = f"Read {stored.rows} lines of {table}: " + ", ".join(f"{n} {kind}" for kind, n in defects.items())
+        account = f"Read {stored.rows} records of {table}: " + ", ".join(f"{n} {kind}" for kind, n in defects.items())
         logger.log(logging.WARNING if any(defects.values()) else logging.INFO, "%s", account)
         if self._config.max_defects is not None and sum(defects.values()) > self._config.max_defects:
             raise InputError(f"{account}. max_defects allows {self._config.max_defects}.")
-        return records
+        return stored.frame
 
     def _open_extracts(self) -> dict[str, Extract]:
         config = self._config

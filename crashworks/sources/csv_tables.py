@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -80,17 +80,17 @@ class Extract:
         """The typed rows, parsed anew by every action."""
         return self._records_of(self._lines)
 
-    def stage(self) -> tuple[ScratchTable, DataFrame, dict[str, int]]:
-        """Parse the files once into a scratch table. Returns it, its records and the number of each kind of defect.
+    def stage(self) -> tuple[ScratchTable, dict[str, int]]:
+        """Parse the files once. Returns the stored records and the number of each kind of defect.
 
         The kinds are ``MALFORMED_LINES``, ``UNCLOSED_QUOTES`` and the unreadable values of each number column.
         """
         counts = {MALFORMED_LINES: F.count_if(_MALFORMED)}
         for name in self._numbers:
             counts[f"unreadable {name}"] = F.count_if(F.col(_unreadable(name)) & ~F.col(_MALFORMED))
-        stored = ScratchTable(self._lines, "extract", **counts)
-        defects = {UNCLOSED_QUOTES: self._unclosed, **{kind: stored.metrics[kind] for kind in counts}}
-        return stored, self._records_of(stored.frame), defects
+        defects = Observation()
+        counted = self._lines.observe(defects, *[count.alias(kind) for kind, count in counts.items()])
+        return ScratchTable(self._records_of(counted), "extract"), {UNCLOSED_QUOTES: self._unclosed, **defects.get}
 
     def _records_of(self, lines: DataFrame) -> DataFrame:
         return lines.where(~F.col(_MALFORMED)).drop(_MALFORMED, *map(_unreadable, self._numbers))

@@ -63,9 +63,9 @@ def test_each_file_of_a_folder_is_read_by_its_own_layout_and_defects_are_counted
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     extract = Extract(spark, str(tmp_path), "damages")
-    _, records, defects = extract.stage()
-    assert rows(records) == rows(extract.records())
-    assert rows(records) == [
+    stored, defects = extract.stage()
+    assert rows(stored.frame) == rows(extract.records())
+    assert rows(stored.frame) == [
         (1, "POLE"),
         (4, 'two\n"whole", good\nlines'),
         (5, '12" PIPE'),
