@@ -62,9 +62,11 @@ def drop_near_duplicates(
     """
     firsts = _first_rows(_stored_fingerprints(docs, shingle_words, text), max_distance)
     others = F.struct(*map(column, unshadowed(docs.columns, [text]))).cast("string")
-    rows = docs.select(F.struct("*").alias("doc"), _row_key(text).alias("first"), others.alias("others"))
+    # With the key in its stored type, the window and the join share one shuffle of the texts.
+    key = _row_key(text).cast(firsts.schema["first"].dataType)
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("first"), others.alias("others"))
     once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("first").orderBy("others")))
-    return once.where(F.col("copy") == 1).join(firsts.select("first").distinct(), "first", "left_semi").select("doc.*")
+    return once.where(F.col("copy") == 1).join(firsts.select("first").distinct(), "first").select("doc.*")
 
 
 def _row_key(text: str) -> Column:

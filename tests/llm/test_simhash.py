@@ -11,7 +11,7 @@ from crashworks.llm.hamming_trie import hamming_links
 from crashworks.llm.queries import near_duplicates
 from crashworks.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashes
-from tests.support import frame
+from tests.support import executed_plan, frame
 
 
 def plain_fingerprint(text):
@@ -76,6 +76,7 @@ def test_groups_match_brute_force_on_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, odd_documents()), "first", "doc", "copy")
     kept = drop_near_duplicates(docs)
+    assert "cast(first" not in executed_plan(kept)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([odd_documents()[row] for row in (0, 3, 4, 5, 7, 8, 10, 12, 13)])
 
