@@ -1,7 +1,7 @@
 """A toxicity classifier: a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic loss. The ratios are counted
-over all labelled documents. One that is small beside its own standard error counts as zero, so n-grams that lean
+over all labelled documents. Each is shrunk towards zero by a multiple of its standard error, so n-grams that lean
 to a class by chance do not mislead the fit, and the feature vectors stay sparse.
 """
 
@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,7 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 # Every task returns a dense gradient in every pass, so a task should hold far more values than that has.
 _VALUES_PER_TASK = 8_000_000
+_BALLAST_VALUE = 1e6
 # Characters that stand in for letters in masked insults, and so belong to words.
 _STAND_INS = "0123456789*@$"
 
@@ -47,14 +49,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    significance: float = 2.1,
-    regularisation: float = 1e-5,
+    significance: float = 1.8,
+    regularisation: float = 1e-4,
     text: str = "text",
 ) -> ToxicityModel:
     """Fit the model to the documents that have ``binary_labels``.
 
-    The ratios cover every labelled row, repeats included, and count from ``significance`` standard errors on.
+    The ratios cover every labelled row, repeats included, and are shrunk by ``significance`` standard errors.
     The coefficients are fitted on the cluster to at most ``max_rows`` labelled ids, chosen by their hash.
+    Both classes weigh the same, so a score means the same however rare toxic rows are among the labels.
     A null text is empty. If there are not two classes to tell apart, every text gets the same score.
     """
     spelling = unicode_alphabet().lower.copy()
@@ -71,8 +74,10 @@ def fit_toxicity_model(
         toxic, harmless = training.metrics["toxic"], training.rows - training.metrics["toxic"]
         if not (toxic and harmless and len(informative)):
             return ToxicityModel(np.zeros_like(ratios), float(np.log((toxic + 1) / (harmless + 2))), spelling)
-        gathered = training.frame.coalesce(1 + training.metrics["values"] // _VALUES_PER_TASK)
-        fitted = LogisticRegression(regParam=regularisation, standardization=False, maxIter=30).fit(gathered)
+        weight = F.when(F.col("label") == 1, 0.5 / toxic).otherwise(0.5 / harmless).alias("weight")
+        rows = training.frame.select("label", "features", weight).union(_ballast(docs.sparkSession, len(informative)))
+        regression = LogisticRegression(regParam=regularisation, standardization=False, maxIter=30, weightCol="weight")
+        fitted = regression.fit(rows.coalesce(1 + training.metrics["values"] // _VALUES_PER_TASK))
     ratios[informative] *= fitted.coefficients.toArray()
     return ToxicityModel(ratios, fitted.intercept, spelling)
 
@@ -99,13 +104,25 @@ def log_count_ratios(positive: np.ndarray, negative: np.ndarray, significance: f
     """The log of each feature's share of the positive counts over its share of the negative ones.
 
     One pseudo-count per class is divided in proportion to the classes' sizes, so an unseen feature gets zero.
+    Every ratio is then moved ``significance`` standard errors towards zero, and no further.
     """
     if not (positive.any() and negative.any()):
         return np.zeros(len(positive), np.float32)
     share = float(positive.sum() / (positive.sum() + negative.sum()))
     positive, negative = positive.astype(np.float32) + 2 * share, negative.astype(np.float32) + 2 * (1 - share)
     ratios = np.log(positive / negative * ((1 - share) / share))
-    return ratios * (np.abs(ratios) > significance * np.sqrt(1 / positive + 1 / negative))
+    margins = significance * np.sqrt(1 / positive + 1 / negative)
+    return ratios - np.clip(ratios, -margins, margins)
+
+
+def _ballast(spark: SparkSession, dimensions: int) -> DataFrame:
+    """A row that adds one to the variance of every feature, and is too light to matter in the loss.
+
+    MLlib always searches in units of each feature's standard deviation. For a rare or much shrunk feature that is
+    so small that the penalty becomes a narrow ravine, in which the search stalls far from the optimum.
+    """
+    features = array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), dimensions))
+    return spark.range(1, numPartitions=1).select(F.lit(1), features, F.lit(_BALLAST_VALUE**-2))
 
 
 def _ngrams(spelling: np.ndarray, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:

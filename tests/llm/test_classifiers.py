@@ -62,9 +62,18 @@ def test_empty_tables(spark, fit, score):
     assert len({row.score for row in score(documents(spark, [(1, None), (2, "a text")]), model).collect()}) == 1
 
 
+def test_one_marked_word_is_found_although_few_labelled_texts_have_it(spark):
+    records = [(doc_id, prose(doc_id, 120) + " zyzzyva" * (doc_id % 40 == 0)) for doc_id in range(1_200)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id % 40 == 0)) for doc_id in range(800)])
+    model = fit_toxicity_model(documents(spark, records), labels)
+    flagged = score_toxicity(documents(spark, records[800:]), model).where("predicted = 1")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(800, 1_200, 40))
+
+
 def test_log_count_ratios_ignore_what_may_be_chance():
     ratios = log_count_ratios(np.array([399, 2, 0, 599]), np.array([99, 0, 0, 901]), significance=2.5)
-    assert ratios == pytest.approx([np.log(4), 0, 0, np.log(600 / 902)])
+    rising, falling = np.log(4) - 2.5 * np.sqrt(1 / 400 + 1 / 100), np.log(600 / 902) + 2.5 * np.sqrt(1 / 600 + 1 / 902)
+    assert ratios == pytest.approx([rising, 0, 0, falling])
 
 
 @pytest.mark.parametrize("broadcast_labels", [0, 100])
