@@ -47,7 +47,7 @@ def remove_repeats(
 
     A null text is empty. Rows with equal ids take nothing from each other, and a null id counts as the
     largest long. ``shard_bytes`` is the text that a task sorts at once; it never changes the result.
-    ``docs`` is read several times and must give the same rows each time.
+    ``docs`` is read several times and must give the same rows each time, in any order.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")

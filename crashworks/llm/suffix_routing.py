@@ -49,11 +49,20 @@ def route_windows(segments: DataFrame, width: int, total_bytes: int) -> DataFram
     def per_bucket(packets: DataFrame, task: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
         return map_groups(packets.repartitionById(buckets, "bucket"), ["bucket"], task, schema)
 
-    by_anchor = map_batches(segments.select("tag", "bytes"), partial(_send_anchors, width, buckets), _PACKETS)
-    by_segment = per_bucket(by_anchor, partial(_assign_homes, buckets), _PACKETS)
+    by_segment = per_bucket(anchor_packets(segments, width, buckets), partial(_assign_homes, buckets), _PACKETS)
     return per_bucket(by_segment, _join_runs, "tag long, start int, windows int, home long")
 
 
+def anchor_packets(segments: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The anchors of all windows, packed by the ``bucket`` that receives them.
+
+    Where an entry goes depends on the segments around it. When an executor is lost, some buckets have read a task's
+    first attempt and the others read its second, so both must send the same. The task's rows are sorted to that end.
+    """
+    ordered = segments.select("tag", "bytes").sortWithinPartitions("tag", "bytes")
+    return map_batches(ordered, partial(_send_anchors, width, buckets), _PACKETS)
+
+
 def _send_anchors(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pending, waiting, seen = [], 0, 0
     for rows, segments in text_slices(batches, _SLICE_BYTES):

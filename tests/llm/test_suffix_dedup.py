@@ -6,7 +6,9 @@ import re
 import pytest
 
 from crashworks.llm.suffix_dedup import remove_repeats
+from crashworks.llm.suffix_routing import anchor_packets
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashes
+from tests.support import frame
 
 
 def plain_removal(records, width):
@@ -54,6 +56,15 @@ def test_passage_in_every_document_is_divided_among_tasks(spark, width):
     assert bag(result) == bag(plain_removal(records, width))
 
 
+def test_a_task_sends_the_same_packets_in_whatever_order_its_rows_arrive(spark):
+    segments = [(number // 2, (prose(number, 5) + prose("boilerplate", 30)).encode()) for number in range(40)]
+    first, second = (
+        anchor_packets(frame(spark, "tag long, bytes binary", rows).coalesce(1), width=50, buckets=8)
+        for rows in (segments, segments[::-1])
+    )
+    assert bag(first) == bag(second)
+
+
 def test_partly_repeated_characters_go_entirely_on_request(spark):
     passage = prose("passage", 20, "abc")
     docs = documents(spark, [(1, f"é{passage}é"), (2, f"before ũ{passage}è after")])
