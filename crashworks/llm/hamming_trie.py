@@ -35,6 +35,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, *, subtree_leaves:
     Two values are connected exactly if a chain of steps of at most ``max_distance`` bits leads from one to the
     other. Tasks emit a spanning forest of the links they find, so a dense cluster yields no quadratic output.
     No task holds a subtree with more than ``subtree_leaves`` values; larger ones are descended further.
+
+    A task that runs again may choose another forest, and parts of two forests need not connect the values. The
+    edges are therefore written to the shared folder, one whole attempt per task, before anything shuffles them.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}.")
@@ -49,7 +52,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, *, subtree_leaves:
     while True:
         frontier = ScratchTable(pairs, "node-pairs", crowded=F.count_if(F.col("size") > subtree_leaves))
         if not frontier.metrics["crowded"]:
-            return reduce(DataFrame.union, links, _finish(frontier.frame, leaves, depth, max_distance))
+            links.append(_finish(frontier.frame, leaves, depth, max_distance))
+            return ScratchTable(reduce(DataFrame.union, links), "links").frame
         small = frontier.frame.where(F.col("size") <= subtree_leaves)
         links.append(_finish(small, _leaves_below(small, leaves, depth), depth, max_distance))
         crowded = frontier.frame.where(F.col("size") > subtree_leaves)

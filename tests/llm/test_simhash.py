@@ -56,6 +56,11 @@ def test_dense_cluster_gives_few_links(spark):
     assert len(links) < 5 * 2_048
 
 
+def test_links_are_read_from_storage_and_never_chosen_again(spark):
+    plan = executed_plan(hamming_links(spark.range(64).toDF("fingerprint"), 4))
+    assert "FileScan" in plan and "MapInArrow" not in plan
+
+
 def test_groups_match_brute_force_on_odd_rows(spark):
     original = prose("original", 600)
     edits = [(100 + step, prose("original", 600 - 6 * step)) for step in range(25)]
