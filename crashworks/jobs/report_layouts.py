@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashworks.plans import documented, published
+from crashworks.plans import documented, make_totals, published
 from crashworks.sinks.text_reports import write_figure, write_report
 from crashworks.sources.tables import Source
 
@@ -72,3 +72,12 @@ _DOCUMENTED = {
 }
 
 REPORTS = {"published": _PUBLISHED, "documented": _DOCUMENTED}
+
+# The analyses that can share one join, and how each is read from ``make_totals``.
+FROM_MAKE_TOTALS = {
+    published.high_fatality_crashes_with_male: make_totals.high_fatality_crashes_with_male,
+    published.top_makes_fatal_no_airbag: make_totals.top_makes_fatal_no_airbag,
+    published.hit_and_run_licensed_makes: make_totals.hit_and_run_licensed_makes,
+    published.makes_by_casualties: make_totals.makes_by_casualties,
+    published.top_makes_speeding: make_totals.top_makes_speeding,
+}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.jobs.report_config import ReportConfig
-from crashworks.jobs.report_layouts import REPORTS
+from crashworks.jobs.report_layouts import FROM_MAKE_TOTALS, REPORTS
+from crashworks.plans.make_totals import make_totals
 from crashworks.schemas import MAIN_TABLES
 from crashworks.session import run_concurrently
 from crashworks.sinks.text_reports import read_reports
@@ -18,12 +19,14 @@ from crashworks.sources.csv_tables import Extract, InputError, open_extracts
 from crashworks.storage.files import file_sizes, publish_json, read_bytes, read_json
 from crashworks.storage.ledger import Ledger
 from crashworks.storage.outputs import claim_output
+from crashworks.storage.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
 _FOLDER = "analytics_{}"
 _RECEIPT = "_FINISHED.json"
 _LOGGED_BYTES = 16 * 1024
+_TOTALS = "make_totals"
 
 
 class ReportJob:
@@ -64,14 +67,17 @@ class ReportJob:
                 claim_output(self._spark, self._config.output_path, _FOLDER.format(number))
             self._starts.record(attempt, first_attempt=first_attempt, basis=basis)
             logger.info("Start %d writes the reports %s.", attempt, pending)
-            steps = [partial(self.store_report, number, tables, attempt) for number in pending]
-            run_concurrently(self._spark, steps, self._config.parallel_reports)
+            self._store_reports(pending, tables, attempt)
         return pending
 
     def store_report(self, number: int, tables: Mapping[str, DataFrame], attempt: int) -> None:
         """Compute, write, sign off and log one report."""
         report, path = self._reports[number], self._path(number)
-        report.layout.write(report.analysis(self._spark, tables), path, self._title(number))
+        if _TOTALS in tables:
+            result = FROM_MAKE_TOTALS[report.analysis](tables[_TOTALS])
+        else:
+            result = report.analysis(self._spark, tables)
+        report.layout.write(result, path, self._title(number))
         files = file_sizes(self._spark, path)
         publish_json(self._spark, f"{path}/{_RECEIPT}", {"attempt": attempt, "files": files})
 
@@ -97,6 +103,20 @@ class ReportJob:
             report.alias("report"), "line_nbr", "line_text", F.element_at(attempts, report).alias("attempt")
         )
 
+    def _store_reports(self, numbers: list[int], tables: Mapping[str, DataFrame], attempt: int) -> None:
+        """Store reports side by side. Several that can share a join form one step."""
+        steps = {number: partial(self.store_report, number, tables, attempt) for number in numbers}
+        sharing = [number for number in numbers if self._reports[number].analysis in FROM_MAKE_TOTALS]
+        if len(sharing) > 1:
+            alone = {number: step for number, step in steps.items() if number not in sharing}
+            steps = {sharing[0]: partial(self._store_from_totals, sharing, tables, attempt), **alone}
+        run_concurrently(self._spark, list(steps.values()), self._config.parallel_reports)
+
+    def _store_from_totals(self, numbers: list[int], tables: Mapping[str, DataFrame], attempt: int) -> None:
+        with ScratchTable(make_totals(tables["units"], tables["primary_person"], tables["charges"]), _TOTALS) as totals:
+            steps = [partial(self.store_report, number, {_TOTALS: totals.frame}, attempt) for number in numbers]
+            run_concurrently(self._spark, steps, self._config.parallel_reports)
+
     def _stage(self, table: str, extract: Extract, cleanup: ExitStack) -> DataFrame:
         """Parse an extract once, so that the analyses scan only their columns, and account for its defects."""
         stored, defects = extract.stage()

@@ -64,23 +64,22 @@ def most_frequent(
 
 
 def keep_most_frequent(
-    rows: DataFrame,
-    column: str,
-    k: int,
-    population: DataFrame | None = None,
-    excluded: Sequence[str] = (),
-    rank_name: str | None = None,
-    weight: str | None = None,
+    rows: DataFrame, column: str, k: int, population: DataFrame | None = None, excluded: Sequence[str] = ()
 ) -> DataFrame:
     """The rows whose value is among the ``k`` commonest in ``population``, by default the rows themselves.
 
-    Only those ``k`` values are broadcast; the rows are not shuffled. ``rank_name`` adds the value's rank.
+    Only those ``k`` values are broadcast; the rows are not shuffled.
     """
-    common = most_frequent(rows if population is None else population, column, k, excluded, weight)
-    if rank_name is None:
-        return rows.join(F.broadcast(common.select(column)), column, "left_semi").select(*rows.columns)
-    ranks = common.select(column, F.col("rank").alias(rank_name))
-    return rows.join(F.broadcast(ranks), column).select(*rows.columns, rank_name)
+    common = most_frequent(rows if population is None else population, column, k, excluded)
+    return rows.join(F.broadcast(common.select(column)), column, "left_semi").select(*rows.columns)
+
+
+def with_frequency_rank(
+    rows: DataFrame, column: str, k: int, counts: DataFrame, name: str, excluded: Sequence[str] = ()
+) -> DataFrame:
+    """Every row with its value's rank by the counts ``n``, or null beyond the ``k`` values that are broadcast."""
+    ranks = most_frequent(counts, column, k, excluded, "n").select(column, F.col("rank").alias(name))
+    return rows.join(F.broadcast(ranks), column, "left").select(*rows.columns, name)
 
 
 def rank_all(rows: DataFrame, ranks: dict[str, str], tiebreak: str, one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
+from crashworks.functions.labels import all_present
 from crashworks.functions.names import license_state, plain
 from crashworks.operators.aggregates import count_by, distinct_count, sum_measures, total_by
-from crashworks.operators.ranking import keep_most_frequent, rank_range, top_k, top_per_group
+from crashworks.operators.ranking import rank_range, top_k, top_per_group, with_frequency_rank
 from crashworks.operators.weighted_joins import weighted_join, with_partner
 from crashworks.schemas import CRASH_KEY
 from crashworks.sources.tables import Source, read_table, read_tables
 
+COMMONPLACE_RANKS = ("state_rank", "color_rank")
+
 
 def high_fatality_crashes_with_male(spark: SparkSession, source: Source, *, deaths_above: int = 2) -> DataFrame:
     """Analysis 1: count the crashes that involve a male and have a unit with more than two deaths."""
@@ -129,6 +132,11 @@ def non_female_counts(persons: DataFrame) -> DataFrame:
 
 def commonplace_units(units: DataFrame, states: int = 25, colors: int = 10) -> DataFrame:
     """The units of the commonest plate states and colours, with ``state_rank`` and ``color_rank``."""
+    return ranked_units(units, states, colors).where(all_present(COMMONPLACE_RANKS))
+
+
+def ranked_units(units: DataFrame, states: int = 25, colors: int = 10) -> DataFrame:
+    """All units with ``state_rank`` and ``color_rank``, each null unless the label is among the commonest."""
     counts = count_by(units, "veh_lic_state_id", "veh_color_id")
-    in_states = keep_most_frequent(units, "veh_lic_state_id", states, counts, rank_name="state_rank", weight="n")
-    return keep_most_frequent(in_states, "veh_color_id", colors, counts, ["NA"], rank_name="color_rank", weight="n")
+    by_state = with_frequency_rank(units, "veh_lic_state_id", states, counts, "state_rank")
+    return with_frequency_rank(by_state, "veh_color_id", colors, counts, "color_rank", ["NA"])
