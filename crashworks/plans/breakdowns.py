@@ -1,13 +1,14 @@
 """Counts and rankings for drilling into the analyses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashworks.functions import conditions
 from crashworks.functions.labels import all_of, all_present
 from crashworks.functions.names import license_state, plain, plate_state
 from crashworks.operators.aggregates import count_by, distinct_count, stack, sum_measures, total_by
-from crashworks.operators.ranking import most_frequent, rank_all, rank_range, top_per_group
+from crashworks.operators.key_probes import hot_keys, is_hot
+from crashworks.operators.ranking import ONE_TASK_ROWS, most_frequent, rank_all, rank_range, top_per_group
 from crashworks.operators.salted_joins import lookup
 from crashworks.operators.weighted_joins import join_reduced, unit_pairs
 from crashworks.plans.documented import known_per_unit
@@ -96,17 +97,32 @@ def casualty_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     ``rolled_up`` tells a subtotal from a real null: 4 stands for make, 2 for body style and 1 for state.
 
-    Distinct crashes cannot be added up from finer cells, and counting them per grouping would shuffle
-    every row eight times. Instead each crash marks, for every grouping, the first of its cells in each
-    group. The marks can be added up, and three sort orders cover all eight groupings. The windows see
-    cells and not rows, so the largest crash is no larger than the result.
+    A hot crash is spread over the tasks by its cells, and any other goes to one task. No crash is in
+    both parts, so their cubes add up.
     """
     dimensions = ["make", "body_style", "state"]
-    cells = (
-        read_table(spark, source, "units")
-        .groupBy(*CRASH_KEY, plain("make"), plain("body_style"), plate_state())
-        .agg(F.count("*").alias("unit_rows"), F.sum(F.zeroifnull("death_cnt")).alias("deaths"))
+    amounts = {"unit_rows": F.lit(1), "deaths": F.zeroifnull("death_cnt")}
+    units = read_table(spark, source, "units").withColumns(amounts)
+    units = units.select(*CRASH_KEY, plain("make"), plain("body_style"), plate_state(), *amounts)
+    hot, cell = is_hot(CRASH_KEY, hot_keys(units, CRASH_KEY)), [*CRASH_KEY, *dimensions]
+    # Spark would size the tasks by compressed bytes, which understate by far what they hold in memory.
+    tasks = max(spark.sparkContext.defaultParallelism, units.count() // ONE_TASK_ROWS + 1)
+
+    hot_cells = total_by(units.where(hot), *cell, measures=list(amounts)).repartition(tasks, *cell)
+    parts = stack(
+        _cube_of_whole_crashes(units.where(~hot).repartition(tasks, *CRASH_KEY), dimensions),
+        _cube(hot_cells, dimensions, F.count_distinct(*CRASH_KEY)),
     )
+    return total_by(parts, "rolled_up", *dimensions, measures=["unit_rows", "crashes", "deaths"])
+
+
+def _cube_of_whole_crashes(units: DataFrame, dimensions: list[str]) -> DataFrame:
+    """The cube of units that are partitioned by crash.
+
+    Distinct crashes cannot be added up from finer cells, and counting them per grouping would shuffle
+    every row eight times. Instead each crash marks, for every grouping, the first of its rows in each
+    group. The marks can be added up, and three sort orders cover all eight groupings.
+    """
     marks = {}
     for turn in range(len(dimensions)):
         order = dimensions[turn:] + dimensions[:turn]
@@ -116,11 +132,14 @@ def casualty_cube(spark: SparkSession, source: Source) -> DataFrame:
             continues = all_of(F.lag(name).over(in_crash).eqNullSafe(F.col(name)) for name in CRASH_KEY + order[:size])
             marks.setdefault(f"opens_{rolled_up}", (all_present(CRASH_KEY) & ~continues).cast("int"))
 
-    finest = total_by(cells.withColumns(marks), *dimensions, measures=["unit_rows", "deaths", *marks])
-    cube = finest.cube(*dimensions).agg(
+    finest = total_by(units.withColumns(marks), *dimensions, measures=["unit_rows", "deaths", *marks])
+    return _cube(finest, dimensions, F.array(*[F.sum(mark) for mark in sorted(marks)])[F.grouping_id()])
+
+
+def _cube(cells: DataFrame, dimensions: list[str], crashes: Column) -> DataFrame:
+    return cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("unit_rows").alias("unit_rows"),
-        F.array(*[F.sum(mark) for mark in sorted(marks)])[F.grouping_id()].alias("crashes"),
+        crashes.alias("crashes"),
         F.sum("deaths").alias("deaths"),
     )
-    return cube.select("rolled_up", *dimensions, "unit_rows", "crashes", "deaths")

@@ -108,6 +108,14 @@ def rows_shuffled(spark, action):
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def most_rows_per_task(spark, action):
+    """The most shuffled rows that one task of ``action`` receives."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = [store.taskList(stage.stageId(), stage.attemptId(), 2**20) for stage in _stages_of(spark, action)]
+    metrics = [tasks.apply(place).taskMetrics().get() for tasks in stages for place in range(tasks.size())]
+    return max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
 def unreliable(table):
     """The same rows from tasks that deliver them all and then fail on their first attempt."""
 

@@ -6,13 +6,16 @@ import pytest
 
 from crashworks.catalog import batch_queries
 from crashworks.definitions import defining_sql
+from crashworks.operators.ranking import ONE_TASK_ROWS
+from crashworks.plans.breakdowns import casualty_cube
 from crashworks.session import temporary_settings
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, at, run_sql, write_tables
+from tests.support import assert_same, at, most_rows_per_task, run_sql, write_tables
 
 ADAPTIVE_QUERIES = [
     "airbag_fatality_rates",
     "casualty_crash_patterns",
+    "casualty_cube",
     "damaged_property_items",
     "driver_profile_by_body_style",
     "hit_and_run_by_license_and_cover",
@@ -53,3 +56,18 @@ def test_query_matches_its_sql_under_skew(spark, lopsided, name):
     never = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
     with temporary_settings(spark, never):
         assert_same(query(spark, lopsided), run_sql(lopsided, defining_sql(query)))
+
+
+def test_no_task_of_the_cube_grows_with_the_table_or_with_a_hot_crash(spark):
+    units = spark.range(6 * ONE_TASK_ROWS).selectExpr(
+        "if(id % 3 = 0, -1, id div 3) AS crash_id",
+        "string(id % 5) AS veh_make_id",
+        "string(id % 2) AS veh_body_styl_id",
+        "string(id % 7) AS veh_lic_state_id",
+        "1 AS death_cnt",
+    )
+    cube = []
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        busiest = most_rows_per_task(spark, lambda: cube.extend(casualty_cube(spark, {"units": units}).collect()))
+    assert (7, None, None, None, 6 * ONE_TASK_ROWS, 2 * ONE_TASK_ROWS + 1, 6 * ONE_TASK_ROWS) in cube
+    assert busiest < 1.1 * ONE_TASK_ROWS
