@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the figures of their stages. Beyond this number Spark forgets some, skipped ones first.
+            "spark.ui.retainedStages": "1000000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with an offset and summer time shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Chicago",
