@@ -1,7 +1,7 @@
 """The report job: read the four CSV extracts, run the ten analyses and store a text report for each."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import Any
@@ -15,11 +15,11 @@ from crashworks.plans.make_totals import make_totals
 from crashworks.schemas import MAIN_TABLES
 from crashworks.session import run_concurrently
 from crashworks.sinks.text_reports import read_reports
-from crashworks.sources.csv_tables import Extract, InputError, open_extracts
+from crashworks.sources.csv_tables import Extract, InputError, extract_version, open_extracts
 from crashworks.storage.files import file_sizes, publish_json, read_bytes, read_json
 from crashworks.storage.ledger import Ledger
 from crashworks.storage.outputs import claim_output
-from crashworks.storage.scratch import ScratchTable
+from crashworks.storage.scratch import ScratchTable, reopen
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,9 @@ class ReportJob:
     Every start is numbered in a ledger. A report is finished once it holds a receipt that names the
     start and matches the report's files. The receipt is written last, so a stop never leaves a
     half-written report looking finished.
+
+    Parsing the extracts costs more than any analysis. A start that is stopped therefore leaves its parsed
+    tables in the checkpoint folder, and its ledger entry tells a restart where they are.
     """
 
     def __init__(self, spark: SparkSession, config: ReportConfig):
@@ -49,10 +52,9 @@ class ReportJob:
         With ``resume``, reports that the latest run finished are left untouched, provided that the
         settings and the input files are still the same.
         """
-        extracts = self._open_extracts()
-        starts, basis = self._starts.entries(), self._basis(extracts)
+        starts = self._starts.entries()
         attempt = len(starts) + 1
-        continuing = resume and bool(starts) and starts[-1]["basis"] == basis
+        continuing = resume and bool(starts) and starts[-1]["basis"] == self._basis(self._input_versions())
         first_attempt = starts[-1]["first_attempt"] if continuing else attempt
         finished = self.finished_reports() if continuing else {}
         pending = [number for number in self._reports if finished.get(number, 0) < first_attempt]
@@ -60,14 +62,27 @@ class ReportJob:
             logger.info("All reports are finished already.")
             return []
 
+        parsed = dict(starts[-1].get("parsed", {})) if continuing else {}
+        inherited = self._inherit(parsed)
+        extracts = self._open_extracts([table for table in MAIN_TABLES if table not in inherited])
         with ExitStack() as cleanup:
-            staging = [partial(self._stage, table, extract, cleanup) for table, extract in extracts.items()]
-            tables = dict(zip(extracts, run_concurrently(self._spark, staging)))
+            staging, own = [partial(self._stage, table, extract, cleanup) for table, extract in extracts.items()], {}
+            for table, staged in zip(extracts, run_concurrently(self._spark, staging)):
+                own[table], parsed[table] = staged
             for number in pending:
                 claim_output(self._spark, self._config.output_path, _FOLDER.format(number))
-            self._starts.record(attempt, first_attempt=first_attempt, basis=basis)
+            basis = self._basis({table: parsed[table]["version"] for table in MAIN_TABLES})
+            self._starts.record(attempt, first_attempt=first_attempt, basis=basis, parsed=parsed)
             logger.info("Start %d writes the reports %s.", attempt, pending)
-            self._store_reports(pending, tables, attempt)
+            try:
+                self._store_reports(pending, inherited | {table: own[table].frame for table in own}, attempt)
+            except BaseException:
+                for table, stored in own.items():
+                    stored.keep()
+                    logger.warning("%s stays in %s for a restart.", table, parsed[table]["stored"]["path"])
+                raise
+        for table in inherited:
+            logger.info("%s is no longer needed and may be removed.", parsed[table]["stored"]["path"])
         return pending
 
     def store_report(self, number: int, tables: Mapping[str, DataFrame], attempt: int) -> None:
@@ -117,28 +132,45 @@ class ReportJob:
             steps = [partial(self.store_report, number, {_TOTALS: totals.frame}, attempt) for number in numbers]
             run_concurrently(self._spark, steps, self._config.parallel_reports)
 
-    def _stage(self, table: str, extract: Extract, cleanup: ExitStack) -> DataFrame:
-        """Parse an extract once, so that the analyses scan only their columns, and account for its defects."""
+    def _inherit(self, parsed: Mapping[str, Mapping[str, Any]]) -> dict[str, DataFrame]:
+        """The tables that earlier starts parsed, as far as they are still whole."""
+        tables = {}
+        for table, outcome in parsed.items():
+            if (records := reopen(self._spark, outcome["stored"])) is not None:
+                self._account(table, outcome["rows"], outcome["defects"])
+                tables[table] = records
+        return tables
+
+    def _stage(self, table: str, extract: Extract, cleanup: ExitStack) -> tuple[ScratchTable, dict[str, Any]]:
+        """Parse an extract once, so that the analyses scan only their columns, and describe it for the ledger."""
         stored, defects = extract.stage()
         cleanup.enter_context(stored)
-        account = f"Read {stored.rows} records of {table}: " + ", ".join(f"{n} {kind}" for kind, n in defects.items())
+        self._account(table, stored.rows, defects)
+        return stored, {"version": extract.version, "rows": stored.rows, "defects": defects, "stored": stored.handle()}
+
+    def _account(self, table: str, rows: int, defects: Mapping[str, int]) -> None:
+        account = f"Read {rows} records of {table}: " + ", ".join(f"{n} {kind}" for kind, n in defects.items())
         logger.log(logging.WARNING if any(defects.values()) else logging.INFO, "%s", account)
         if self._config.max_defects is not None and sum(defects.values()) > self._config.max_defects:
             raise InputError(f"{account}. max_defects allows {self._config.max_defects}.")
-        return stored.frame
 
-    def _open_extracts(self) -> dict[str, Extract]:
+    def _open_extracts(self, tables: Sequence[str]) -> dict[str, Extract]:
         config = self._config
         return open_extracts(
             self._spark,
             config.input_path,
-            {table: config.files[table] for table in MAIN_TABLES},
+            {table: config.files[table] for table in tables},
             infer=config.infer_schema,
             multi_line=config.multi_line,
             optional=["unit_nbr"] if config.semantics == "published" else [],
         )
 
-    def _basis(self, extracts: Mapping[str, Extract]) -> dict[str, Any]:
+    def _input_versions(self) -> dict[str, str]:
+        paths = {table: f"{self._config.input_path}/{self._config.files[table]}" for table in MAIN_TABLES}
+        steps = [partial(extract_version, self._spark, path, table) for table, path in paths.items()]
+        return dict(zip(paths, run_concurrently(self._spark, steps)))
+
+    def _basis(self, versions: dict[str, str]) -> dict[str, Any]:
         """Everything that the content of the reports depends on."""
         config = self._config
         return {
@@ -146,7 +178,7 @@ class ReportJob:
             "titles": [self._title(number) for number in self._reports],
             "infer_schema": config.infer_schema,
             "multi_line": config.multi_line,
-            "inputs": {table: extract.version for table, extract in extracts.items()},
+            "inputs": versions,
         }
 
     def _title(self, number: int) -> str:

@@ -21,6 +21,7 @@ from crashworks.storage.scratch import ScratchTable
 MALFORMED_LINES, UNCLOSED_QUOTES = "malformed lines", "unclosed quotes"
 
 _MALFORMED = "_malformed"
+_FILE = ("file_path", "file_size", "file_modification_time")
 
 
 class InputError(ValueError):
@@ -38,6 +39,12 @@ def open_extracts(spark: SparkSession, root: str, files: Mapping[str, str], **op
     return dict(zip(files, run_concurrently(spark, steps)))
 
 
+def extract_version(spark: SparkSession, path: str, table: str) -> str:
+    """The ``version`` that an ``Extract`` of these files would have, without inspecting their headers and quotes."""
+    sums = _filled_lines(spark, path, table).groupBy(*_FILE).agg(_checksum())
+    return _version(_per_file(sums))
+
+
 class Extract:
     """The headed CSV file, or folder of such files, of one table.
 
@@ -61,19 +68,17 @@ class Extract:
         multi_line: bool | None = None,
         optional: Collection[str] = (),
     ):
-        if not exists(spark, path):
-            raise InputError(f"The file for table {table} is missing: {path}")
         self._spark, self._schema, self._infer, self._optional = spark, extract_schema(table), infer, optional
         self._numbers = [field.name for field in self._schema if isinstance(field.dataType, IntegralType)]
 
-        files, layouts, self._unclosed = sorted(_inspect(spark, path)), defaultdict(list), 0
+        files, layouts, self._unclosed = _inspect(spark, path, table), defaultdict(list), 0
         for file in files:
             # Lines that open a quote are breaks in a field if as many can close one, and otherwise are cut short.
             breaks = file.opening > 0 and 2 <= file.uneven <= 2 * file.closing
             whole = breaks if multi_line is None else multi_line
             self._unclosed += 0 if whole and breaks else file.opening
             layouts[file.header or "", whole].append(literal_path(file.uri))
-        self.version = hashlib.sha256(repr([(file.uri, file.stamp) for file in files]).encode()).hexdigest()
+        self.version = _version(files)
         self._lines = stack(*[self._read(paths, *key) for key, paths in (layouts or {("", False): [path]}).items()])
 
     def records(self) -> DataFrame:
@@ -122,28 +127,48 @@ class Extract:
         return lines.select(*[value.alias(name) for name, value in columns.items() if name])
 
 
-def _inspect(spark: SparkSession, path: str) -> list[Row]:
+def _inspect(spark: SparkSession, path: str, table: str) -> list[Row]:
     """One row per file that is not blank, from a quick pass over its text: the header, a stamp and open quotes."""
-    line, identity = F.col("value"), ["file_path", "file_size", "file_modification_time"]
+    line = F.col("value")
     order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(line, order.alias("order"), *[f"_metadata.{name}" for name in identity])
     odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     # Lines are first reduced by keys that are null for nearly all of them, which needs no sort of their text.
-    kinds = lines.where(F.trim(line) != "").groupBy(
-        *identity,
-        F.when(F.lower(line).contains("crash_id"), line).alias("naming"),
+    kinds = _filled_lines(spark, path, table, order.alias("order")).groupBy(
+        *_FILE,
+        F.when(line.contains("_") & F.lower(line).contains("crash_id"), line).alias("naming"),
         F.when(odd_quotes, ends_inside_quotes(line)).alias("opens"),
         F.when(odd_quotes, starts_inside_quotes(line)).alias("closes"),
     )
-    counted = kinds.agg(F.min("order").alias("first"), F.sum(F.hash(line)).alias("checksum"), F.count("*").alias("n"))
-    files = counted.groupBy(F.col("file_path").alias("uri")).agg(
+    counted = kinds.agg(F.min("order").alias("first"), _checksum(), F.count("*").alias("n"))
+    return _per_file(
+        counted,
         F.min_by("naming", "first").alias("header"),
-        F.array(F.max("file_size"), F.unix_micros(F.max("file_modification_time")), F.sum("checksum")).alias("stamp"),
         sum_where("opens").alias("opening"),
         sum_where("closes").alias("closing"),
         sum_where(F.col("opens") | F.col("closes")).alias("uneven"),
     )
-    return files.collect()
+
+
+def _filled_lines(spark: SparkSession, path: str, table: str, *further: Column) -> DataFrame:
+    """The lines that are not blank, as ``value``, each with the path, size and time of its file."""
+    if not exists(spark, path):
+        raise InputError(f"The file for table {table} is missing: {path}")
+    lines = spark.read.text(path).select("value", *further, *[f"_metadata.{name}" for name in _FILE])
+    return lines.where(F.trim("value") != "")
+
+
+def _checksum() -> Column:
+    return F.sum(F.hash("value")).alias("checksum")
+
+
+def _per_file(sums: DataFrame, *findings: Column) -> list[Row]:
+    """The ``uri``, ``stamp`` and further aggregates of each file, in the order of the URIs."""
+    stamp = F.array(F.max("file_size"), F.unix_micros(F.max("file_modification_time")), F.sum("checksum"))
+    return sorted(sums.groupBy(F.col("file_path").alias("uri")).agg(stamp.alias("stamp"), *findings).collect())
+
+
+def _version(files: Sequence[Row]) -> str:
+    return hashlib.sha256(repr([(file.uri, file.stamp) for file in files]).encode()).hexdigest()
 
 
 def _unreadable(name: str) -> str:

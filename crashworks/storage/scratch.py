@@ -5,13 +5,14 @@ A written table cuts lineage, outlives any executor and gives the optimizer true
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashworks.session import is_local
-from crashworks.storage.files import locate
+from crashworks.storage.files import exists, locate, total_bytes
 from crashworks.storage.parquet import write_measured
 
 _open_scopes: list[ExitStack] = []
@@ -46,18 +47,26 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def reopen(spark: SparkSession, handle: Mapping[str, Any]) -> DataFrame | None:
+    """The rows of the scratch table that gave ``handle``, or None if it is gone or no longer whole."""
+    if exists(spark, handle["path"]) and total_bytes(spark, handle["path"]) == handle["bytes"]:
+        return spark.read.schema(handle["schema"]).parquet(handle["path"])
+    return None
+
+
 class ScratchTable:
     """Rows computed once and written to a new folder.
 
     ``frame`` reads them back and ``rows`` is their number. Further aggregates given as keywords are
-    computed during the write and are found in ``metrics``. A table that is not discarded earlier
-    is removed when the application ends.
+    computed during the write and are found in ``metrics``. A table that is neither kept nor discarded
+    earlier is removed when the application ends.
     """
 
     def __init__(self, content: DataFrame, label: str, **metrics: Column):
         self._spark = content.sparkSession
         self._path = new_folder(self._spark, label)
         self._file_system, self._location = locate(self._spark, self._path)
+        self._kept = False
         if _open_scopes:
             _open_scopes[-1].callback(self.discard)
         self.metrics = write_measured(content, self._path, **metrics)
@@ -71,10 +80,20 @@ class ScratchTable:
         first = tables[0]
         return first._spark.read.schema(first.frame.schema).parquet(*[table._path for table in tables])
 
-    def discard(self) -> None:
-        """Remove the folder that this object wrote. Plans over ``frame`` cannot run afterwards."""
+    def handle(self) -> dict[str, Any]:
+        """What ``reopen`` needs to find this table, fit to be stored as JSON."""
+        return {"path": self._path, "bytes": total_bytes(self._spark, self._path), "schema": self.frame.schema.toDDL()}
+
+    def keep(self) -> None:
+        """Leave the folder for a later application. Nothing in this library removes it afterwards."""
+        self._kept = True
         self._file_system.cancelDeleteOnExit(self._location)
-        self._file_system.delete(self._location, True)
+
+    def discard(self) -> None:
+        """Remove the folder that this object wrote, unless it is kept. Plans over ``frame`` cannot run afterwards."""
+        if not self._kept:
+            self._file_system.cancelDeleteOnExit(self._location)
+            self._file_system.delete(self._location, True)
 
     def __enter__(self) -> "ScratchTable":
         return self

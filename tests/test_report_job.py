@@ -11,7 +11,8 @@ import yaml
 from crashworks.cli import main
 from crashworks.jobs.report_config import ConfigError, ReportConfig
 from crashworks.jobs.reports import ReportJob
-from crashworks.sources.csv_tables import InputError
+from crashworks.sources.csv_tables import Extract, InputError, extract_version
+from crashworks.storage.scratch import scratch_scope
 from tests.support import rows
 from tests.worked_example import EXTRACTS, FILES, write_extracts
 
@@ -50,6 +51,26 @@ def config(tmp_path):
     return ReportConfig(write_extracts(tmp_path / "in"), str(tmp_path / "new" / "out"), FILES, titles=TITLES)
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """A function that lists the parsed tables in a checkpoint folder of the test's own."""
+    monkeypatch.setattr("crashworks.storage.scratch.shared_root", lambda _: str(tmp_path / "scratch"))
+    return lambda: sorted(tmp_path.glob("scratch/*/extract-*"))
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The tables whose extracts have been opened for parsing."""
+    tables, open_extract = [], Extract.__init__
+
+    def noting(self, spark, path, table, **options):
+        tables.append(table)
+        open_extract(self, spark, path, table, **options)
+
+    monkeypatch.setattr(Extract, "__init__", noting)
+    return tables
+
+
 def texts(config):
     folders = {number: Path(config.output_path, f"analytics_{number}") for number in range(1, 11)}
     return {number: "".join(map(Path.read_text, sorted(folder.glob("part-*")))) for number, folder in folders.items()}
@@ -102,6 +123,52 @@ def test_resume_writes_only_what_is_unfinished(spark, config):
     assert texts(config) == TEXTS
 
 
+def test_restarts_parse_no_extract_again(spark, config, opened):
+    for resume in (False, True):
+        with pytest.raises(ConnectionError), scratch_scope():
+            FailingJob(spark, config).run(resume)
+    assert ReportJob(spark, config).run(resume=True) == [7, 8, 9, 10]
+    assert ReportJob(spark, config).run(resume=True) == []
+    assert sorted(opened) == sorted(FILES)
+    assert texts(config) == TEXTS
+
+
+def test_resume_parses_a_damaged_table_anew_and_removes_only_its_own(spark, config, opened, scratch):
+    with pytest.raises(ConnectionError):
+        FailingJob(spark, config).run()
+    left = scratch()
+    assert len(left) == len(opened) == 4
+    next(left[0].glob("part-*")).write_bytes(b"")
+    assert ReportJob(spark, config).run(resume=True) == [7, 8, 9, 10]
+    assert len(opened) == 5
+    assert scratch() == left
+    assert texts(config) == TEXTS
+
+
+def test_resume_holds_earlier_defects_against_its_own_limit(spark, config):
+    # A line cut short, made up.
+    write_extracts(Path(config.input_path), damages=EXTRACTS["damages"] + "2\n")
+    with pytest.raises(ConnectionError):
+        FailingJob(spark, config).run()
+    with pytest.raises(InputError, match="1 malformed lines.*max_defects"):
+        ReportJob(spark, replace(config, max_defects=0)).run(resume=True)
+
+
+def test_resume_uses_no_parsed_table_once_the_input_has_changed(spark, config):
+    with pytest.raises(ConnectionError):
+        FailingJob(spark, config).run()
+    Path(config.input_path, FILES["damages"]).write_text(EXTRACTS["damages"].splitlines()[0])
+    assert ReportJob(spark, config).run(resume=True) == list(range(1, 11))
+    assert texts(config) == {**TEXTS, 9: f"{TITLES[9]}: 0\n"}
+
+
+def test_the_version_of_an_extract_is_the_same_without_opening_it(spark, tmp_path):
+    files = {"a.csv": '\ncrash_id,damaged_property\n1,"two\nlines"\n \n', "b.csv": EXTRACTS["damages"], "c.csv": " \n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert extract_version(spark, str(tmp_path), "damages") == Extract(spark, str(tmp_path), "damages").version
+
+
 def test_resume_trusts_neither_an_older_run_nor_changed_input(spark, config):
     ReportJob(spark, config).run()
     with pytest.raises(ConnectionError):
